@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -93,13 +94,22 @@ def normalized_rows(rows, map_columns=()) -> list:
     return sorted(out, key=repr)
 
 
-def spark_rows(df, map_columns=()):
+def _json(v):
+    parsed = json.loads(v)
+    if isinstance(parsed, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in parsed.items()))
+    return _norm(parsed)
+
+
+def spark_rows(df, map_columns=(), json_columns=()):
     rows = df.collect()
     fixed = []
     for r in rows:
         vals = []
         for name, v in zip(df.columns, r):
-            if name in map_columns and v is not None:
+            if name in json_columns and v is not None:
+                vals.append(_json(v))
+            elif name in map_columns and v is not None:
                 vals.append(tuple(sorted((str(k), _norm(x)) for k, x in v.items())))
             else:
                 vals.append(v)
@@ -107,7 +117,7 @@ def spark_rows(df, map_columns=()):
     return fixed
 
 
-def duck_rows(con, sql, columns, map_columns=()):
+def duck_rows(con, sql, columns, map_columns=(), json_columns=()):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     assert names == list(columns), f"columns differ: {names} vs {columns}"
@@ -115,7 +125,9 @@ def duck_rows(con, sql, columns, map_columns=()):
     for r in res.fetchall():
         vals = []
         for name, v in zip(names, r):
-            if name in map_columns and v is not None:
+            if name in json_columns and v is not None:
+                vals.append(_json(v))
+            elif name in map_columns and v is not None:
                 vals.append(tuple(sorted((str(k), _norm(x)) for k, x in v.items())))
             else:
                 vals.append(v)
@@ -123,11 +135,11 @@ def duck_rows(con, sql, columns, map_columns=()):
     return fixed
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, map_columns=()):
+def assert_matches_sql(df, sql: str, data_dir: str, map_columns=(), json_columns=()):
     """The Spark result equals the DuckDB reference query as a multiset of rows."""
     con = duck(data_dir)
-    expected = normalized_rows(duck_rows(con, sql, df.columns, map_columns))
-    actual = normalized_rows(spark_rows(df, map_columns))
+    expected = normalized_rows(duck_rows(con, sql, df.columns, map_columns, json_columns))
+    actual = normalized_rows(spark_rows(df, map_columns, json_columns))
     assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
     for a, e in zip(actual, expected):
         assert a == e, f"row differs:\n  spark {a}\n  sql   {e}"

@@ -52,7 +52,8 @@ def cumulate_players(prev: DataFrame, season_rows: DataFrame, season: int) -> Da
         F.array(season_struct("_c_")))).otherwise(F.col("_p_seasons"))
     return j.select(
         "player_name",
-        *[F.coalesce(F.col(f"_p_{c}"), F.col(f"_c_{c}")).alias(c) for c in PLAYER_STATIC],
+        *[F.when(F.col("_p_current_season").isNotNull(), F.col(f"_p_{c}")).otherwise(F.col(f"_c_{c}")).alias(c)
+          for c in PLAYER_STATIC],
         seasons.alias("seasons"),
         F.when(played, classify_tier(F.col("_c_pts"), POINT_TIERS)).otherwise(
             F.col("_p_scoring_class")).alias("scoring_class"),

@@ -126,9 +126,8 @@ hist AS (SELECT player_name, min(season) AS first_season,
                 max(height) AS height, max(college) AS college, max(country) AS country,
                 max(draft_year) AS draft_year, max(draft_round) AS draft_round,
                 max(draft_number) AS draft_number,
-                arg_min(height, season) AS e_height, arg_min(college, season) AS e_college,
-                arg_min(country, season) AS e_country, arg_min(draft_year, season) AS e_draft_year,
-                arg_min(draft_round, season) AS e_draft_round, arg_min(draft_number, season) AS e_draft_number
+                arg_min({{'height': height, 'college': college, 'country': country, 'draft_year': draft_year,
+                          'draft_round': draft_round, 'draft_number': draft_number}}, season) AS e
          FROM rows GROUP BY player_name),
 spine AS (SELECT h.*, CAST(s.current_season AS INTEGER) AS current_season
           FROM hist h, LATERAL (SELECT unnest(range(h.first_season, {end} + 1)) AS current_season) s),
@@ -147,7 +146,7 @@ snaps AS (
 
 _STATIC = ("height", "college", "country", "draft_year", "draft_round", "draft_number")
 _MAX_STATIC = ", ".join(f"any_value(sp.{c}) AS {c}" for c in _STATIC)
-_EARLIEST_STATIC = ", ".join(f"any_value(sp.e_{c}) AS {c}" for c in _STATIC)
+_EARLIEST_STATIC = ", ".join(f"any_value(sp.e.{c}) AS {c}" for c in _STATIC)
 
 PLAYERS_BACKFILL_SQL = ("WITH " + _PLAYER_SNAPSHOTS_CTE.format(end=END_SEASON, static=_MAX_STATIC)
                         + "SELECT * FROM snaps")
