@@ -84,3 +84,15 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def table_file_stats(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """Data-file count and total bytes under ``path`` (partition folders included).
+
+    A distributed ``binaryFile`` listing that selects only path and length, so no file
+    content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(path).select("path", "length"))
+    return files.agg(F.count(F.lit(1)).alias("num_files"),
+                     F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("total_bytes"))
