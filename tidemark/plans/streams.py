@@ -206,11 +206,11 @@ SELECT {_BUCKET} AS window_start, host, referrer, count(host) AS num_hits FROM g
 
 _SESSIONS = f"""
 {_GOOD},
-o AS (SELECT ip, host, event_timestamp,
+o AS (SELECT ip, host, event_timestamp, kafka_offset,
              CASE WHEN lag(event_timestamp) OVER w IS NULL
                     OR event_timestamp - lag(event_timestamp) OVER w >= INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS new_session
-      FROM good WINDOW w AS (PARTITION BY ip, host ORDER BY event_timestamp)),
-n AS (SELECT *, sum(new_session) OVER (PARTITION BY ip, host ORDER BY event_timestamp
+      FROM good WINDOW w AS (PARTITION BY ip, host ORDER BY event_timestamp, kafka_offset)),
+n AS (SELECT *, sum(new_session) OVER (PARTITION BY ip, host ORDER BY event_timestamp, kafka_offset
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
 sessions AS (SELECT ip, host, min(event_timestamp) AS session_start,
                     max(event_timestamp) + INTERVAL 5 MINUTE AS session_end, count(*) AS num_events
