@@ -96,11 +96,16 @@ def host_monthly_summary(events: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("user_id")).alias("unique_visitors")))
 
 
-def approx_daily_visitors(events: DataFrame, key: str = "host", rsd: float = 0.01) -> DataFrame:
-    """Per (key, day): HyperLogLog++ distinct visitors (about 1% relative error, fixed-size
-    sketches merged map-side) and the exact row count."""
+def approx_daily_visitors(events: DataFrame, key: str = "host", lg_config_k: int = 14) -> DataFrame:
+    """Per (key, day): approximate distinct visitors and the exact row count.
+
+    Uses a DataSketches HLL sketch with 2^14 buckets (about 0.8% relative standard error,
+    so 5% is about six standard errors). Small groups stay in the sketch's exact list mode,
+    where a plain HyperLogLog would already be off by one visitor in ten on a collision.
+    Sketches are fixed-size and merge map-side, so a hot host never holds its visitor set.
+    """
     return (events.groupBy(key, utc_date("event_time").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("visitors"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("visitors"),
                  F.count(F.lit(1)).alias("hits")))
 
 

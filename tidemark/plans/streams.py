@@ -39,11 +39,12 @@ def _topic(data_dir: str) -> str:
     return table_path(data_dir, "event_payloads")
 
 
-def _source(spark, data_dir, root, bounded: bool):
-    raw = runner.read_topic_stream(spark, _topic(data_dir))
-    if bounded:
-        control = f"{root}/control"
-        raw = runner.with_end_of_input(spark, raw, control)
+def _source(spark, data_dir, root, end_of_input: bool):
+    """The topic plus the job's control folder. With ``end_of_input`` (a bounded replay) the
+    end-of-input record is appended, so every open window closes in this run."""
+    control = f"{root}/control"
+    raw = runner.with_end_of_input(spark, runner.read_topic_stream(spark, _topic(data_dir)), control)
+    if end_of_input:
         runner.mark_end_of_input(spark, control)
     return raw
 
@@ -87,16 +88,16 @@ def stream_geo_enrichment(spark: SparkSession, data_dir: str, root: str | None =
     return runner.read_sink(spark, f"{root}/out/processed_events", PROCESSED_SCHEMA)
 
 
-def _watermarked(spark, data_dir, root, bounded):
-    good = dec.good_events(dec.decode_payloads(_source(spark, data_dir, root, bounded)))
+def _watermarked(spark, data_dir, root, end_of_input):
+    good = dec.good_events(dec.decode_payloads(_source(spark, data_dir, root, end_of_input)))
     return runner.drop_end_of_input(windows.watermark_late_events(good, "event_timestamp", WATERMARK))
 
 
 def run_tumbling_fan_out(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                         bounded: bool = True) -> str:
+                         end_of_input: bool = True) -> str:
     """One decoded, watermarked source feeding two window aggregations, each with its own
     sink and checkpoint; each window is appended once, when the watermark closes it."""
-    events = _watermarked(spark, data_dir, root, bounded)
+    events = _watermarked(spark, data_dir, root, end_of_input)
     host = windows.tumbling_counts(events, ["host"], WINDOW)
     referrer = windows.tumbling_counts(events, ["host", "referrer"], WINDOW)
     queries = [
@@ -124,9 +125,9 @@ def tumbling_host_referrer_hits(spark: SparkSession, data_dir: str, root: str |
 
 
 def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                   bounded: bool = True) -> str:
+                   end_of_input: bool = True) -> str:
     """Sessions per (ip, host) with a 5-minute gap, appended once each when closed."""
-    events = _watermarked(spark, data_dir, root, bounded)
+    events = _watermarked(spark, data_dir, root, end_of_input)
     sessions = windows.sessionize(events, ["ip", "host"], SESSION_GAP_SECONDS)
     query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),
                                f"{root}/checkpoint", trigger=trigger)
