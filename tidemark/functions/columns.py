@@ -48,9 +48,13 @@ def normalize_referrer(referrer, rules: Sequence[tuple[str, str]] = REFERRER_CHA
     return expr.otherwise(referrer)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts) -> Column:
-    """Calendar day of a timestamp; the session time zone is UTC."""
-    return F.to_date(col_of(ts))
+    """The UTC calendar day of an instant, whatever the session time zone: whole days since
+    the epoch from the microsecond count, so no zone rules are consulted."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / MICROS_PER_DAY).cast("int"))
 
 
 def ipv4_to_long(ip) -> Column:

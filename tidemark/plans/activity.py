@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.operators import activity as act
 from tidemark.operators.enrich import unique_devices
 from tidemark.operators.loads import fold_periods
 from tidemark.session import new_location
+from tidemark.sources.catalog import parameterized_sql
 from tidemark.sources.files import (days_between, empty, read_parquet, read_partition, stage_by_day,
                                     write_parquet, write_partition)
 from tidemark.sources.tables import load
@@ -161,15 +163,23 @@ def site_hits_slot_sums(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.try_element_at("hit_array", F.lit(2))).alias("day2_hits"))
 
 
+SITE_HITS_JOB_TEXT = """
+SELECT month_start, CAST(:ds AS DATE) AS ds,
+       CAST(sum(coalesce(get(hit_array, 0), 0)) AS BIGINT) AS num_hits_first_day,
+       CAST(sum(coalesce(get(hit_array, 1), 0)) AS BIGINT) AS num_hits_second_day,
+       CAST(sum(coalesce(get(hit_array, 2), 0)) AS BIGINT) AS num_hits_third_day
+FROM {snapshots}
+WHERE date_partition = CAST(:ds AS DATE)
+GROUP BY month_start
+"""
+
+
 def monthly_site_hits_for(snapshots_table: DataFrame, ds: dt.date) -> DataFrame:
     """The monthly site hits job for one date partition: first three slots summed, a NULL
-    or missing slot counting 0. The ``ds`` filter prunes to one partition."""
-    part = snapshots_table.where(F.col("date_partition") == F.lit(ds))
-    return part.groupBy("month_start").agg(
-        *[F.sum(F.coalesce(F.get("hit_array", i), F.lit(0))).cast("bigint").alias(name)
-          for i, name in enumerate(("num_hits_first_day", "num_hits_second_day", "num_hits_third_day"))]
-    ).select("month_start", F.lit(ds).alias("ds"), "num_hits_first_day", "num_hits_second_day",
-             "num_hits_third_day")
+    or missing slot counting 0. ``ds`` is a bound parameter, and its filter prunes the
+    read to one partition."""
+    return parameterized_sql(snapshots_table.sparkSession, SITE_HITS_JOB_TEXT, {"ds": ds.isoformat()},
+                             snapshots=snapshots_table)
 
 
 def monthly_site_hits_job(spark: SparkSession, data_dir: str, start: dt.date = START,
@@ -217,7 +227,7 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str, n_days: int =
     """Daily totals of the first ``n_days`` slots of the metric arrays."""
     events = load(spark, data_dir, "web_events")
     daily = (events.where(F.col("user_id").isNotNull())
-             .select("user_id", F.to_date("event_time").alias("_d"))
+             .select("user_id", utc_date("event_time").alias("_d"))
              .where(F.col("_d").between(F.lit(start), F.lit(as_of)))
              .groupBy("user_id", "_d").agg(F.count(F.lit(1)).alias("_v"))
              .withColumn("metric_name", F.lit("site_hits")))

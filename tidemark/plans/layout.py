@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.session import new_location
 from tidemark.sources.files import table_file_stats as file_stats
 from tidemark.sources.files import write_parquet
@@ -52,13 +53,13 @@ def compare_sort_layouts(df: DataFrame, root: str, layouts=LAYOUTS,
 
 def sort_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web events written under several layouts, with bytes and files per layout."""
-    events = load(spark, data_dir, "web_events").withColumn("event_date", F.to_date("event_time"))
+    events = load(spark, data_dir, "web_events").withColumn("event_date", utc_date("event_time"))
     return compare_sort_layouts(events, new_location(spark, "layouts"))
 
 
 def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write web events as a table partitioned by day and report its files and bytes."""
     path = new_location(spark, "web_events_table")
-    events = load(spark, data_dir, "web_events").withColumn("event_date", F.to_date("event_time"))
+    events = load(spark, data_dir, "web_events").withColumn("event_date", utc_date("event_time"))
     write_parquet(events, path, partition_by=["event_date"])
     return file_stats(spark, path).select(F.lit("web_events").alias("table_name"), "num_files", "total_bytes")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.functions.columns import utc_date
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
@@ -70,7 +72,7 @@ def stage_by_day(df: DataFrame, path: str, time_col: str, day_col: str = "event_
     partition instead of scanning the whole history. No repartition: each task writes the
     days it holds, so one busy day never lands in a single task.
     """
-    write_parquet(df.withColumn(day_col, F.to_date(time_col)), path, partition_by=[day_col])
+    write_parquet(df.withColumn(day_col, utc_date(time_col)), path, partition_by=[day_col])
     return path
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tidemark.functions.columns import ipv4_to_long
 
@@ -35,3 +40,29 @@ def geo_lookup_join(df: DataFrame, ip_col: str, ranges: DataFrame, out: str = "g
         F.coalesce(blocks["state"], F.lit("")).alias("state"),
         F.coalesce(blocks["city"], F.lit("")).alias("city")))).otherwise(F.lit("{}"))
     return joined.select(*[keyed[c] for c in df.columns], geo.alias(out))
+
+
+def geo_lookup_udf(resolver, name: str | None = None):
+    """The same JSON from a caller's resolver (ip -> {country, state, city} or None), as an
+    Arrow-batched iterator pandas UDF with a per-task cache of resolved addresses. With
+    ``name`` it is also registered for SQL. Prefer ``geo_lookup_join`` when the ranges are a
+    table: it stays in the JVM."""
+    def render(found) -> str:
+        if not found:
+            return "{}"
+        return json.dumps({k: found.get(k) or "" for k in ("country", "state", "city")})
+
+    @pandas_udf("string")
+    def lookup(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cache: dict = {}
+        for ips in batches:
+            out = []
+            for ip in ips:
+                if ip not in cache:
+                    cache[ip] = render(resolver(ip)) if ip is not None else "{}"
+                out.append(cache[ip])
+            yield pd.Series(out)
+
+    if name:
+        SparkSession.getActiveSession().udf.register(name, lookup)
+    return lookup
