@@ -52,7 +52,7 @@ def activity_dates_as_of(events: DataFrame, as_of, key: str = "user_id",
 
 
 def encode_activity_bits(snapshot: DataFrame, as_of, dates_col: str = "dates_active",
-                         include_as_of: bool = False, key: str = "user_id") -> DataFrame:
+                         include_as_of: bool = False, key="user_id") -> DataFrame:
     """Pack the last 32 days into a 32-bit value held in a long: a day n days before
     ``as_of`` (n in 1..31) weighs 2^(32 - n), so the top bit is yesterday and bit 0 is never
     set. With ``include_as_of`` the window shifts to n in 0..31 with weight 2^(31 - n).
@@ -63,7 +63,8 @@ def encode_activity_bits(snapshot: DataFrame, as_of, dates_col: str = "dates_act
     in_range = F.filter(dates_col, lambda d: F.datediff(ref, d).between(lo, hi))
     bits = F.aggregate(in_range, F.lit(0).cast("bigint"),
                        lambda acc, d: acc + F.pow(F.lit(2.0), shift - F.datediff(ref, d)).cast("bigint"))
-    return snapshot.select(key, bits.alias("datelist_int"), ref.alias("date"))
+    keys = [key] if isinstance(key, str) else list(key)
+    return snapshot.select(*keys, bits.alias("datelist_int"), ref.alias("date"))
 
 
 def activity_bit_metrics(bits: DataFrame, key: str = "user_id") -> DataFrame:
@@ -242,3 +243,23 @@ def growth_states(events: DataFrame, start, end, with_dates: bool = False) -> Da
         cols.append(F.filter("_days", lambda x: x <= F.col("date")).alias("dates_active"))
     cols.append(F.col("date"))
     return spined.select(*cols)
+
+
+def active_user_counts(events: DataFrame, start, end, windows=(1, 7, 30)) -> DataFrame:
+    """Per day: users active that day and in the trailing 7 and 30 days (inclusive).
+
+    Each distinct (user, active day) is expanded to the days it counts for (at most the
+    longest window), keeping the smallest lag per (user, day); counts per day follow. Linear
+    in distinct user-days, with no per-day scan of history and no wide group.
+    """
+    longest = max(windows)
+    days = (events.where(F.col("user_id").isNotNull())
+            .select("user_id", utc_date("event_time").alias("_d"))
+            .where(F.col("_d").between(_lit_date(start), _lit_date(end))).distinct())
+    spread = (days.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_lag"), "_d")
+              .select("user_id", "_lag", F.date_add("_d", F.col("_lag")).alias("date"))
+              .where(F.col("date") <= _lit_date(end)))
+    nearest = spread.groupBy("date", "user_id").agg(F.min("_lag").alias("_lag"))
+    names = {1: "daily_active_users", 7: "weekly_active_users", 30: "monthly_active_users"}
+    return nearest.groupBy("date").agg(
+        *[F.count_if(F.col("_lag") < w).alias(names.get(w, f"active_users_{w}d")) for w in windows])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
 from tidemark.operators import activity as act
-from tidemark.operators.enrich import unique_devices
+from tidemark.operators.enrich import device_activity_datelist, unique_devices
 from tidemark.operators.loads import fold_periods
 from tidemark.session import new_location
 from tidemark.sources.catalog import parameterized_sql
@@ -95,6 +95,18 @@ def activity_bit_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     return act.activity_bit_metrics(act.encode_activity_bits(snapshot, as_of))
 
 
+def daily_active_counts(spark: SparkSession, data_dir: str, start: dt.date = START,
+                        as_of: dt.date = AS_OF) -> DataFrame:
+    """Daily, weekly (7-day) and monthly (30-day) active users for every day."""
+    return act.active_user_counts(load(spark, data_dir, "web_events"), start, as_of)
+
+
+def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """32-day activity bits per (user, browser type) from the per-browser date lists."""
+    datelists = device_activity_datelist(load(spark, data_dir, "web_events"), load(spark, data_dir, "devices"))
+    return act.encode_activity_bits(datelists, as_of, "device_activity_datelist", key=["user_id", "browser_type"])
+
+
 # ------------------------------------------------------------------ per-browser map and hosts
 
 def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
@@ -473,4 +485,26 @@ SELECT g.user_id, g.dates_active, m.datelist_int, m.l32, m.l7, g.daily_active_st
 FROM growth g JOIN metrics m ON m.user_id = g.user_id WHERE g.date = DATE '2023-02-28'
 """
 
+DAILY_ACTIVE_COUNTS_SQL = f"""
+WITH {_USER_DAYS}, {_ALL_DAYS}
+SELECT days.d AS date,
+       count(DISTINCT ud.user_id) FILTER (WHERE ud.day = days.d) AS daily_active_users,
+       count(DISTINCT ud.user_id) FILTER (WHERE ud.day > days.d - 7) AS weekly_active_users,
+       count(DISTINCT ud.user_id) AS monthly_active_users
+FROM days JOIN ud ON ud.day <= days.d AND ud.day > days.d - 30
+GROUP BY days.d
+"""
+
+DEVICE_ACTIVITY_BITS_SQL = f"""
+WITH d AS (SELECT DISTINCT device_id, browser_type FROM devices),
+p AS (SELECT DISTINCT e.user_id, d.browser_type, CAST(timezone('UTC', e.event_time) AS DATE) AS day
+      FROM web_events e JOIN d ON e.device_id = d.device_id WHERE e.user_id IS NOT NULL)
+SELECT user_id, browser_type,
+       CAST(coalesce(sum(CASE WHEN DATE '2023-02-28' - day BETWEEN 1 AND 31
+                              THEN CAST(pow(2, 32 - (DATE '2023-02-28' - day)) AS BIGINT) END), 0) AS BIGINT)
+         AS datelist_int,
+       DATE '2023-02-28' AS date
+FROM p GROUP BY user_id, browser_type
+"""
+
 MAP_COLUMNS = {"user_devices_cumulated": ("device_activity_datelist",)}
