@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_location
+from tidemark.session import new_location, shared_root
 from tidemark.sources.tables import load, table_path
 from tidemark.streaming import decode as dec
 from tidemark.streaming import runner, windows
@@ -153,8 +153,11 @@ def avg_session_events_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_payload_audit(spark: SparkSession, data_dir: str, delay_seconds: float = 15.0) -> DataFrame:
     """Per topic partition: good records, records behind the watermark, and the worst lag."""
+    shared_root(spark)
     decoded = dec.decode_payloads(load(spark, data_dir, "event_payloads"))
-    good = decoded.where(F.col("good")).select("kafka_offset", "kafka_partition", "event_timestamp")
+    # The JSON decode runs once: its narrow result is checkpointed to shared storage and the
+    # two passes of the running-maximum scan read that instead of re-parsing every payload.
+    good = decoded.where(F.col("good")).select("kafka_offset", "kafka_partition", "event_timestamp").checkpoint()
     return lateness_audit(good, delay_seconds)
 
 

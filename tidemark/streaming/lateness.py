@@ -15,16 +15,24 @@ from pyspark.sql import functions as F
 def max_before(df: DataFrame, order_col: str, value_col: str, out: str = "prior_max",
                block_size: int = 1_000_000) -> DataFrame:
     """Add ``out`` = max of ``value_col`` over rows with a smaller ``order_col`` (NULL for the
-    first). ``order_col`` must be unique; a block holds at most ``block_size`` rows."""
+    first). ``order_col`` must be unique; a block holds at most ``block_size`` rows.
+
+    Both windows share one shuffle on the block, and the block maxima are read from that
+    same windowed output, so the input (often an expensive decode) is computed once.
+    """
     blocked = df.withColumn("_blk", F.floor(F.col(order_col) / block_size))
-    per_block = blocked.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
-    prefix = per_block.select("_blk", F.max("_bmax").over(
-        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_blk"))
-    within = F.max(value_col).over(Window.partitionBy("_blk").orderBy(order_col)
-                                   .rowsBetween(Window.unboundedPreceding, -1))
-    return (blocked.join(prefix, "_blk", "left")
-            .withColumn(out, F.greatest(within, F.col("_before_blk")))
-            .drop("_blk", "_before_blk"))
+    per_block = Window.partitionBy("_blk")
+    scanned = blocked.select(
+        "*",
+        F.max(value_col).over(per_block.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_within"),
+        F.max(value_col).over(per_block).alias("_bmax"))
+    prefix = (scanned.groupBy("_blk").agg(F.max("_bmax").alias("_bmax"))
+              .select("_blk", F.max("_bmax").over(Window.orderBy("_blk")
+                                                  .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_blk")))
+    return (scanned.join(prefix, "_blk", "left")
+            .withColumn(out, F.greatest(F.col("_within"), F.col("_before_blk")))
+            .drop("_blk", "_before_blk", "_within", "_bmax"))
 
 
 def lateness_audit(good: DataFrame, delay_seconds: float = 15.0, group: str = "kafka_partition") -> DataFrame:
