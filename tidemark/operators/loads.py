@@ -3,21 +3,62 @@ that period's facts, writes its own partition, and can be re-run or resumed.
 
 The driver-side loop only walks the calendar; every step is a distributed Spark job whose
 input is the written previous partition, so lineage never grows with the number of periods.
+
+With ``bucket_key`` each period's partition is also registered as a table hash-bucketed on
+the key. The next step's full join then reads the (large) stored state bucket by bucket and
+only the (small) new facts are shuffled to match; the joined rows are already grouped by
+bucket, so writing them bucketed needs no shuffle either. The state is never reshuffled
+from one period to the next.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.files import empty, read_partition, write_partition
+from tidemark.sources.files import _render, empty, read_partition, write_partition
+
+
+class PeriodTable:
+    """A table of one partition per period, optionally bucketed on a key."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: str | T.StructType,
+                 bucket_key: str | None = None, buckets: int | None = None):
+        self.spark, self.path, self.column, self.schema = spark, path, column, schema
+        self.bucket_key = bucket_key
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._prefix = f"period_{uuid.uuid4().hex[:10]}"
+
+    def _name(self, period) -> str:
+        return f"{self._prefix}_{re.sub(r'[^0-9A-Za-z]', '_', _render(period))}"
+
+    def exists(self, period) -> bool:
+        return read_partition(self.spark, self.path, self.column, period, self.schema) is not None
+
+    def read(self, period) -> DataFrame | None:
+        name = self._name(period)
+        if self.bucket_key and self.spark.catalog.tableExists(name):
+            return self.spark.table(name).withColumn(self.column, F.lit(period))
+        return read_partition(self.spark, self.path, self.column, period, self.schema)
+
+    def write(self, df: DataFrame, period) -> None:
+        if not self.bucket_key:
+            write_partition(df, self.path, self.column, period)
+            return
+        location = f"{self.path}/{self.column}={_render(period)}"
+        (df.drop(self.column).write.mode("overwrite").format("parquet")
+         .bucketBy(self.buckets, self.bucket_key).option("path", location).saveAsTable(self._name(period)))
 
 
 def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str,
                  schema: str | T.StructType, step: Callable[[DataFrame, object], DataFrame],
-                 initial: DataFrame | None = None, resume: bool = False) -> list:
+                 initial: DataFrame | None = None, resume: bool = False,
+                 bucket_key: str | None = None, buckets: int | None = None) -> list:
     """Run ``step(previous_state, period)`` for each period in order, writing partition
     ``column=period`` of ``table``. ``schema`` includes the partition column.
 
@@ -25,18 +66,19 @@ def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str
     restarts after its last completed period. Without it every period is rewritten, which
     replaces (never duplicates) earlier output.
     """
+    store = PeriodTable(spark, table, column, schema, bucket_key, buckets)
     done = []
     previous = None
     for period in periods:
-        if resume and read_partition(spark, table, column, period, schema) is not None:
+        if resume and store.exists(period):
             previous = period
             done.append(period)
             continue
         if previous is None:
             prev_df = initial if initial is not None else empty(spark, schema)
         else:
-            prev_df = read_partition(spark, table, column, previous, schema)
-        write_partition(step(prev_df, period), table, column, period)
+            prev_df = store.read(previous)
+        store.write(step(prev_df, period), period)
         previous = period
         done.append(period)
     return done

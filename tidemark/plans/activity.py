@@ -69,7 +69,8 @@ def _month_prev(prev: DataFrame, day: dt.date) -> DataFrame:
 def load_users_cumulated(spark: SparkSession, staged: StagedEvents, table: str,
                          start: dt.date = START, as_of: dt.date = AS_OF) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date", DATELIST_SCHEMA,
-                 lambda prev, d: act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d))
+                 lambda prev, d: act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d),
+                 bucket_key="user_id")
     return table
 
 
@@ -122,7 +123,7 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
                  .select("user_id", "browser_type").distinct())
         return act.cumulate_device_map(prev, pairs, d)
 
-    fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step)
+    fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id")
     return read_partition(spark, table, "date", as_of, DEVICE_MAP_SCHEMA)
 
 
@@ -143,7 +144,8 @@ def hosts_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
 def load_monthly_site_hits(spark: SparkSession, staged: StagedEvents, table: str,
                            start: dt.date = START, as_of: dt.date = AS_OF) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date_partition", SITE_HITS_SCHEMA,
-                 lambda prev, d: act.monthly_hit_array_step(_month_prev(prev, d), staged.day(d), d))
+                 lambda prev, d: act.monthly_hit_array_step(_month_prev(prev, d), staged.day(d), d),
+                 bucket_key="user_id")
     return table
 
 
@@ -273,7 +275,8 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date =
     staged = StagedEvents(spark, data_dir)
     table = new_location(spark, "users_growth_accounting")
     fold_periods(spark, days_between(start, as_of), table, "date", GROWTH_SCHEMA,
-                 lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d))
+                 lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d),
+                 bucket_key="user_id")
     return read_parquet(spark, table, GROWTH_SCHEMA).select(
         "user_id", "first_active_date", "last_active_date", "daily_active_state", "weekly_active_state",
         "dates_active", "date")

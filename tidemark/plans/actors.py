@@ -32,7 +32,7 @@ def actors_cumulative(spark: SparkSession, data_dir: str, first: int = FIRST_YEA
     years = dim.actor_years(_credits(spark, data_dir))
     table = new_location(spark, "actors")
     fold_periods(spark, range(first, last + 1), table, "current_year", ACTORS_STATE_SCHEMA,
-                 lambda prev, year: dim.cumulate_actors(prev, years, year))
+                 lambda prev, year: dim.cumulate_actors(prev, years, year), bucket_key="actor_id")
     return read_partition(spark, table, "current_year", last, ACTORS_STATE_SCHEMA).select(*ACTORS_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def players_cumulative_snapshot(spark: SparkSession, data_dir: str, end: int = E
     rows = dim.player_season_rows(load(spark, data_dir, "player_seasons"))
     first = rows.agg(F.min("season")).first()[0]
     fold_periods(spark, range(first, end + 1), table, "current_season", PLAYERS_SNAPSHOT_SCHEMA,
-                 lambda prev, season: dim.cumulate_players(prev, rows, season))
+                 lambda prev, season: dim.cumulate_players(prev, rows, season), bucket_key="player_name")
     return read_parquet(spark, table, PLAYERS_SNAPSHOT_SCHEMA).select(*dim.PLAYER_COLUMNS)
 
 
