@@ -9,7 +9,9 @@ import itertools
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics, experiments, facts, graph
+from tidemark.operators.scd import scd2_backfill
 from tidemark.plans import activity, basketball, checks, layout, matches, web
+from tidemark.streaming.geo import geo_lookup_join
 
 
 def test_key_checks(spark):
@@ -69,6 +71,18 @@ def test_cooccurrence_edges_brute_force(spark):
     assert got == expected
 
 
+def _funnel_brute_force(rows, goal, include_terminal):
+    hits = {(u, tm, url) for u, tm, url, _ in rows}
+    expected = {}
+    for u, tm, url in hits:
+        later = [x for x in hits if x[0] == u and x[1].date() == tm.date() and x[1] > tm]
+        if not later and not include_terminal:
+            continue
+        n, c = expected.get(url, (0, 0))
+        expected[url] = (n + 1, c + any(x[2] == goal for x in later))
+    return {k: (n, c / n) for k, (n, c) in expected.items() if c > 0}
+
+
 def test_funnel_edges(spark):
     t = dt.datetime(2023, 1, 1, 10)
     # Made-up hits: goal at the same instant, goal after midnight, a lone hit, a repeated hit on two hosts.
@@ -77,17 +91,10 @@ def test_funnel_edges(spark):
             (2, dt.datetime(2023, 1, 1, 23, 59), "/a", "h"), (2, dt.datetime(2023, 1, 2, 0, 1), "/goal", "h"),
             (3, t, "/a", "h"), (4, t, "/a", "h"), (4, t, "/a", "h2"), (4, t + dt.timedelta(hours=1), "/c", "h")]
     events = spark.createDataFrame(rows, "user_id bigint, event_time timestamp, url string, host string")
-    got = {r.url: (r.hits, r.conversion_rate) for r in analytics.funnel_conversion(events, "/goal", 0).collect()}
-    hits = {(u, tm, url) for u, tm, url, _ in rows}
-    expected = {}
-    for u, tm, url in hits:
-        later = [x for x in hits if x[0] == u and x[1].date() == tm.date() and x[1] > tm]
-        if not later:
-            continue
-        n, c = expected.get(url, (0, 0))
-        expected[url] = (n + 1, c + any(x[2] == "/goal" for x in later))
-    expected = {k: (n, c / n) for k, (n, c) in expected.items() if c > 0}
-    assert got == expected
+    for include_terminal in (False, True):
+        out = analytics.funnel_conversion(events, "/goal", 0, include_terminal=include_terminal)
+        got = {r.url: (r.hits, r.conversion_rate) for r in out.collect()}
+        assert got == _funnel_brute_force(rows, "/goal", include_terminal)
 
 
 def test_assignment_is_stable_and_balanced(spark):
@@ -142,3 +149,34 @@ def test_no_python_udfs_in_batch_jobs(spark, sf0001):
         plan = _plan(job(spark, sf0001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_scd_runs_use_one_shuffle(spark, sf0001):
+    snaps = spark.read.parquet(f"{sf0001}/player_seasons.parquet").select(
+        "player_name", F.col("season").alias("current_season"), F.col("age").alias("v"))
+    plan = _plan(scd2_backfill(snaps, ["player_name"], "current_season", ["v"]))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_range_table_is_broadcast_even_with_auto_broadcast_off(spark, sf0001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ips = spark.createDataFrame([("10.0.0.1",)], "ip string")
+        ranges = spark.read.parquet(f"{sf0001}/ip_locations.parquet")
+        plan = _plan(geo_lookup_join(ips, "ip", ranges))
+        assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_unbucketed_join_shuffles_both_sides(spark, sf0001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        details = spark.read.parquet(f"{sf0001}/match_details.parquet")
+        medals = spark.read.parquet(f"{sf0001}/medals_matches_players.parquet").select("match_id", "medal_id")
+        plan = _plan(details.hint("merge").join(medals, "match_id"))
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

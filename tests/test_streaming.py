@@ -78,6 +78,9 @@ def test_window_restart_emits_each_window_once(spark, topic_dir, tmp_path):
     resumed = spark.read.parquet(f"{root}/host_hits").drop("batch_id")
     fresh = streams.tumbling_host_hits(spark, data, root=str(tmp_path / "fresh"))
     assert first <= resumed.count()
+    progress = spark.read.parquet(f"{root}/progress").collect()
+    assert len(progress) == 4 and all(r.rows_dropped_by_watermark >= 0 for r in progress)
+    assert sum(r.input_rows for r in progress) > 0
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
     expected = {}
     for offset, _, ts, value in records:

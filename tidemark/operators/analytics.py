@@ -67,13 +67,15 @@ def rolling_traffic_metrics(events: DataFrame, devices: DataFrame, min_total: in
     return out.where(F.col("_total") > min_total).drop("_total")
 
 
-def funnel_conversion(events: DataFrame, goal: str, min_hits: int = 100) -> DataFrame:
+def funnel_conversion(events: DataFrame, goal: str, min_hits: int = 100,
+                      include_terminal: bool = False) -> DataFrame:
     """Share of a url's hits after which the same user reaches ``goal`` later that day.
 
-    A hit counts only when the user has a later hit that day, and converts when a later hit
-    is the goal. Both tests reduce to comparing the hit's time with two per-(user, day)
-    maxima, computed by a partially aggregated groupBy and joined back, instead of a
-    self-join whose size is quadratic in a busy user's daily hits.
+    A hit counts only when the user has a later hit that day (``include_terminal`` also
+    counts each user's last hit of the day, which can never convert), and converts when a
+    later hit is the goal. Both tests reduce to comparing the hit's time with two
+    per-(user, day) maxima, computed by a partially aggregated groupBy and joined back,
+    instead of a self-join whose size is quadratic in a busy user's daily hits.
     """
     hits = (events.where(F.col("user_id").isNotNull())
             .select("user_id", "event_time", "url").distinct()
@@ -81,7 +83,9 @@ def funnel_conversion(events: DataFrame, goal: str, min_hits: int = 100) -> Data
     daily = hits.groupBy("user_id", "day").agg(
         F.max("event_time").alias("_last"),
         F.max(F.when(F.col("url") == goal, F.col("event_time"))).alias("_last_goal"))
-    scored = hits.join(daily, ["user_id", "day"], "inner").where(F.col("event_time") < F.col("_last"))
+    scored = hits.join(daily, ["user_id", "day"], "inner")
+    if not include_terminal:
+        scored = scored.where(F.col("event_time") < F.col("_last"))
     per_url = scored.groupBy("url").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("event_time") < F.col("_last_goal")).alias("_converted"))

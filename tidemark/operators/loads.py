@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.files import _render, empty, read_partition, write_partition
+from tidemark.sources.files import _render, empty, read_partition, write_parquet, write_partition
 
 
 class PeriodTable:
@@ -82,3 +82,17 @@ def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str
         previous = period
         done.append(period)
     return done
+
+
+class PeriodFacts:
+    """Facts written once, partitioned by period, so each step of a fold reads only its own
+    period instead of re-filtering (and re-aggregating) the whole input every time."""
+
+    def __init__(self, df: DataFrame, path: str, column: str):
+        self.spark, self.path, self.column = df.sparkSession, path, column
+        self.schema = df.schema
+        write_parquet(df, path, partition_by=[column])
+
+    def period(self, value) -> DataFrame:
+        part = read_partition(self.spark, self.path, self.column, value, self.schema)
+        return part if part is not None else empty(self.spark, self.schema)

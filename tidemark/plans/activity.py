@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import utc_date
 from tidemark.operators import activity as act
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
-from tidemark.operators.loads import fold_periods
+from tidemark.operators.loads import PeriodTable, fold_periods
 from tidemark.session import new_location
 from tidemark.sources.catalog import parameterized_sql
 from tidemark.sources.files import (days_between, empty, read_parquet, read_partition, stage_by_day,
-                                    write_parquet, write_partition)
+                                    write_parquet)
 from tidemark.sources.tables import load
 
 START = dt.date(2023, 1, 1)
@@ -44,8 +44,13 @@ HOST_REDUCED_SCHEMA = ("month_start date, host string, hit_array array<bigint>,
 class StagedEvents:
     """Web events laid out by UTC day, so each daily step reads only its own partition."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, path: str | None = None):
+        """Stage the raw events of ``data_dir`` once, or use ``path``, a table already
+        partitioned by ``event_date`` (as a production fact table would be)."""
         self.spark = spark
+        if path is not None:
+            self.path = path
+            return
         self.path = new_location(spark, "web_events_by_day")
         events = load(spark, data_dir, "web_events").select("user_id", "device_id", "host", "event_time")
         stage_by_day(events, self.path, "event_time")
@@ -293,38 +298,43 @@ def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date
                              as_of: dt.date = AS_OF, root: str | None = None) -> DataFrame:
     """One daily run per day: update the date lists, pack the bits, record growth states.
 
-    Each day reads only the previous day's partitions. The growth partition is written last,
-    so it marks a completed day; re-running with the same ``root`` resumes after the last
-    completed day, and re-running a day rewrites its partitions with identical rows.
+    Each day reads only the previous day's partitions (bucketed on user_id, so the stored
+    state is not reshuffled). The growth partition is written last, so it marks a completed
+    day; re-running with the same ``root`` resumes after the last completed day, and
+    re-running a day rewrites its partitions with identical rows.
     """
     root = root or new_location(spark, "daily_user_activity")
-    lists, bits, growth = f"{root}/users_cumulated", f"{root}/user_datelist_int", f"{root}/users_growth_accounting"
+    lists = PeriodTable(spark, f"{root}/users_cumulated", "date", DATELIST_SCHEMA, "user_id")
+    bits = PeriodTable(spark, f"{root}/user_datelist_int", "date", BITS_SCHEMA, "user_id")
+    growth = PeriodTable(spark, f"{root}/users_growth_accounting", "date", GROWTH_SCHEMA, "user_id")
     staged = StagedEvents(spark, data_dir)
     previous = None
     for d in days_between(start, as_of):
-        if read_partition(spark, growth, "date", d, GROWTH_SCHEMA) is not None:
+        if growth.exists(d):
             previous = d
             continue
         today = act.active_users(staged.day(d))
-        prev_list = (read_partition(spark, lists, "date", previous, DATELIST_SCHEMA) if previous
-                     else empty(spark, DATELIST_SCHEMA))
-        write_partition(act.cumulate_activity_dates(prev_list, today, d), lists, "date", d)
-        snapshot = read_partition(spark, lists, "date", d, DATELIST_SCHEMA)
-        write_partition(act.encode_activity_bits(snapshot, d), bits, "date", d)
-        prev_growth = (read_partition(spark, growth, "date", previous, GROWTH_SCHEMA) if previous
-                       else empty(spark, GROWTH_SCHEMA))
-        write_partition(act.growth_accounting_step(prev_growth, today, d), growth, "date", d)
+        prev_list = lists.read(previous) if previous else empty(spark, DATELIST_SCHEMA)
+        lists.write(act.cumulate_activity_dates(prev_list, today, d), d)
+        bits.write(act.encode_activity_bits(lists.read(d), d), d)
+        prev_growth = growth.read(previous) if previous else empty(spark, GROWTH_SCHEMA)
+        growth.write(act.growth_accounting_step(prev_growth, today, d), d)
         previous = d
-    return daily_activity_report(spark, root, as_of)
-
-
-def daily_activity_report(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """The as-of view joining the day's date lists, bits and growth states on user_id."""
-    lists = read_partition(spark, f"{root}/users_cumulated", "date", as_of, DATELIST_SCHEMA)
-    bits = act.activity_bit_metrics(read_partition(spark, f"{root}/user_datelist_int", "date", as_of, BITS_SCHEMA))
-    growth = read_partition(spark, f"{root}/users_growth_accounting", "date", as_of, GROWTH_SCHEMA)
-    return (lists.join(bits, "user_id").join(growth.select("user_id", "daily_active_state", "weekly_active_state"),
-                                             "user_id")
+    return daily_activity_report(spark, root, as_of, (lists, bits, growth))
+
+
+def daily_activity_report(spark: SparkSession, root: str, as_of: dt.date,
+                          tables: tuple[PeriodTable, PeriodTable, PeriodTable] | None = None) -> DataFrame:
+    """The as-of view joining the day's date lists, bits and growth states on user_id. With
+    the run's bucketed tables the three-way join reads bucket by bucket, without a shuffle."""
+    if tables is None:
+        tables = (PeriodTable(spark, f"{root}/users_cumulated", "date", DATELIST_SCHEMA),
+                  PeriodTable(spark, f"{root}/user_datelist_int", "date", BITS_SCHEMA),
+                  PeriodTable(spark, f"{root}/users_growth_accounting", "date", GROWTH_SCHEMA))
+    lists, bits, growth = (t.read(as_of) for t in tables)
+    metrics = act.activity_bit_metrics(bits)
+    return (lists.join(metrics, "user_id").join(growth.select("user_id", "daily_active_state", "weekly_active_state"),
+                                                "user_id")
             .select("user_id", "dates_active", "datelist_int", "l32", "l7", "daily_active_state",
                     "weekly_active_state", lists["date"]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
-from tidemark.operators.loads import fold_periods
+from tidemark.operators.loads import PeriodFacts, fold_periods
 from tidemark.operators.scd import scd2_backfill, scd2_incremental
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, write_parquet, write_partition
@@ -31,10 +31,12 @@ def players_cumulative_snapshot(spark: SparkSession, data_dir: str, end: int = E
     """Build the players dimension season by season from an empty snapshot, one partition per
     season; each step reads only the previous partition and that season's rows."""
     table = table or new_location(spark, "players")
-    rows = dim.player_season_rows(load(spark, data_dir, "player_seasons"))
-    first = rows.agg(F.min("season")).first()[0]
+    rows = PeriodFacts(dim.player_season_rows(load(spark, data_dir, "player_seasons")),
+                       new_location(spark, "player_season_rows"), "season")
+    first = read_parquet(spark, rows.path).agg(F.min("season")).first()[0]
     fold_periods(spark, range(first, end + 1), table, "current_season", PLAYERS_SNAPSHOT_SCHEMA,
-                 lambda prev, season: dim.cumulate_players(prev, rows, season), bucket_key="player_name")
+                 lambda prev, season: dim.cumulate_players(prev, rows.period(season), season),
+                 bucket_key="player_name")
     return read_parquet(spark, table, PLAYERS_SNAPSHOT_SCHEMA).select(*dim.PLAYER_COLUMNS)
 
 

@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a team would put in spark-defaults for these jobs: UTC dates, adaptive execution
-# with skew-join splitting, and Arrow for the few pandas steps.
+# with skew-join splitting, sessions merged map-side before their shuffle (a busy key then
+# ships its sessions, not its rows), and Arrow for the few pandas steps.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
