@@ -21,7 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.files import _render, empty, read_partition, write_parquet, write_partition
+from tidemark.sources.files import _render, empty, read_partition, table_file_stats, write_parquet, write_partition
+
+# Aim for bucket files of about this many bytes of input.
+BUCKET_TARGET_BYTES = 128 * 1024 * 1024
+
+
+def bucket_count(spark: SparkSession, input_path: str, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
+    """Buckets for a fold's state, sized from the bytes of the fold's staged input (an upper
+    bound on the state it builds) and capped at ``spark.sql.shuffle.partitions``. The count is
+    fixed for the whole fold, so consecutive periods stay co-partitioned."""
+    total = table_file_stats(spark, input_path).first()["total_bytes"] or 0
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cap, -(-int(total) // target_bytes)))
 
 
 class PeriodTable:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import utc_date
 from tidemark.operators import activity as act
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
-from tidemark.operators.loads import PeriodTable, fold_periods
+from tidemark.operators.loads import PeriodTable, bucket_count, fold_periods
 from tidemark.session import new_location
 from tidemark.sources.catalog import parameterized_sql
 from tidemark.sources.files import (days_between, empty, read_parquet, read_partition, stage_by_day,
@@ -75,7 +75,7 @@ def load_users_cumulated(spark: SparkSession, staged: StagedEvents, table: str,
                          start: dt.date = START, as_of: dt.date = AS_OF) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date", DATELIST_SCHEMA,
                  lambda prev, d: act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id")
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
     return table
 
 
@@ -128,7 +128,8 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
                  .select("user_id", "browser_type").distinct())
         return act.cumulate_device_map(prev, pairs, d)
 
-    fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id")
+    fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id",
+                 buckets=bucket_count(spark, staged.path))
     return read_partition(spark, table, "date", as_of, DEVICE_MAP_SCHEMA)
 
 
@@ -150,7 +151,7 @@ def load_monthly_site_hits(spark: SparkSession, staged: StagedEvents, table: str
                            start: dt.date = START, as_of: dt.date = AS_OF) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date_partition", SITE_HITS_SCHEMA,
                  lambda prev, d: act.monthly_hit_array_step(_month_prev(prev, d), staged.day(d), d),
-                 bucket_key="user_id")
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
     return table
 
 
@@ -281,7 +282,7 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date =
     table = new_location(spark, "users_growth_accounting")
     fold_periods(spark, days_between(start, as_of), table, "date", GROWTH_SCHEMA,
                  lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id")
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
     return read_parquet(spark, table, GROWTH_SCHEMA).select(
         "user_id", "first_active_date", "last_active_date", "daily_active_state", "weekly_active_state",
         "dates_active", "date")
@@ -304,10 +305,11 @@ def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date
     re-running a day rewrites its partitions with identical rows.
     """
     root = root or new_location(spark, "daily_user_activity")
-    lists = PeriodTable(spark, f"{root}/users_cumulated", "date", DATELIST_SCHEMA, "user_id")
-    bits = PeriodTable(spark, f"{root}/user_datelist_int", "date", BITS_SCHEMA, "user_id")
-    growth = PeriodTable(spark, f"{root}/users_growth_accounting", "date", GROWTH_SCHEMA, "user_id")
     staged = StagedEvents(spark, data_dir)
+    n = bucket_count(spark, staged.path)
+    lists = PeriodTable(spark, f"{root}/users_cumulated", "date", DATELIST_SCHEMA, "user_id", n)
+    bits = PeriodTable(spark, f"{root}/user_datelist_int", "date", BITS_SCHEMA, "user_id", n)
+    growth = PeriodTable(spark, f"{root}/users_growth_accounting", "date", GROWTH_SCHEMA, "user_id", n)
     previous = None
     for d in days_between(start, as_of):
         if growth.exists(d):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
-from tidemark.operators.loads import PeriodFacts, fold_periods
+from tidemark.operators.loads import PeriodFacts, bucket_count, fold_periods
 from tidemark.operators.scd import scd2_backfill, scd2_incremental
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, read_partition, write_parquet
@@ -32,7 +32,8 @@ def actors_cumulative(spark: SparkSession, data_dir: str, first: int = FIRST_YEA
     years = PeriodFacts(dim.actor_years(_credits(spark, data_dir)), new_location(spark, "actor_years"), "year")
     table = new_location(spark, "actors")
     fold_periods(spark, range(first, last + 1), table, "current_year", ACTORS_STATE_SCHEMA,
-                 lambda prev, year: dim.cumulate_actors(prev, years.period(year), year), bucket_key="actor_id")
+                 lambda prev, year: dim.cumulate_actors(prev, years.period(year), year), bucket_key="actor_id",
+                 buckets=bucket_count(spark, years.path))
     return read_partition(spark, table, "current_year", last, ACTORS_STATE_SCHEMA).select(*ACTORS_COLUMNS)
 
 

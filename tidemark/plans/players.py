@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
-from tidemark.operators.loads import PeriodFacts, fold_periods
+from tidemark.operators.loads import PeriodFacts, bucket_count, fold_periods
 from tidemark.operators.scd import scd2_backfill, scd2_incremental
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, write_parquet, write_partition
@@ -36,7 +36,7 @@ def players_cumulative_snapshot(spark: SparkSession, data_dir: str, end: int = E
     first = read_parquet(spark, rows.path).agg(F.min("season")).first()[0]
     fold_periods(spark, range(first, end + 1), table, "current_season", PLAYERS_SNAPSHOT_SCHEMA,
                  lambda prev, season: dim.cumulate_players(prev, rows.period(season), season),
-                 bucket_key="player_name")
+                 bucket_key="player_name", buckets=bucket_count(spark, rows.path))
     return read_parquet(spark, table, PLAYERS_SNAPSHOT_SCHEMA).select(*dim.PLAYER_COLUMNS)
 
 
