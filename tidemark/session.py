@@ -52,6 +52,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:

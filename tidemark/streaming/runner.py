@@ -10,7 +10,6 @@ connector is on the classpath.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +32,20 @@ def read_topic_stream(spark: SparkSession, path: str, schema: str = EVENT_PAYLOA
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and os.path.isfile(path.replace("file:", "")):
-        folder, name = os.path.split(path)
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file rather than a folder, on any file system: a listing of
+    a folder returns paths below it, a listing of a file returns the file itself."""
+    listed = (spark.read.format("binaryFile").load(path).select("path").limit(2).collect())
+    inside = path.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return len(listed) == 1 and inside not in listed[0].path
+
+
 def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A live topic (latest offsets by default) projected to the archive's message columns.
     Options (servers, topic, SASL settings) are passed through and never logged."""
