@@ -119,3 +119,23 @@ def retention_curve(states: DataFrame) -> DataFrame:
     return (states.groupBy(F.datediff("date", "first_active_date").cast("int").alias("days_since_first_active"))
             .agg((F.count_if(active) / F.count(F.lit(1))).alias("pct_active"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+def weekly_retention_cohorts(events: DataFrame, start, end) -> DataFrame:
+    """Share of each weekly cohort (users whose first active day falls in that Monday-started
+    week) active in each later week. Per user, the distinct active weeks are collected (at
+    most one per week of history) and exploded against the user's first week, so no join
+    between users and a calendar is needed; cohort sizes come from week 0 over a window on
+    the small per-cohort table."""
+    weeks = (events.where(F.col("user_id").isNotNull())
+             .select("user_id", utc_date("event_time").alias("_d"))
+             .where(F.col("_d").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+             .select("user_id", F.trunc("_d", "week").alias("_w")).distinct())
+    per_user = weeks.groupBy("user_id").agg(F.min("_w").alias("cohort_week"), F.collect_list("_w").alias("_ws"))
+    active = (per_user.select("cohort_week", F.explode("_ws").alias("_w"))
+              .select("cohort_week", (F.datediff("_w", "cohort_week") / 7).cast("int").alias("weeks_since_first"))
+              .groupBy("cohort_week", "weeks_since_first").agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("weeks_since_first") == 0, F.col("active_users"))).over(cohort)
+    return active.select("cohort_week", "weeks_since_first", size.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / size).alias("retention"))

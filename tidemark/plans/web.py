@@ -3,6 +3,8 @@ rolling metrics, funnels and host summaries."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import analytics, enrich
@@ -95,6 +97,11 @@ def host_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.host_monthly_summary(_events(spark, data_dir))
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of weekly first-activity cohorts, week by week, over the loaded period."""
+    return analytics.weekly_retention_cohorts(_events(spark, data_dir), dt.date(2023, 1, 1), dt.date(2023, 2, 28))
+
+
 def approx_host_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors and exact hits per host and day."""
     return analytics.approx_daily_visitors(_events(spark, data_dir))
@@ -226,3 +233,16 @@ SELECT CAST(date_trunc('month', {_DAY}) AS DATE) AS month_start, host, count(*)
        coalesce(list_sort(list(DISTINCT user_id) FILTER (WHERE user_id IS NOT NULL)), []) AS unique_visitors
 FROM web_events GROUP BY ALL
 """
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS wk FROM web_events
+           WHERE user_id IS NOT NULL AND {_DAY} BETWEEN DATE '2023-01-01' AND DATE '2023-02-28'),
+c AS (SELECT user_id, min(wk) AS cohort_week FROM w GROUP BY user_id),
+a AS (SELECT c.cohort_week, CAST((w.wk - c.cohort_week) / 7 AS INTEGER) AS weeks_since_first,
+             count(*) AS active_users
+      FROM w JOIN c USING (user_id) GROUP BY ALL),
+s AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week)
+SELECT a.cohort_week, a.weeks_since_first, s.cohort_users, a.active_users,
+       a.active_users / s.cohort_users AS retention
+FROM a JOIN s USING (cohort_week)
+"""
