@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators import activity as act
+from tidemark.operators.loads import PeriodTable, fold_periods
 from tidemark.plans import activity as jobs
 from tidemark.sources.files import read_parquet
 
@@ -118,3 +119,26 @@ def test_host_dates_merge_golden_case(spark):
                                     ("host3", dt.datetime(2023, 10, 3, 1))], "host string, event_time timestamp")
     got = {r.host: r.host_activity_datelist for r in act.merge_host_dates(prev, window).collect()}
     assert got == {"host1": [dt.date(2023, 10, 1), dt.date(2023, 10, 2)], "host3": [dt.date(2023, 10, 3)]}
+
+
+def test_bucketed_fold_matches_plain_fold_and_skips_the_state_shuffle(spark, sf0001, tmp_path):
+    staged = jobs.StagedEvents(spark, sf0001)
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(6)]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def step(prev, d):
+        return act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d)
+
+    plain, bucketed = str(tmp_path / "plain"), str(tmp_path / "bucketed")
+    fold_periods(spark, days, plain, "date", jobs.DATELIST_SCHEMA, step)
+    fold_periods(spark, days, bucketed, "date", jobs.DATELIST_SCHEMA, step, bucket_key="user_id", buckets=buckets)
+
+    def rows(path):
+        return sorted(map(tuple, read_parquet(spark, path, jobs.DATELIST_SCHEMA).collect()), key=repr)
+    assert rows(plain) == rows(bucketed)
+
+    store = PeriodTable(spark, str(tmp_path / "probe"), "date", jobs.DATELIST_SCHEMA, "user_id", buckets)
+    store.write(step(spark.createDataFrame([], jobs.DATELIST_SCHEMA), days[0]), days[0])
+    plan = step(store.read(days[0]), days[1])._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1

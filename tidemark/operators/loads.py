@@ -4,8 +4,8 @@ that period's facts, writes its own partition, and can be re-run or resumed.
 The driver-side loop only walks the calendar; every step is a distributed Spark job whose
 input is the written previous partition, so lineage never grows with the number of periods.
 
-With ``bucket_key`` each period's partition is also registered as a table hash-bucketed on
-the key. The next step's full join then reads the (large) stored state bucket by bucket and
+With ``bucket_key`` and a bucket count (see ``bucket_count``) each period's partition is also
+registered as a table hash-bucketed on the key. The next step's full join then reads the (large) stored state bucket by bucket and
 only the (small) new facts are shuffled to match; the joined rows are already grouped by
 bucket, so writing them bucketed needs no shuffle either. The state is never reshuffled
 from one period to the next.
@@ -23,27 +23,37 @@ from pyspark.sql import types as T
 
 from tidemark.sources.files import _render, empty, read_partition, table_file_stats, write_parquet, write_partition
 
-# Aim for bucket files of about this many bytes of input.
-BUCKET_TARGET_BYTES = 128 * 1024 * 1024
+# Below this much staged input a fold's state is small enough that reshuffling it each period
+# costs less than writing it as a bucketed table.
+BUCKETING_MIN_BYTES = 1024 ** 3
 
 
-def bucket_count(spark: SparkSession, input_path: str, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
-    """Buckets for a fold's state, sized from the bytes of the fold's staged input (an upper
-    bound on the state it builds) and capped at ``spark.sql.shuffle.partitions``. The count is
-    fixed for the whole fold, so consecutive periods stay co-partitioned."""
+def bucket_count(spark: SparkSession, input_path: str, min_bytes: int = BUCKETING_MIN_BYTES) -> int | None:
+    """Buckets for a fold's state, or None to write it unbucketed.
+
+    A bucketed state is joined without a shuffle only when it has at least as many buckets as
+    ``spark.sql.shuffle.partitions`` (otherwise the planner reshuffles it for parallelism), so
+    a large fold uses exactly that many. A small one (staged input under ``min_bytes``, an
+    upper bound on the state it builds) is not bucketed: its shuffle is cheap and adaptive
+    execution coalesces it.
+    """
     total = table_file_stats(spark, input_path).first()["total_bytes"] or 0
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, -(-int(total) // target_bytes)))
+    if int(total) < min_bytes:
+        return None
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 class PeriodTable:
     """A table of one partition per period, optionally bucketed on a key."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, schema: str | T.StructType,
-                 bucket_key: str | None = None, buckets: int | None = None):
+                 bucket_key: str | list[str] | None = None, buckets: int | None = None):
+        """Bucketed on ``bucket_key`` into ``buckets`` when both are given, else plain."""
         self.spark, self.path, self.column, self.schema = spark, path, column, schema
-        self.bucket_key = bucket_key
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.bucket_key = [bucket_key] if isinstance(bucket_key, str) else bucket_key
+        if not buckets:
+            self.bucket_key = None
+        self.buckets = buckets
         self._prefix = f"period_{uuid.uuid4().hex[:10]}"
 
     def _name(self, period) -> str:
@@ -64,13 +74,13 @@ class PeriodTable:
             return
         location = f"{self.path}/{self.column}={_render(period)}"
         (df.drop(self.column).write.mode("overwrite").format("parquet")
-         .bucketBy(self.buckets, self.bucket_key).option("path", location).saveAsTable(self._name(period)))
+         .bucketBy(self.buckets, *self.bucket_key).option("path", location).saveAsTable(self._name(period)))
 
 
 def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str,
                  schema: str | T.StructType, step: Callable[[DataFrame, object], DataFrame],
                  initial: DataFrame | None = None, resume: bool = False,
-                 bucket_key: str | None = None, buckets: int | None = None) -> list:
+                 bucket_key: str | list[str] | None = None, buckets: int | None = None) -> list:
     """Run ``step(previous_state, period)`` for each period in order, writing partition
     ``column=period`` of ``table``. ``schema`` includes the partition column.
 

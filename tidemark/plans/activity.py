@@ -237,7 +237,8 @@ def array_metrics_upsert(spark: SparkSession, data_dir: str, start: dt.date = ST
     key = ["user_id", "month_start", "metric_name"]
     fold_periods(spark, days_between(start, as_of), table, "load_date", ARRAY_METRICS_SCHEMA,
                  lambda prev, d: act.metric_array_step(_month_prev(prev, d), _daily_site_hits(staged.day(d), d),
-                                                      d, key, {"metric_array": "_v"}, "float"))
+                                                      d, key, {"metric_array": "_v"}, "float"),
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
     return (read_parquet(spark, table, ARRAY_METRICS_SCHEMA)
             .where(F.col("load_date").isin(_month_ends(start, as_of))).drop("load_date"))
 
