@@ -126,3 +126,38 @@ def test_late_audit_counts_rows_behind_the_watermark(spark, topic_dir):
     by_part = {r.kafka_partition: (r.good_rows, r.late_rows, round(r.max_lateness_seconds, 3)) for r in out}
     assert by_part == {1: (3, 1, 16.0), 0: (3, 1, 190.0)}
     assert out[0].good_rows + out[1].good_rows == 6
+
+
+def test_late_row_in_a_later_batch_is_dropped_and_reported(spark, tmp_path):
+    from tidemark.streaming import decode as dec
+    from tidemark.streaming import runner, windows
+
+    topic = tmp_path / "topic"
+    first = [_record(i, 60 * i) for i in range(1, 20)]
+    second = [_record(i, 60 * i) for i in range(20, 41)]
+    late = [_record(100, 30)]
+    # Three files, one per micro-batch: the late row comes two batches after the watermark
+    # passed its window, so it is dropped (one batch later it would still be counted).
+    for rows, mode in ((first, "overwrite"), (second, "append"), (late, "append")):
+        spark.createDataFrame(rows, EVENT_PAYLOADS).coalesce(1).write.mode(mode).parquet(str(topic))
+    root = str(tmp_path / "job")
+    raw = runner.with_end_of_input(spark, runner.read_topic_stream(spark, str(topic), max_files_per_trigger=1),
+                                   f"{root}/control")
+    good = dec.good_events(dec.decode_payloads(raw))
+    events = runner.drop_end_of_input(windows.watermark_late_events(good, "event_timestamp", "15 seconds"))
+    counts = windows.tumbling_counts(events, ["host"], "5 minutes")
+    query = runner.start_query(counts, runner.batch_replacing_sink(f"{root}/out"), f"{root}/ck",
+                               trigger={"availableNow": True})
+    query.awaitTermination()
+    assert runner.dropped_by_watermark(query) == 1
+    runner.mark_end_of_input(spark, f"{root}/control")
+    query = runner.start_query(counts, runner.batch_replacing_sink(f"{root}/out"), f"{root}/ck",
+                               trigger={"availableNow": True})
+    query.awaitTermination()
+    out = {r.window_start.replace(tzinfo=dt.timezone.utc): r.num_hits
+           for r in spark.read.parquet(f"{root}/out").collect()}
+    on_time = {}
+    for _, _, ts, _ in first + second:
+        start = ts.replace(second=0, microsecond=0, minute=ts.minute - ts.minute % 5)
+        on_time[start] = on_time.get(start, 0) + 1
+    assert out == on_time

@@ -44,11 +44,13 @@ def rolling_traffic_metrics(events: DataFrame, devices: DataFrame, min_total: in
                             week_rows: int = 7, previous_week: tuple[int, int] = (-13, -6)) -> DataFrame:
     """Daily hits per (channel, url) with rolling, running and share metrics.
 
-    Events are reduced to one row per (channel, url, day) before any window, so windows
-    only ever see a series of at most one row per day.
+    Only events of known devices count; a semi join keeps each event once however often a
+    device is listed, so the device list needs no dedup. Events are reduced to one row per
+    (channel, url, day) before any window, so windows only ever see a series of at most one
+    row per day.
     """
-    dims = unique_devices(devices, ())
-    daily = (events.join(dims, "device_id", "inner")
+    known = devices.select("device_id")
+    daily = (events.join(known, "device_id", "left_semi")
              .select(normalize_referrer("referrer").alias("referrer"), "url",
                      utc_date("event_time").alias("event_date"))
              .where(F.col("referrer").isNotNull())
