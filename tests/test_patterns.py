@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import analytics, experiments, facts, graph
 from tidemark.operators.scd import scd2_backfill
 from tidemark.plans import activity, basketball, checks, layout, matches, web
+from tidemark.sources.tables import PLAYER_SEASONS
 from tidemark.streaming.geo import geo_lookup_join
 
 
@@ -180,3 +181,24 @@ def test_unbucketed_join_shuffles_both_sides(spark, sf0001):
         assert plan.count("Exchange hashpartitioning") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_schema_rules_each_fire(spark, tmp_path):
+    # Made-up season lines, each breaking one rule (and one clean line, and NULL drafts that pass).
+    base = dict(player_name="P", age=25, height="6-5", weight=200, college=None, country="USA",
+                draft_year="2001", draft_round="1", draft_number="3", gp=10.0, pts=12.0, reb=1.0, ast=1.0,
+                netrtg=0.0, oreb_pct=0.0, dreb_pct=0.0, usg_pct=0.0, ts_pct=0.0, ast_pct=0.0, season=2000)
+    names = [f.strip().split(" ")[0] for f in PLAYER_SEASONS.split(",")]
+
+    def row(**over):
+        values = dict(base, **over)
+        return tuple(values[n] for n in names)
+    rows = [row(player_name="clean"), row(player_name="nulls", draft_year=None, draft_number=None),
+            row(player_name="nopts", pts=None), row(player_name="year", draft_year="abc"),
+            row(player_name="round", draft_round="1.5"), row(player_name="number", draft_number="#3"),
+            row(player_name="undrafted", draft_year="Undrafted", draft_round="Undrafted", draft_number="Undrafted"),
+            row(player_name="tall", height="6 ft"), row(player_name="twice"), row(player_name="twice")]
+    spark.createDataFrame(rows, PLAYER_SEASONS).write.parquet(str(tmp_path / "player_seasons.parquet"))
+    got = sorted((r.player_name, r.rule) for r in checks.player_seasons_schema_check(spark, str(tmp_path)).collect())
+    assert got == [("nopts", "not_null"), ("number", "draft_number"), ("round", "draft_round"),
+                   ("tall", "height"), ("twice", "duplicate_key"), ("year", "draft_year")]

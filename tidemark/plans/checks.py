@@ -21,8 +21,10 @@ def _declared(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def _draft_rule(col: str):
+    """Broken by a value that is neither 'Undrafted' nor a whole number. As with a SQL CHECK,
+    a NULL passes: whether a column may be NULL is the not-null rule's business."""
     value = F.col(col)
-    return value.isNull() | ~((value == "Undrafted") | value.rlike(WHOLE_NUMBER))
+    return value.isNotNull() & ~((value == "Undrafted") | value.rlike(WHOLE_NUMBER))
 
 
 def player_seasons_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def player_seasons_schema_check(spark: SparkSession, data_dir: str) -> DataFrame
         "draft_year": _draft_rule("draft_year"),
         "draft_round": _draft_rule("draft_round"),
         "draft_number": _draft_rule("draft_number"),
-        "height": F.col("height").isNull() | ~F.col("height").rlike(FEET_INCHES),
+        "height": F.col("height").isNotNull() & ~F.col("height").rlike(FEET_INCHES),
     }
     return facts.check_rules(rows, ["player_name", "season"], rules)
 
@@ -49,10 +51,10 @@ def devices_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_SEASONS_SCHEMA_CHECK_SQL = """
 WITH r AS (SELECT player_name, season,
                   player_name IS NULL OR season IS NULL OR gp IS NULL OR pts IS NULL AS not_null,
-                  draft_year IS NULL OR NOT (draft_year = 'Undrafted' OR regexp_full_match(draft_year, '[0-9]+')) AS draft_year,
-                  draft_round IS NULL OR NOT (draft_round = 'Undrafted' OR regexp_full_match(draft_round, '[0-9]+')) AS draft_round,
-                  draft_number IS NULL OR NOT (draft_number = 'Undrafted' OR regexp_full_match(draft_number, '[0-9]+')) AS draft_number,
-                  height IS NULL OR NOT regexp_full_match(height, '[0-9]+-[0-9]+') AS height
+                  draft_year IS NOT NULL AND NOT (draft_year = 'Undrafted' OR regexp_full_match(draft_year, '[0-9]+')) AS draft_year,
+                  draft_round IS NOT NULL AND NOT (draft_round = 'Undrafted' OR regexp_full_match(draft_round, '[0-9]+')) AS draft_round,
+                  draft_number IS NOT NULL AND NOT (draft_number = 'Undrafted' OR regexp_full_match(draft_number, '[0-9]+')) AS draft_number,
+                  height IS NOT NULL AND NOT regexp_full_match(height, '[0-9]+-[0-9]+') AS height
            FROM player_seasons),
 g AS (SELECT player_name, season, count(*) AS n, bool_or(not_null) AS not_null, bool_or(draft_year) AS draft_year,
              bool_or(draft_round) AS draft_round, bool_or(draft_number) AS draft_number, bool_or(height) AS height
