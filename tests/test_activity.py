@@ -142,3 +142,11 @@ def test_bucketed_fold_matches_plain_fold_and_skips_the_state_shuffle(spark, sf0
     plan = step(store.read(days[0]), days[1])._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_daily_table_load_resumes_after_a_stop(spark, sf0001, tmp_path):
+    table = str(tmp_path / "users_cumulated")
+    jobs.users_cumulated_daily(spark, sf0001, as_of=dt.date(2023, 1, 20), table=table)
+    resumed = jobs.users_cumulated_daily(spark, sf0001, table=table)
+    fresh = jobs.users_cumulated_daily(spark, sf0001)
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)

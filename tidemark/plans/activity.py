@@ -72,18 +72,19 @@ def _month_prev(prev: DataFrame, day: dt.date) -> DataFrame:
 # ------------------------------------------------------------------ date lists and bits
 
 def load_users_cumulated(spark: SparkSession, staged: StagedEvents, table: str,
-                         start: dt.date = START, as_of: dt.date = AS_OF) -> str:
+                         start: dt.date = START, as_of: dt.date = AS_OF, resume: bool = False) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date", DATELIST_SCHEMA,
                  lambda prev, d: act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
     return table
 
 
 def users_cumulated_daily(spark: SparkSession, data_dir: str, start: dt.date = START,
-                          as_of: dt.date = AS_OF) -> DataFrame:
-    """Daily cumulative date lists, one snapshot partition per day."""
-    table = load_users_cumulated(spark, StagedEvents(spark, data_dir), new_location(spark, "users_cumulated"),
-                                 start, as_of)
+                          as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+    """Daily cumulative date lists, one snapshot partition per day. Given an existing
+    ``table``, the load resumes after its last written day."""
+    table = load_users_cumulated(spark, StagedEvents(spark, data_dir), table or new_location(spark, "users_cumulated"),
+                                 start, as_of, resume=table is not None)
     return read_parquet(spark, table, DATELIST_SCHEMA)
 
 
@@ -116,12 +117,13 @@ def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 # ------------------------------------------------------------------ per-browser map and hosts
 
 def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
-                           as_of: dt.date = AS_OF) -> DataFrame:
+                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Cumulative browser -> active dates map per user, one state partition per day."""
     staged = StagedEvents(spark, data_dir)
     browsers = unique_devices(load(spark, data_dir, "devices"), ("browser_type",)).select(
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type"))
-    table = new_location(spark, "user_devices_cumulated")
+    resume = table is not None
+    table = table or new_location(spark, "user_devices_cumulated")
 
     def step(prev, d):
         pairs = (staged.day(d).where(F.col("user_id").isNotNull()).join(browsers, "device_id", "inner")
@@ -129,29 +131,30 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
         return act.cumulate_device_map(prev, pairs, d)
 
     fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id",
-                 buckets=bucket_count(spark, staged.path))
+                 buckets=bucket_count(spark, staged.path), resume=resume)
     return read_partition(spark, table, "date", as_of, DEVICE_MAP_SCHEMA)
 
 
 def hosts_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
-                    as_of: dt.date = AS_OF, lookback: int = 1) -> DataFrame:
+                    as_of: dt.date = AS_OF, lookback: int = 1, table: str | None = None) -> DataFrame:
     """Run the incremental host load for each day; each run merges the host dates of
     [run - lookback, run] into one row per host."""
     staged = StagedEvents(spark, data_dir)
-    table = new_location(spark, "hosts_cumulated")
+    resume = table is not None
+    table = table or new_location(spark, "hosts_cumulated")
     fold_periods(spark, days_between(start, as_of), table, "run_date", HOSTS_SCHEMA,
                  lambda prev, d: act.merge_host_dates(
-                     prev, staged.between(d - dt.timedelta(days=lookback), d)))
+                     prev, staged.between(d - dt.timedelta(days=lookback), d)), resume=resume)
     return read_partition(spark, table, "run_date", as_of, HOSTS_SCHEMA).drop("run_date")
 
 
 # ------------------------------------------------------------------ reduced monthly arrays
 
 def load_monthly_site_hits(spark: SparkSession, staged: StagedEvents, table: str,
-                           start: dt.date = START, as_of: dt.date = AS_OF) -> str:
+                           start: dt.date = START, as_of: dt.date = AS_OF, resume: bool = False) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date_partition", SITE_HITS_SCHEMA,
                  lambda prev, d: act.monthly_hit_array_step(_month_prev(prev, d), staged.day(d), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
     return table
 
 
@@ -161,10 +164,11 @@ def _month_ends(start: dt.date, as_of: dt.date) -> list[dt.date]:
 
 
 def monthly_user_site_hits(spark: SparkSession, data_dir: str, start: dt.date = START,
-                           as_of: dt.date = AS_OF) -> DataFrame:
-    """Daily-loaded monthly hit arrays; returns each month's last snapshot."""
-    table = load_monthly_site_hits(spark, StagedEvents(spark, data_dir), new_location(spark, "site_hits"),
-                                   start, as_of)
+                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+    """Daily-loaded monthly hit arrays; returns each month's last snapshot. Given an existing
+    ``table``, the load resumes after its last written day."""
+    table = load_monthly_site_hits(spark, StagedEvents(spark, data_dir), table or new_location(spark, "site_hits"),
+                                   start, as_of, resume=table is not None)
     return (read_parquet(spark, table, SITE_HITS_SCHEMA)
             .where(F.col("date_partition").isin(_month_ends(start, as_of))))
 
@@ -229,16 +233,17 @@ def _daily_site_hits(staged_day: DataFrame, day: dt.date) -> DataFrame:
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str, start: dt.date = START,
-                         as_of: dt.date = AS_OF) -> DataFrame:
+                         as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Upsert each day's site hits into zero-filled monthly arrays keyed by
     (user, month, metric); returns the state after the last day."""
     staged = StagedEvents(spark, data_dir)
-    table = new_location(spark, "array_metrics")
+    resume = table is not None
+    table = table or new_location(spark, "array_metrics")
     key = ["user_id", "month_start", "metric_name"]
     fold_periods(spark, days_between(start, as_of), table, "load_date", ARRAY_METRICS_SCHEMA,
                  lambda prev, d: act.metric_array_step(_month_prev(prev, d), _daily_site_hits(staged.day(d), d),
                                                       d, key, {"metric_array": "_v"}, "float"),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
     return (read_parquet(spark, table, ARRAY_METRICS_SCHEMA)
             .where(F.col("load_date").isin(_month_ends(start, as_of))).drop("load_date"))
 
@@ -257,10 +262,11 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str, n_days: int =
 
 
 def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = START,
-                          as_of: dt.date = AS_OF) -> DataFrame:
+                          as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Upsert each day's hits and distinct visitors per host into monthly arrays."""
     staged = StagedEvents(spark, data_dir)
-    table = new_location(spark, "host_activity_reduced")
+    resume = table is not None
+    table = table or new_location(spark, "host_activity_reduced")
 
     def step(prev, d):
         today = (staged.day(d).groupBy("host")
@@ -269,7 +275,7 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = S
         return act.metric_array_step(_month_prev(prev, d), today, d, ["month_start", "host"],
                                      {"hit_array": "_hits", "unique_visitors_array": "_visitors"}, "bigint")
 
-    fold_periods(spark, days_between(start, as_of), table, "load_date", HOST_REDUCED_SCHEMA, step)
+    fold_periods(spark, days_between(start, as_of), table, "load_date", HOST_REDUCED_SCHEMA, step, resume=resume)
     return (read_parquet(spark, table, HOST_REDUCED_SCHEMA)
             .where(F.col("load_date").isin(_month_ends(start, as_of))).drop("load_date"))
 
@@ -277,13 +283,14 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = S
 # ------------------------------------------------------------------ growth accounting
 
 def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date = START,
-                            as_of: dt.date = AS_OF) -> DataFrame:
+                            as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Daily lifecycle states, one partition per day, each built from the previous day's."""
     staged = StagedEvents(spark, data_dir)
-    table = new_location(spark, "users_growth_accounting")
+    resume = table is not None
+    table = table or new_location(spark, "users_growth_accounting")
     fold_periods(spark, days_between(start, as_of), table, "date", GROWTH_SCHEMA,
                  lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path))
+                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
     return read_parquet(spark, table, GROWTH_SCHEMA).select(
         "user_id", "first_active_date", "last_active_date", "daily_active_state", "weekly_active_state",
         "dates_active", "date")

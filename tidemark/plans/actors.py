@@ -26,14 +26,16 @@ def _credits(spark, data_dir):
 
 
 def actors_cumulative(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
-                      last: int = LAST_YEAR) -> DataFrame:
+                      last: int = LAST_YEAR, table: str | None = None) -> DataFrame:
     """Upsert one row per actor for each year from an empty state; each year's state is its
-    own partition, read by the next year."""
+    own partition, read by the next year. Given an existing ``table``, the load resumes after
+    its last written year."""
     years = PeriodFacts(dim.actor_years(_credits(spark, data_dir)), new_location(spark, "actor_years"), "year")
-    table = new_location(spark, "actors")
+    resume = table is not None
+    table = table or new_location(spark, "actors")
     fold_periods(spark, range(first, last + 1), table, "current_year", ACTORS_STATE_SCHEMA,
                  lambda prev, year: dim.cumulate_actors(prev, years.period(year), year), bucket_key="actor_id",
-                 buckets=bucket_count(spark, years.path))
+                 buckets=bucket_count(spark, years.path), resume=resume)
     return read_partition(spark, table, "current_year", last, ACTORS_STATE_SCHEMA).select(*ACTORS_COLUMNS)
 
 
