@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics, experiments, facts, graph
 from tidemark.operators.scd import scd2_backfill
 from tidemark.plans import activity, basketball, checks, layout, matches, web
+from tidemark.plans import experiments as exp
+from tidemark.sources.files import table_file_stats
 from tidemark.sources.tables import PLAYER_SEASONS
 from tidemark.streaming.geo import geo_lookup_join
 
@@ -202,3 +205,25 @@ def test_schema_rules_each_fire(spark, tmp_path):
     got = sorted((r.player_name, r.rule) for r in checks.player_seasons_schema_check(spark, str(tmp_path)).collect())
     assert got == [("nopts", "not_null"), ("number", "draft_number"), ("round", "draft_round"),
                    ("tall", "height"), ("twice", "duplicate_key"), ("year", "draft_year")]
+
+
+def test_file_stats_match_a_listing(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/web_events.parquet").withColumn("d", F.to_date("event_time"))
+    path = tmp_path / "table"
+    events.write.partitionBy("d").parquet(str(path))
+    files = [os.path.join(root, f) for root, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    got = table_file_stats(spark, str(path)).first()
+    assert (got.num_files, got.total_bytes) == (len(files), sum(os.path.getsize(f) for f in files))
+
+
+def test_content_filter_is_complete_and_respects_parity(spark, sf0001):
+    out = exp.variant_content_filter(spark, sf0001).collect()
+    cells = {r.user_id: r.cell for r in exp.assign_variants(spark, sf0001).collect()}
+    seen = {(r.user_id, r.url) for r in spark.read.parquet(f"{sf0001}/web_events.parquet")
+            .where("user_id IS NOT NULL").select("user_id", "url").distinct().collect()}
+    ids = {r.url: r.item_id for r in spark.createDataFrame([(u,) for u in {u for _, u in seen}], "url string")
+           .select("url", F.xxhash64("url").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("item_id")).collect()}
+    expected = {(u, url) for u, url in seen
+                if (ids[url] % 2 == 0) == (cells[u] in exp.EVEN_ITEM_CELLS)}
+    assert {(r.user_id, r.url) for r in out} == expected
+    assert all(r.cell == cells[r.user_id] for r in out)

@@ -22,7 +22,9 @@ def test_csv_declared_inferred_and_text(spark, tmp_path):
 
 
 def test_tables_insert_by_name_and_partition_by_year(spark, tmp_path):
-    name = "tidemark_test_hosts"
+    catalog.create_database(spark, "tidemark_test_db", str(tmp_path / "db"))
+    catalog.create_database(spark, "tidemark_test_db", str(tmp_path / "db"))
+    name = "tidemark_test_db.hosts"
     catalog.drop_table(spark, name)
     catalog.create_table(spark, name, "host string, hits bigint", str(tmp_path / "hosts"))
     catalog.create_table(spark, name, "host string, hits bigint", str(tmp_path / "hosts"))
@@ -30,6 +32,8 @@ def test_tables_insert_by_name_and_partition_by_year(spark, tmp_path):
     catalog.write_table(reordered, name, mode="append")
     assert [tuple(r) for r in spark.table(name).collect()] == [("a", 5)]
     catalog.drop_table(spark, name)
+    catalog.drop_database(spark, "tidemark_test_db")
+    assert not spark.catalog.databaseExists("tidemark_test_db")
     dates = spark.createDataFrame([(dt.date(2021, 5, 1), 1), (dt.date(2022, 1, 1), 2)], "d date, v int")
     catalog.write_partitioned_by_year(dates, str(tmp_path / "by_year"), "d")
     assert sorted(p.name for p in (tmp_path / "by_year").iterdir() if p.is_dir()) == ["year=2021", "year=2022"]

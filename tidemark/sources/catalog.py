@@ -28,6 +28,17 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database if it does not exist (idempotent)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
+def drop_database(spark: SparkSession, name: str) -> None:
+    """Drop a database and its tables if it exists."""
+    spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def create_table(spark: SparkSession, name: str, schema: str, location: str,
                  partition_by: Sequence[str] = ()) -> None:
     """Create a typed Parquet table if it does not exist (idempotent)."""
