@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
 from tidemark.operators import activity as act
+from tidemark.operators import analytics
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
 from tidemark.operators.loads import PeriodTable, bucket_count, fold_periods
 from tidemark.session import new_location
@@ -299,8 +300,7 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date =
 def retention_curve(spark: SparkSession, data_dir: str, start: dt.date = START,
                     as_of: dt.date = AS_OF) -> DataFrame:
     """Share of users active by days since their first activity, cohorts pooled."""
-    from tidemark.operators.analytics import retention_curve as curve
-    return curve(act.growth_states(load(spark, data_dir, "web_events"), start, as_of))
+    return analytics.retention_curve(act.growth_states(load(spark, data_dir, "web_events"), start, as_of))
 
 
 def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date = START,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import analytics, enrich
 from tidemark.session import new_location
+from tidemark.sources.catalog import reuse_cached
 from tidemark.sources.files import read_parquet, write_parquet
 from tidemark.sources.tables import load
 
@@ -44,14 +45,13 @@ def user_device_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the per-device aggregate once, feed both rollups from the cached copy, write
     them, then release the cache."""
-    aggregate = enrich.user_device_aggregate(_events(spark, data_dir)).persist()
-    try:
-        user_path = new_location(spark, "user_device_rollup")
-        device_path = new_location(spark, "device_user_rollup")
-        write_parquet(enrich.user_device_rollup(aggregate), user_path)
-        write_parquet(enrich.device_user_rollup(aggregate, _devices(spark, data_dir)), device_path)
-    finally:
-        aggregate.unpersist()
+    user_path = new_location(spark, "user_device_rollup")
+    device_path = new_location(spark, "device_user_rollup")
+    devices = _devices(spark, data_dir)
+    reuse_cached(enrich.user_device_aggregate(_events(spark, data_dir)), [
+        lambda agg: write_parquet(enrich.user_device_rollup(agg), user_path),
+        lambda agg: write_parquet(enrich.device_user_rollup(agg, devices), device_path),
+    ])
     return read_parquet(spark, user_path)
 
 
