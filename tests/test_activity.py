@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import bits_text
 from tidemark.operators import activity as act
 from tidemark.operators.loads import PeriodTable, fold_periods
 from tidemark.plans import activity as jobs
@@ -29,6 +30,10 @@ def test_bit_boundaries(spark):
     assert (bits[2].datelist_int, bits[2].l32, bits[2].monthly_active) == (0, 0, False)
     assert bits[3].datelist_int == 2 ** 31 and bits[3].weekly_active
     assert bits[4].datelist_int == 2 and not bits[4].weekly_active
+    text = act.encode_activity_bits(snap, AS_OF).select(bits_text("datelist_int").alias("t")).where("t LIKE '1%'")
+    # Leftmost digit is yesterday: days 1, 7, 8, 14, 15 and 31 back set digits 1, 7, 8, 14, 15, 31.
+    expected = "".join("1" if i in (1, 7, 8, 14, 15, 31) else "0" for i in range(1, 33))
+    assert sorted(r.t for r in text.collect()) == sorted([expected, "1" + "0" * 31])
     with_today = act.encode_activity_bits(snap, AS_OF, include_as_of=True).where("user_id = 1").first()
     assert with_today.datelist_int == sum(2 ** (31 - n) for n in (0, 1, 7, 8, 14, 15, 31))
 

@@ -75,3 +75,9 @@ def null_safe_changed(current: Sequence[Column], previous: Sequence[Column]) ->
         diff = ~cur.eqNullSafe(prev)
         cond = diff if cond is None else (cond | diff)
     return cond
+
+
+def bits_text(value, width: int = 32) -> Column:
+    """A bitmap as its fixed-width binary text, most significant bit first (for reading a
+    32-day activity value: the leftmost digit is yesterday)."""
+    return F.lpad(F.bin(col_of(value)), width, "0")
