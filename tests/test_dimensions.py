@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import POINT_TIERS, classify_tier
 from tidemark.operators import dimensions as dim
-from tidemark.operators.scd import scd2_backfill, scd2_incremental
+from tidemark.operators.scd import scd2_backfill, scd2_incremental, scd2_integrity
+from tidemark.plans import actors, players
 from tidemark.sources.files import empty
 from tidemark.plans.players import PLAYERS_SNAPSHOT_SCHEMA
 
@@ -85,3 +86,20 @@ def test_improvement_ratio_zero_first_season(spark):
                                  "player_name string, seasons array<struct<season:int,pts:float>>")
     got = dict(dim.latest_to_first_ratio(snap, "seasons", "pts").collect())
     assert got == {"z": 8.0, "r": 1.5}
+
+
+def test_integrity_check_finds_each_problem(spark):
+    rows = [("ok", 1, 2), ("ok", 3, 5), ("gap", 1, 2), ("gap", 4, 5), ("lap", 1, 3), ("lap", 3, 5),
+            ("inv", 3, 2), ("old", 1, 4)]
+    history = spark.createDataFrame(rows, "k string, s int, e int")
+    got = sorted((r.k, r.s, r.problem) for r in scd2_integrity(history, ["k"], "s", "e", as_of=5).collect())
+    assert got == sorted([("gap", 4, "gap"), ("inv", 3, "inverted"), ("old", 1, "not_current"), ("lap", 3, "overlap")])
+
+
+def test_built_histories_have_no_gaps_or_overlaps(spark, sf001):
+    assert scd2_integrity(players.players_scd_backfill(spark, sf001), ["player_name"], "start_season",
+                          "end_season", as_of=2022).count() == 0
+    assert scd2_integrity(actors.actors_scd_backfill(spark, sf001), ["actor_id"], "start_date", "end_date",
+                          as_of=2021).count() == 0
+    assert scd2_integrity(players.players_scd_incremental(spark, sf001), ["player_name"], "start_season",
+                          "end_season", as_of=2022).count() == 0

@@ -68,3 +68,21 @@ def scd2_incremental(history: DataFrame, snapshot: DataFrame, key: Sequence[str]
     out_cols = [*key, *tracked, start_col, end_col]
     return (closed.select(*out_cols).unionByName(advanced.select(*out_cols))
             .withColumn(stamp_col, F.lit(period).cast("int")))
+
+
+def scd2_integrity(history: DataFrame, key: Sequence[str], start_col: str, end_col: str,
+                   as_of: int | None = None) -> DataFrame:
+    """Rows of a type-2 history that break its shape, with the problem: 'inverted' (end before
+    start), 'overlap' or 'gap' against the key's previous run, or 'not_current' when the key's
+    last run does not reach ``as_of``. A correct history gives no rows."""
+    w = Window.partitionBy(*key).orderBy(start_col)
+    prev_end = F.lag(end_col).over(w)
+    is_last = F.lead(start_col).over(w).isNull()
+    start, end = F.col(start_col), F.col(end_col)
+    problem = (F.when(end < start, "inverted")
+               .when(prev_end.isNotNull() & (start <= prev_end), "overlap")
+               .when(prev_end.isNotNull() & (start > prev_end + 1), "gap"))
+    if as_of is not None:
+        problem = problem.when(is_last & (end != as_of), "not_current")
+    return (history.select(*key, start_col, end_col, problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))

@@ -96,7 +96,10 @@ def _watermarked(spark, data_dir, root, end_of_input):
 def run_tumbling_fan_out(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
                          end_of_input: bool = True) -> str:
     """One decoded, watermarked source feeding two window aggregations, each with its own
-    sink and checkpoint; each window is appended once, when the watermark closes it."""
+    sink and checkpoint; each window is appended once, when the watermark closes it. A
+    bounded replay sizes its state partitions to the topic."""
+    if trigger == BOUNDED:
+        spark = runner.sized_session(spark, _topic(data_dir))
     events = _watermarked(spark, data_dir, root, end_of_input)
     host = windows.tumbling_counts(events, ["host"], WINDOW)
     referrer = windows.tumbling_counts(events, ["host", "referrer"], WINDOW)
@@ -126,7 +129,10 @@ def tumbling_host_referrer_hits(spark: SparkSession, data_dir: str, root: str |
 
 def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
                    end_of_input: bool = True) -> str:
-    """Sessions per (ip, host) with a 5-minute gap, appended once each when closed."""
+    """Sessions per (ip, host) with a 5-minute gap, appended once each when closed. A bounded
+    replay sizes its state partitions to the topic."""
+    if trigger == BOUNDED:
+        spark = runner.sized_session(spark, _topic(data_dir))
     events = _watermarked(spark, data_dir, root, end_of_input)
     sessions = windows.sessionize(events, ["ip", "host"], SESSION_GAP_SECONDS)
     query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),

@@ -41,6 +41,8 @@ def read_topic_stream(spark: SparkSession, path: str, schema: str = EVENT_PAYLOA
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file rather than a folder, on any file system: a listing of
     a folder returns paths below it, a listing of a file returns the file itself."""
+    if not path.rstrip("/").endswith(".parquet"):
+        return False
     listed = (spark.read.format("binaryFile").load(path).select("path").limit(2).collect())
     inside = path.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     return len(listed) == 1 and inside not in listed[0].path
@@ -142,3 +144,26 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
     if schema:
         reader = reader.schema(schema + ", batch_id bigint")
     return reader.parquet(path).drop("batch_id")
+
+
+# A stateful stream gets about one state partition per this many bytes of replayed topic.
+STATE_TARGET_BYTES = 64 * 1024 * 1024
+
+
+def sized_session(spark: SparkSession, topic_path: str, target_bytes: int = STATE_TARGET_BYTES) -> SparkSession:
+    """A session for replaying ``topic_path`` whose shuffle (and so state-store) partition
+    count fits the topic: about one per ``target_bytes``, at most the caller's setting.
+
+    A stateful query fixes its partition count at its first checkpoint, so it is chosen here
+    from the data instead of inherited; the caller's session is left untouched (the query runs
+    in a sibling session that shares the Spark context).
+    """
+    from tidemark.sources.files import table_file_stats
+    total = int(table_file_stats(spark, topic_path).first()["total_bytes"] or 0)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(1, min(current, -(-total // target_bytes)))
+    if wanted == current:
+        return spark
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    return sibling
