@@ -1,0 +1 @@
+"""Reusable DataFrame -> DataFrame operators the jobs are assembled from."""

@@ -1,0 +1 @@
+"""Table schemas, readers, writers and catalog helpers."""

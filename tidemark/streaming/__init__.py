@@ -1,0 +1 @@
+"""Structured Streaming pieces: decoding, lookups, windows, sessions, runners and lateness."""
