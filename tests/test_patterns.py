@@ -227,3 +227,9 @@ def test_content_filter_is_complete_and_respects_parity(spark, sf0001):
                 if (ids[url] % 2 == 0) == (cells[u] in exp.EVEN_ITEM_CELLS)}
     assert {(r.user_id, r.url) for r in out} == expected
     assert all(r.cell == cells[r.user_id] for r in out)
+
+
+def test_match_layouts_keep_rows(spark, sf0001):
+    report = {r.layout: r for r in layout.match_layout_comparison(spark, sf0001).collect()}
+    assert set(report) == {name for name, *_ in layout.MATCH_LAYOUTS}
+    assert all(r.num_files >= 1 and r.total_bytes > 0 for r in report.values())

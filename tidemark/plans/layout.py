@@ -63,3 +63,21 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "web_events").withColumn("event_date", utc_date("event_time"))
     write_parquet(events, path, partition_by=["event_date"])
     return file_stats(spark, path).select(F.lit("web_events").alias("table_name"), "num_files", "total_bytes")
+
+
+# Layouts of player-match rows: unsorted, and sorted within files by playlist, by map, or both.
+MATCH_LAYOUTS = (
+    ("arrival_order", (), (), ()),
+    ("sorted_by_playlist", (), ("playlist_id",), ("playlist_id",)),
+    ("sorted_by_map", (), ("mapid",), ("mapid",)),
+    ("sorted_by_playlist_map", (), ("playlist_id", "mapid"), ("playlist_id", "mapid")),
+)
+
+
+def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-match rows (details joined to their match) written under sort layouts on the
+    low-cardinality playlist and map columns, with bytes and files per layout."""
+    details = load(spark, data_dir, "match_details")
+    matches = load(spark, data_dir, "matches").select("match_id", "playlist_id", "mapid", "completion_date")
+    rows = details.join(matches, "match_id")
+    return compare_sort_layouts(rows, new_location(spark, "match_layouts"), MATCH_LAYOUTS)
