@@ -13,6 +13,7 @@ from tidemark.operators import analytics, experiments, facts, graph
 from tidemark.operators.scd import scd2_backfill
 from tidemark.plans import activity, basketball, checks, layout, matches, web
 from tidemark.plans import experiments as exp
+from tidemark.plans import streams
 from tidemark.sources.files import table_file_stats
 from tidemark.sources.tables import PLAYER_SEASONS
 from tidemark.streaming.geo import geo_lookup_join
@@ -233,3 +234,16 @@ def test_match_layouts_keep_rows(spark, sf0001):
     report = {r.layout: r for r in layout.match_layout_comparison(spark, sf0001).collect()}
     assert set(report) == {name for name, *_ in layout.MATCH_LAYOUTS}
     assert all(r.num_files >= 1 and r.total_bytes > 0 for r in report.values())
+
+
+def test_dedup_plus_duplicates_is_the_input(spark, odd):
+    total = spark.read.parquet(f"{odd}/game_details.parquet").count()
+    kept = basketball.game_details_dedup(spark, odd).count()
+    surplus = basketball.game_details_duplicates(spark, odd).count()
+    assert kept + surplus == total and surplus > 0
+
+
+def test_sessions_add_up_to_the_good_events(spark, sf0001):
+    sessions = streams.sessionize_ip_host(spark, sf0001)
+    good = streams.decode_event_payloads(spark, sf0001)
+    assert sessions.agg(F.sum("num_events")).first()[0] == good.count()
