@@ -18,14 +18,22 @@ DASHBOARD_LEVELS = (
 
 
 def device_hits_dashboard(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Hits at four device grains in one pass (one Expand, one shuffle). Real NULLs read
-    'unknown'; columns rolled up by a grain read '(overall)'."""
+    """Hits at four device grains. Real NULLs read 'unknown'; columns rolled up by a grain
+    read '(overall)'.
+
+    Events are first counted per device (partially aggregated map-side), so the join to the
+    devices dimension and the four-way grouping-set expansion see one row per device instead
+    of one per event, and a device holding a large share of the events is just one row.
+    """
+    per_device = (events.where(F.col("device_id").isNotNull()).groupBy("device_id")
+                  .agg(F.count(F.lit(1)).alias("_hits")))
     dims = unique_devices(devices)
-    joined = events.join(dims, "device_id", "inner").select(
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")])
+    joined = per_device.join(dims, "device_id", "inner").select(
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")],
+        "_hits")
     cols = ["os_type", "device_type", "browser_type"]
     agg = joined.groupingSets([list(g) for g, _ in DASHBOARD_LEVELS], *cols).agg(
-        F.count(F.lit(1)).alias("number_of_hits"),
+        F.sum("_hits").alias("number_of_hits"),
         *[F.grouping(c).alias(f"_g_{c}") for c in cols])
     level = None
     for group, label in DASHBOARD_LEVELS:
@@ -45,16 +53,18 @@ def rolling_traffic_metrics(events: DataFrame, devices: DataFrame, min_total: in
     """Daily hits per (channel, url) with rolling, running and share metrics.
 
     Only events of known devices count; a semi join keeps each event once however often a
-    device is listed, so the device list needs no dedup. Events are reduced to one row per
-    (channel, url, day) before any window, so windows only ever see a series of at most one
-    row per day.
+    device is listed, so the device list needs no dedup. Events are first counted per
+    (device, channel, url, day), so the semi join sees those counts rather than raw events,
+    then per (channel, url, day); windows only ever see a series of one row per day.
     """
     known = devices.select("device_id")
-    daily = (events.join(known, "device_id", "left_semi")
-             .select(normalize_referrer("referrer").alias("referrer"), "url",
-                     utc_date("event_time").alias("event_date"))
-             .where(F.col("referrer").isNotNull())
-             .groupBy("referrer", "url", "event_date").agg(F.count(F.lit(1)).alias("count")))
+    per_device = (events.where(F.col("device_id").isNotNull())
+                  .select("device_id", normalize_referrer("referrer").alias("referrer"), "url",
+                          utc_date("event_time").alias("event_date"))
+                  .where(F.col("referrer").isNotNull())
+                  .groupBy("device_id", "referrer", "url", "event_date").agg(F.count(F.lit(1)).alias("_n")))
+    daily = (per_device.join(known, "device_id", "left_semi")
+             .groupBy("referrer", "url", "event_date").agg(F.sum("_n").alias("count")))
     series = Window.partitionBy("referrer", "url")
     ordered = series.orderBy("event_date")
     month = Window.partitionBy("referrer", "url", F.trunc("event_date", "month"))

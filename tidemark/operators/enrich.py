@@ -70,11 +70,15 @@ def device_user_rollup(aggregate: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def device_activity_datelist(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Distinct active UTC dates per (user, browser type), ascending."""
+    """Distinct active UTC dates per (user, browser type), ascending. Events are reduced to
+    distinct (user, device, day) before the join, so the join sees at most one row per user,
+    device and day however many hits there were."""
     dims = unique_devices(devices, ("browser_type",))
-    return (events.where(F.col("user_id").isNotNull()).join(dims, "device_id", "inner")
+    days = (events.where(F.col("user_id").isNotNull())
+            .select("user_id", "device_id", utc_date("event_time").alias("_d")).distinct())
+    return (days.join(dims, "device_id", "inner")
             .groupBy("user_id", "browser_type")
-            .agg(F.array_sort(F.collect_set(utc_date("event_time"))).alias("device_activity_datelist")))
+            .agg(F.array_sort(F.collect_set("_d")).alias("device_activity_datelist")))
 
 
 def datelist_to_ints(df: DataFrame, dates_col: str, out: str = "datelist_int") -> DataFrame:

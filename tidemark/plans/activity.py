@@ -127,8 +127,8 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
     table = table or new_location(spark, "user_devices_cumulated")
 
     def step(prev, d):
-        pairs = (staged.day(d).where(F.col("user_id").isNotNull()).join(browsers, "device_id", "inner")
-                 .select("user_id", "browser_type").distinct())
+        pairs = (staged.day(d).where(F.col("user_id").isNotNull()).select("user_id", "device_id").distinct()
+                 .join(browsers, "device_id", "inner").select("user_id", "browser_type").distinct())
         return act.cumulate_device_map(prev, pairs, d)
 
     fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id",
