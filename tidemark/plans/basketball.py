@@ -33,12 +33,17 @@ def top_k(df: DataFrame, order: list, k: int = 1) -> DataFrame:
 
 
 def multi_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points and winning rows by (player, team), (player, season) and team in one pass."""
-    rows = box_rows(spark, data_dir)
+    """Points and winning rows by (player, team), (player, season) and team in one pass.
+
+    Box rows are first summed per (player, team, season), the finest grain all three sets
+    share, so the grouping-set expansion works on those sums rather than on every box row
+    (a sum of per-group sums keeps SQL's NULL handling: NULL only when every value is)."""
     cols = ["player_id", "team_id", "season"]
+    rows = box_rows(spark, data_dir).groupBy(*cols).agg(
+        F.sum("pts").cast("double").alias("_pts"), F.count_if("won").alias("_wins"))
     agg = rows.groupingSets([["player_id", "team_id"], ["player_id", "season"], ["team_id"]], *cols).agg(
-        F.sum("pts").cast("double").alias("total_points"),
-        F.count_if("won").alias("total_wins"),
+        F.sum("_pts").alias("total_points"),
+        F.sum("_wins").cast("bigint").alias("total_wins"),
         *[F.grouping(c).cast("int").alias(f"grp_{c.split('_')[0]}") for c in cols])
     return agg.select("player_id", "team_id", "season", "total_points", "total_wins",
                       "grp_player", "grp_team", "grp_season")
