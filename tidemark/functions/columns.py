@@ -3,6 +3,7 @@ inside whole-stage code generation; none of them is a Python UDF."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -57,6 +58,20 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_days(ts, start=None, end=None) -> Column:
+    """``start <= UTC day of ts <= end`` written on the raw timestamp (half-open instants from
+    midnight UTC), so the file scan can skip row groups and files outside the range."""
+    ts = col_of(ts)
+    cond = F.lit(True)
+    if start is not None:
+        lo = dt.datetime.combine(dt.date.fromisoformat(str(start)), dt.time(), dt.timezone.utc)
+        cond = cond & (ts >= F.lit(lo))
+    if end is not None:
+        hi = dt.datetime.combine(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        cond = cond & (ts < F.lit(hi))
+    return cond
+
+
 def ipv4_to_long(ip) -> Column:
     """a.b.c.d to a*2^24 + b*2^16 + c*2^8 + d; NULL unless the text is a dotted IPv4 address."""
     ip = col_of(ip)

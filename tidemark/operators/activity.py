@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date
+from tidemark.functions.columns import utc_date, utc_days
 
 DATE_ARRAY = "array<date>"
 # Masks over the 32-day bitmap (top bit = yesterday): days 1-7 back, and days 8-14 back.
@@ -44,9 +44,8 @@ def cumulate_activity_dates(prev: DataFrame, today: DataFrame, day, key: str = "
 def activity_dates_as_of(events: DataFrame, as_of, key: str = "user_id",
                          time_col: str = "event_time") -> DataFrame:
     """Closed form of the date-list snapshot of ``as_of``: distinct active dates per key."""
-    days = (events.where(F.col(key).isNotNull())
-            .select(key, utc_date(time_col).alias("_d")).where(F.col("_d") <= _lit_date(as_of))
-            .distinct())
+    days = (events.where(F.col(key).isNotNull() & utc_days(time_col, end=as_of))
+            .select(key, utc_date(time_col).alias("_d")).distinct())
     return days.groupBy(key).agg(F.array_sort(F.collect_list("_d")).alias("dates_active")).withColumn(
         "date", _lit_date(as_of))
 
@@ -140,9 +139,8 @@ def _last_loaded_day(month_start: Column, as_of) -> Column:
 def monthly_hit_arrays(events: DataFrame, start, as_of) -> DataFrame:
     """Closed form of the end-of-month snapshots: per (user, month) one slot per day from the
     month start to the month's last loaded day, NULL on idle days."""
-    daily = (events.where(F.col("user_id").isNotNull())
+    daily = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, as_of))
              .select("user_id", utc_date("event_time").alias("_d"))
-             .where(F.col("_d").between(_lit_date(start), _lit_date(as_of)))
              .groupBy("user_id", "_d").agg(F.count(F.lit(1)).alias("_hits")))
     per = daily.groupBy("user_id", F.trunc("_d", "month").alias("month_start")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("_d"), F.col("_hits")))).alias("_m"),
@@ -225,9 +223,8 @@ def growth_accounting_step(prev: DataFrame, today: DataFrame, day) -> DataFrame:
 def growth_states(events: DataFrame, start, end, with_dates: bool = False) -> DataFrame:
     """Closed form of every day's growth state: per user the sorted active days, then one
     row per day from the first active day to ``end`` (an ``explode`` of the spine)."""
-    days = (events.where(F.col("user_id").isNotNull())
-            .select("user_id", utc_date("event_time").alias("_d"))
-            .where(F.col("_d").between(_lit_date(start), _lit_date(end))).distinct()
+    days = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, end))
+            .select("user_id", utc_date("event_time").alias("_d")).distinct()
             .groupBy("user_id").agg(F.array_sort(F.collect_list("_d")).alias("_days")))
     spined = days.select("user_id", "_days", F.element_at("_days", 1).alias("first_active_date"),
                          F.explode(F.sequence(F.element_at("_days", 1), _lit_date(end))).alias("date"))
@@ -253,9 +250,8 @@ def active_user_counts(events: DataFrame, start, end, windows=(1, 7, 30)) -> Dat
     in distinct user-days, with no per-day scan of history and no wide group.
     """
     longest = max(windows)
-    days = (events.where(F.col("user_id").isNotNull())
-            .select("user_id", utc_date("event_time").alias("_d"))
-            .where(F.col("_d").between(_lit_date(start), _lit_date(end))).distinct())
+    days = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, end))
+            .select("user_id", utc_date("event_time").alias("_d")).distinct())
     spread = (days.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_lag"), "_d")
               .select("user_id", "_lag", F.date_add("_d", F.col("_lag")).alias("date"))
               .where(F.col("date") <= _lit_date(end)))

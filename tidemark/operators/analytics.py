@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import normalize_referrer, utc_date
+from tidemark.functions.columns import normalize_referrer, utc_date, utc_days
 from tidemark.operators.enrich import unique_devices
 
 DASHBOARD_LEVELS = (
@@ -139,10 +139,8 @@ def weekly_retention_cohorts(events: DataFrame, start, end) -> DataFrame:
     most one per week of history) and exploded against the user's first week, so no join
     between users and a calendar is needed; cohort sizes come from week 0 over a window on
     the small per-cohort table."""
-    weeks = (events.where(F.col("user_id").isNotNull())
-             .select("user_id", utc_date("event_time").alias("_d"))
-             .where(F.col("_d").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-             .select("user_id", F.trunc("_d", "week").alias("_w")).distinct())
+    weeks = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, end))
+             .select("user_id", F.trunc(utc_date("event_time"), "week").alias("_w")).distinct())
     per_user = weeks.groupBy("user_id").agg(F.min("_w").alias("cohort_week"), F.collect_list("_w").alias("_ws"))
     active = (per_user.select("cohort_week", F.explode("_ws").alias("_w"))
               .select("cohort_week", (F.datediff("_w", "cohort_week") / 7).cast("int").alias("weeks_since_first"))

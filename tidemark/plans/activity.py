@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date
+from tidemark.functions.columns import utc_date, utc_days
 from tidemark.operators import activity as act
 from tidemark.operators import analytics
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
@@ -253,9 +253,8 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str, n_days: int =
                                start: dt.date = START, as_of: dt.date = AS_OF) -> DataFrame:
     """Daily totals of the first ``n_days`` slots of the metric arrays."""
     events = load(spark, data_dir, "web_events")
-    daily = (events.where(F.col("user_id").isNotNull())
+    daily = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, as_of))
              .select("user_id", utc_date("event_time").alias("_d"))
-             .where(F.col("_d").between(F.lit(start), F.lit(as_of)))
              .groupBy("user_id", "_d").agg(F.count(F.lit(1)).alias("_v"))
              .withColumn("metric_name", F.lit("site_hits")))
     state = act.metric_arrays(daily, ["user_id", "metric_name"], "_d", {"metric_array": "_v"}, "float", as_of)
