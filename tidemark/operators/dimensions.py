@@ -19,7 +19,6 @@ PLAYER_STATIC = ("height", "college", "country", "draft_year", "draft_round", "d
 PLAYER_STATS = ("season", "pts", "ast", "reb", "weight")
 PLAYER_COLUMNS = ("player_name", *PLAYER_STATIC, "seasons", "scoring_class",
                   "years_since_last_active", "current_season", "is_active")
-FILM_FIELDS = ("year", "film", "votes", "rating", "film_id")
 
 
 def period_spine(start: Column, end: Column) -> Column:
