@@ -103,3 +103,4 @@ def test_built_histories_have_no_gaps_or_overlaps(spark, sf001):
                           as_of=2021).count() == 0
     assert scd2_integrity(players.players_scd_incremental(spark, sf001), ["player_name"], "start_season",
                           "end_season", as_of=2022).count() == 0
+    assert players.players_scd_integrity_check(spark, sf001).count() == 0

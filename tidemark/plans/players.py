@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
 from tidemark.operators.loads import PeriodFacts, bucket_count, fold_periods
-from tidemark.operators.scd import scd2_backfill, scd2_incremental
+from tidemark.operators.scd import scd2_backfill, scd2_incremental, scd2_integrity
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, write_parquet, write_partition
 from tidemark.sources.tables import load
@@ -115,6 +115,14 @@ def players_scd_incremental(spark: SparkSession, data_dir: str, season: int = EN
     return read_parquet(spark, table, PLAYERS_SCD_SCHEMA).where(F.col("current_season") == season)
 
 
+def players_scd_integrity_check(spark: SparkSession, data_dir: str, as_of: int = END_SEASON) -> DataFrame:
+    """Runs of the players type-2 history that overlap, leave a gap, end before they start,
+    or (for a player's last run) stop short of the as-of season; empty when the history is
+    sound. Meant to run after each load, before the history is published."""
+    history = players_scd_frame(players_backfill_frame(spark, data_dir, as_of), as_of)
+    return scd2_integrity(history, ["player_name"], "start_season", "end_season", as_of)
+
+
 def player_state_changes(spark: SparkSession, data_dir: str, end: int = END_SEASON) -> DataFrame:
     """Each player-season labelled with the change in activity since the previous season."""
     return dim.activity_state_changes(players_backfill_frame(spark, data_dir, end),
