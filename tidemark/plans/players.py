@@ -216,3 +216,17 @@ SELECT player_name, current_season, is_active,
             ELSE 'Stayed Retired' END AS season_state
 FROM snaps WINDOW w AS (PARTITION BY player_name ORDER BY current_season)
 """)
+
+PLAYERS_SCD_INTEGRITY_CHECK_SQL = "WITH h AS (" + PLAYERS_SCD_BACKFILL_SQL + """),
+w AS (SELECT player_name, start_season, end_season,
+             lag(end_season) OVER (PARTITION BY player_name ORDER BY start_season) AS prev_end,
+             lead(start_season) OVER (PARTITION BY player_name ORDER BY start_season) AS next_start
+      FROM h),
+p AS (SELECT player_name, start_season, end_season,
+             CASE WHEN end_season < start_season THEN 'inverted'
+                  WHEN prev_end IS NOT NULL AND start_season <= prev_end THEN 'overlap'
+                  WHEN prev_end IS NOT NULL AND start_season > prev_end + 1 THEN 'gap'
+                  WHEN next_start IS NULL AND end_season <> 2022 THEN 'not_current' END AS problem
+      FROM w)
+SELECT * FROM p WHERE problem IS NOT NULL
+"""
