@@ -151,8 +151,10 @@ def team_vertices_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """plays_in edges from each player to each game, written to the edges table. A player
-    listed for two teams in one game keeps the smaller team id."""
-    details = facts.dedup_facts(load(spark, data_dir, "game_details"), BOX_KEY)
+    listed for two teams in one game keeps the smaller team id. Repeated box rows are exact
+    copies, so picking the smallest team per (player, game) straight from the raw rows also
+    deduplicates them: one shuffle instead of a dedup followed by a regroup."""
+    details = load(spark, data_dir, "game_details")
     per_pair = details.groupBy("player_id", "game_id").agg(
         F.min_by(F.struct("start_position", "pts", "team_id", "team_abbreviation"), F.col("team_id")).alias("_r"))
     props = graph.json_properties({"start_position": F.col("_r.start_position"), "pts": F.col("_r.pts"),
