@@ -14,16 +14,20 @@ from tidemark.sources.tables import load
 BOX_KEY = ["game_id", "team_id", "player_id"]
 
 
-def box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated box scores joined to deduplicated games, with season, date and win flag.
-    A row wins when its team is home and the home team won, or away and the home team lost."""
-    details = facts.dedup_facts(load(spark, data_dir, "game_details"), BOX_KEY)
+def _with_games(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join rows carrying game_id and team_id to the deduplicated games, adding season, date
+    and the win flag: a row wins when its team is home and the home team won, or away and
+    the home team lost (no result is no win)."""
     games = facts.dedup_facts(load(spark, data_dir, "games").select(
         "game_id", "game_date_est", "season", "home_team_id", "visitor_team_id", "home_team_wins"), ["game_id"])
     won = (((F.col("team_id") == F.col("home_team_id")) & (F.col("home_team_wins") == 1))
            | ((F.col("team_id") == F.col("visitor_team_id")) & (F.col("home_team_wins") == 0)))
-    return (details.join(games, "game_id", "inner")
-            .withColumn("won", F.coalesce(won, F.lit(False))))
+    return rows.join(games, "game_id", "inner").withColumn("won", F.coalesce(won, F.lit(False)))
+
+
+def box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated box scores joined to deduplicated games, with season, date and win flag."""
+    return _with_games(facts.dedup_facts(load(spark, data_dir, "game_details"), BOX_KEY), spark, data_dir)
 
 
 def top_k(df: DataFrame, order: list, k: int = 1) -> DataFrame:
@@ -64,8 +68,11 @@ def top_scorer_by_season(spark: SparkSession, data_dir: str, k: int = 1) -> Data
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (team, game) with its date and win flag, so a game counts once per team."""
-    return box_rows(spark, data_dir).select("team_id", "game_id", "game_date_est", "won").distinct()
+    """One row per (team, game) with its date and win flag, so a game counts once per team.
+    Only the distinct (game, team) pairs of the box scores are joined to the games, not
+    every player row."""
+    pairs = load(spark, data_dir, "game_details").select("game_id", "team_id").distinct()
+    return _with_games(pairs, spark, data_dir).select("team_id", "game_id", "game_date_est", "won")
 
 
 def top_team_by_wins(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
