@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import facts, graph
+from tidemark.operators.analytics import top_k
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, write_parquet
 from tidemark.sources.tables import load
@@ -30,12 +31,6 @@ def box_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_games(facts.dedup_facts(load(spark, data_dir, "game_details"), BOX_KEY), spark, data_dir)
 
 
-def top_k(df: DataFrame, order: list, k: int = 1) -> DataFrame:
-    """The first k rows under a total order (ties broken by the caller's key columns);
-    planned as a distributed take-ordered, not a global sort."""
-    return df.orderBy(*order).limit(k)
-
-
 def multi_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and winning rows by (player, team), (player, season) and team in one pass.
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.basketball import top_k
+from tidemark.operators.analytics import top_k
 from tidemark.session import new_location
 from tidemark.sources.tables import load
 
