@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import sharding
+from tidemark.llm import quality, sharding, tokens, toxicity
 
 SHARDS = 24
+END_OF_DOCUMENT = 1
+
+
+def _tokenizer_dir() -> str:
+    return os.environ["TOKENIZER_DIR"]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of near-equal bytes.
 
@@ -26,3 +37,21 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_by_bytes(rows, SHARDS, size="size", group="text_hash", row="doc_id")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents into searchable token files and describe each document from them."""
+    path = os.path.join(tokenizer_dir or _tokenizer_dir(), "word_bpe_49k.json")
+    return tokens.encode_and_read_back(_documents(spark, data_dir), path, END_OF_DOCUMENT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality.score_documents(_documents(spark, data_dir), _labels(spark, data_dir), usable=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each toxicity category for every document, and the verdict."""
+    return toxicity.score_toxicity(_documents(spark, data_dir), _labels(spark, data_dir))
