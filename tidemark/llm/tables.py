@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,27 @@ def tiled(members: DataFrame, sizes: DataFrame, key: list[str], item: str, tile_
             .drop("n", "chunks", "other"))
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of a partition that is sorted by ``keys``, one frame each, across batch borders."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        changed = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
+        changed[0] = bool(rest) and (rest[-1][keys].iloc[-1] != batch[keys].iloc[0]).any()
+        starts = [0, *(i for i in changed.nonzero()[0] if i), len(batch)]
+        if changed[0]:
+            yield pd.concat(rest, ignore_index=True)
+            rest = []
+        for lo, hi in zip(starts, starts[1:]):
+            if lo:
+                yield pd.concat(rest, ignore_index=True)
+                rest = []
+            rest.append(batch.iloc[lo:hi])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (a, b): columns ``node``, ``component``.
 

@@ -3,7 +3,7 @@
 The categories are predicted one after the other. Each link is a logistic model on the presence
 of word stems plus the probabilities of all earlier categories; in training those probabilities
 come from models that have not seen the row (out-of-fold), so a link learns to trust its
-predecessors as much as they deserve on new text. Stems of four and six bytes catch inflected
+predecessors as much as they deserve on new text. Stems of four to seven bytes catch inflected
 forms in any language.
 
 Labels say only whether a document is toxic. The two earlier categories are told apart by common
@@ -28,7 +28,7 @@ SEEDS = {
     "contempt": ("disgusting", "pathetic", "stupid", "trash", "worthless"),
 }
 CATEGORIES = (*SEEDS, "toxic")
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 FOLDS, STEPS = 4, 200
 
 
@@ -36,7 +36,7 @@ def _stems(text: str) -> np.ndarray:
     return np.concatenate([stem_codes(text, n) for n in STEM_BYTES])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
     """Weights (the last one is the bias) by accelerated gradient descent on the balanced log loss."""
     x = np.hstack((x, np.ones((len(x), 1), np.float32)))
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
@@ -111,7 +111,7 @@ class ToxicityChain:
         return out
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, terms: int = 1_500) -> ToxicityChain | None:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, terms: int = 300) -> ToxicityChain | None:
     """Fit the chain on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Returns nothing if no labelled document is toxic or none is clean.

@@ -29,7 +29,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return np.cumprod(np.concatenate(([1], np.full(SEGMENT, base, np.uint64))).astype(np.uint64))
+        factors = np.full(SEGMENT + 1, base, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors)
 
 
 _BASE = 0x100000001B3
@@ -59,7 +61,8 @@ def word_hashes(text: str) -> np.ndarray:
     for part in _segments(_FOLDED[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]):
         starts, ends = _spans(part)
         with np.errstate(over="ignore"):
-            sums = np.concatenate(([0], np.cumsum(part * _UP[:len(part)], dtype=np.uint64))).astype(np.uint64)
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * _UP[:len(part)], out=sums[1:])
             found.append((sums[ends] - sums[starts]) * _DOWN[starts])
     return mix(np.concatenate(found))
 
