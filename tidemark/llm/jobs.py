@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import quality, sharding, tokens, toxicity
+from tidemark.llm import caps, neardup, pivots, quality, sharding, tokens, toxicity
 
 SHARDS = 24
 END_OF_DOCUMENT = 1
@@ -55,3 +55,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each toxicity category for every document, and the verdict."""
     return toxicity.score_toxicity(_documents(spark, data_dir), _labels(spark, data_dir))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of near-equal embeddings that carry the same label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return caps.link_vectors(vectors, row_id="vec_id", vector="embedding", label="label", least=0.93)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document under five-word-shingle similarity of at least 0.8."""
+    return neardup.near_duplicate_classes(_documents(spark, data_dir), similarity=0.8)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest scores of every hundredth vector against all others.
+
+    Components are scaled by 1024 and rounded down, so scores are whole numbers and ties are exact.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    finite = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    whole = F.when(finite, F.transform("embedding", lambda v: F.floor(v.cast("double") * 1024)))
+    found = pivots.top_products(vectors.select(F.col("vec_id").alias("id"), whole.alias("vector")),
+                                is_query=F.col("id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
