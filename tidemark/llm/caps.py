@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import connected_components, tiled, whole_groups, written
 
 CAPS_PER_VECTOR = 24  # expected number of caps of a random vector
+LEAST_CAPS = 24  # a vector far from all directions still falls into its nearest caps
 CAP_ROWS = 256  # rows of the largest label that an average cap should gather
 TILE_ROWS = 2048
 
@@ -52,9 +53,13 @@ class CapCode:
         turned = unit @ self.rotation
         half = self.left.shape[1]
         a, b = turned[:, :half] @ self.left.T, turned[:, half:half + self.right.shape[1]] @ self.right.T
+        # The best sums all lie among the best codewords of either half.
+        top_a, top_b = (np.partition(s, -LEAST_CAPS, axis=1)[:, -LEAST_CAPS:] for s in (a, b))
+        sums = (top_a[:, :, None] + top_b[:, None]).reshape(len(a), -1)
+        reach = np.minimum(self.threshold, np.partition(sums, -LEAST_CAPS, axis=1)[:, -LEAST_CAPS]) - 1e-12
         # A left codeword is followed up only if the best right one can still reach the threshold.
-        row, i = np.nonzero(a + b.max(axis=1, keepdims=True) >= self.threshold)
-        hit, j = np.nonzero(a[row, i][:, None] + b[row] >= self.threshold)
+        row, i = np.nonzero(a + b.max(axis=1, keepdims=True) >= reach[:, None])
+        hit, j = np.nonzero(a[row, i][:, None] + b[row] >= reach[row][:, None])
         return row[hit], i[hit] * len(self.right) + j
 
 
@@ -111,7 +116,7 @@ def link_vectors(df: DataFrame, row_id: str, vector: str, label: str, least: flo
     if largest is None:
         return df.select(row_id, F.lit(0).cast("long").alias("n_links"),
                          F.col(row_id).alias("component_id"), F.lit(True).alias("kept"))
-    codewords = int(np.ceil(np.sqrt(max(256, largest * CAPS_PER_VECTOR / CAP_ROWS))))
+    codewords = int(np.ceil(np.sqrt(max(LEAST_CAPS ** 2, largest * CAPS_PER_VECTOR / CAP_ROWS))))
     code = CapCode.make(len(distinct.first()["vector"]), codewords, CAPS_PER_VECTOR)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

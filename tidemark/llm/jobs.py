@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import caps, neardup, pivots, quality, sharding, tokens, toxicity
+from tidemark.llm import caps, neardup, pivots, quality, sharding, tokens, toxicity, webtext
 
 SHARDS = 24
 END_OF_DOCUMENT = 1
@@ -79,3 +79,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pivots.top_products(vectors.select(F.col("vec_id").alias("id"), whole.alias("vector")),
                                 is_query=F.col("id") % 100 == 0, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return webtext.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
