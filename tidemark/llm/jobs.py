@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import caps, neardup, pivots, quality, sharding, tokens, toxicity, webtext
+from tidemark.llm import bpe, caps, mixing, neardup, pivots, quality, sharding, tokens, toxicity, webtext
 
 SHARDS = 24
 END_OF_DOCUMENT = 1
@@ -84,3 +84,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return webtext.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mix: each document once per epoch it is in, flattened until a source repeats 1.25 times."""
+    words = F.regexp_count("text", F.lit(r"\S+"))
+    mixed = mixing.mix_sources(_documents(spark, data_dir), words, max_repeats=1.25)
+    return mixed.select("doc_id", "source", "epoch", "block")
+
+
+def byte_tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and check the way back."""
+    path = os.path.join(tokenizer_dir or _tokenizer_dir(), "byte_bpe_50k.tiktoken")
+    return bpe.encode_documents(_documents(spark, data_dir), path)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tidemark.session import new_location
 
 BLOCK_TOKENS = 1 << 18
 BATCH_CHARS = 1 << 22
-CACHED_PARTS = 1_000_000
+CACHED_PIECES = 1_000_000
 BLOCK_SCHEMA = ("shard long, block int, start long, doc_ids array<long>, lengths array<long>, "
                 "n_tokens long, bits int, zeros array<long>, planes binary")
 
@@ -118,14 +119,47 @@ def _printable_bytes() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class PieceCache:
+    """Ids of the distinct pieces seen so far, learned in bulk.
+
+    It only saves time, and starts anew when it holds ``CACHED_PIECES`` pieces.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.learn = learn
+        self._clear()
+
+    def _clear(self) -> None:
+        self.at: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` in order, and how many ids lie before each piece and the end."""
+        if len(self.at) > CACHED_PIECES:
+            self._clear()
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self.at]
+        if new:
+            ids, sizes = self.learn(new)
+            self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
+            self.ends = np.concatenate((self.ends, len(self.ids) + np.cumsum(sizes)))
+            self.ids = np.concatenate((self.ids, ids))
+        at = np.fromiter(map(self.at.__getitem__, distinct), np.int64, len(distinct))
+        known = at[coded.indices.to_numpy()]
+        starts = self.ends[known]
+        sizes = self.ends[known + 1] - starts
+        after = np.concatenate(([0], np.cumsum(sizes)))
+        return self.ids[np.arange(after[-1]) + np.repeat(starts - after[:-1], sizes)], after
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, once per distinct word part.
 
     White space splits a text before everything else, and so do the borders between letters and
     marks unless an apostrophe or a rarer mark touches them, so a text's ids are the ids of its parts in order. Runs of
     Latin letters or of ASCII marks go straight to the merge model, many at a time; all other
-    parts take the whole tokenizer. The cache only saves time: it starts anew when it holds
-    ``CACHED_PARTS`` parts.
+    parts take the whole tokenizer.
     """
 
     MARKS = r"[!-&(-/:-@\[-`{-~]"
@@ -142,49 +176,32 @@ class WordEncoder:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.shown = _printable_bytes() | {32: " "}
-        self._reset()
-
-    def _reset(self) -> None:
-        self.at: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.cache = PieceCache(self._learn)
 
-    def _learn(self, parts: list[str]) -> None:
-        simple = [part for part in parts if self.SIMPLE.fullmatch(part)]
-        known = set(simple)
-        others = [part for part in parts if part not in known]
+    def _learn(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``parts`` in a row, and the number of ids of each."""
+        simple = np.array([self.SIMPLE.fullmatch(part) is not None for part in parts])
         # The model closes each run with a word-end piece.
-        mapped = " ".join(simple).encode().decode("latin-1").translate(self.shown)
+        mapped = " ".join(compress(parts, simple)).encode().decode("latin-1").translate(self.shown)
         ids = np.array(self.merges.encode(mapped, add_special_tokens=False).ids, np.uint32)
         ends = np.flatnonzero(self.closes[ids]) + 1 if len(ids) else np.zeros(0, np.int64)
-        assert len(ends) == len(simple)
-        rest = [self.whole.encode(part, add_special_tokens=False).ids for part in others]
-        sizes = np.array([len(r) for r in rest], np.int64)
-        self.at.update(zip(simple + others, range(len(self.at), len(self.at) + len(parts))))
-        ends = np.concatenate((ends, len(ids) + np.cumsum(sizes))) + len(self.ids)
-        self.ids = np.concatenate((self.ids, ids, np.array([i for r in rest for i in r], np.uint32)))
-        self.ends = np.concatenate((self.ends, ends))
+        assert len(ends) == simple.sum()
+        rest = [self.whole.encode(part, add_special_tokens=False).ids for part in compress(parts, ~simple)]
+        sizes = np.zeros(len(parts), np.int64)
+        sizes[simple], sizes[~simple] = np.diff(ends, prepend=0), [len(r) for r in rest]
+        flat = np.empty(sizes.sum(), np.uint32)
+        from_model = np.repeat(simple, sizes)
+        flat[from_model], flat[~from_model] = ids, [i for r in rest for i in r]
+        return flat, sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and the number of ids of each text."""
-        if len(self.at) > CACHED_PARTS:
-            self._reset()
         column = pc.ascii_lower(pa.array(texts, pa.large_string()))
         apart = pc.replace_substring_regex(column, f"({self.MARKS}+)", r" \1 ")
         near = pc.match_substring_regex(column, f"{self.MARKS}{self.OTHER}|{self.OTHER}{self.MARKS}")
         split = pc.ascii_split_whitespace(pc.if_else(near, column, apart))
-        parts = split.flatten().dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
-        new = [part for part in distinct if part not in self.at]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.at.__getitem__, distinct), np.int64, len(distinct))
-        known = at[parts.indices.to_numpy()]
-        starts = self.ends[known]
-        sizes = self.ends[known + 1] - starts
-        after = np.concatenate(([0], np.cumsum(sizes)))
-        flat = self.ids[np.arange(after[-1]) + np.repeat(starts - after[:-1], sizes)]
-        bounds = after[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return flat, np.diff(bounds)
+        flat, after = self.cache.ids_of(split.flatten())
+        return flat, np.diff(after[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
