@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import written
 from tidemark.llm.words import stem_codes
 
 # Words that mark a kind of abuse in a document already labelled toxic.
@@ -36,6 +37,29 @@ def _stems(text: str) -> np.ndarray:
     return np.concatenate([stem_codes(text, n) for n in STEM_BYTES])
 
 
+def _places(vocabulary: np.ndarray, text: str) -> np.ndarray:
+    """Where in the sorted vocabulary the stems of ``text`` are."""
+    stems = _stems(text)
+    at = np.minimum(np.searchsorted(vocabulary, stems), len(vocabulary) - 1)
+    return at[vocabulary[at] == stems]
+
+
+def _telling_stems(sample: DataFrame, toxic: int, clean: int, terms: int) -> np.ndarray:
+    """The stems whose presence says most, for or against: log odds, shrunk for rare stems."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for is_toxic, texts in batch["text"].fillna("").groupby(batch["toxic"] > 0):
+                code, n = np.unique(np.concatenate([_stems(t) for t in texts]), return_counts=True)
+                yield pd.DataFrame({"code": code, "hits": n * is_toxic, "misses": n * (not is_toxic)})
+
+    counts = (sample.mapInPandas(count, "code long, hits long, misses long").groupBy("code")
+              .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses")))
+    odds = F.log((F.col("hits") + 0.5) / (toxic + 1)) - F.log((F.col("misses") + 0.5) / (clean + 1))
+    worth = F.abs(odds) * F.sqrt(F.col("hits") + F.least("misses", F.col("hits") + 10))
+    return np.sort([row["code"] for row in counts.orderBy(worth.desc(), "code").limit(terms).collect()])
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
     """Weights (the last one is the bias) by accelerated gradient descent on the balanced log loss."""
     x = np.hstack((x, np.ones((len(x), 1), np.float32)))
@@ -70,39 +94,25 @@ class ToxicityChain:
         self.vocabulary, self.links = vocabulary, links
 
     @classmethod
-    def fit(cls, stems: list[np.ndarray], categories: np.ndarray, terms: int) -> ToxicityChain:
-        """``categories`` has one 0/1 column per category, in chain order."""
-        rows = np.repeat(np.arange(len(stems)), [len(s) for s in stems])
-        codes, at = np.unique(np.concatenate(stems), return_inverse=True)
-        toxic = categories[:, -1] > 0
-        hits = np.bincount(at, weights=toxic[rows], minlength=len(codes))
-        clean = np.bincount(at, minlength=len(codes)) - hits
-        # Smoothed log odds, shrunk for rare stems, pick the terms for and against.
-        odds = np.log((hits + 0.5) / (toxic.sum() + 1)) - np.log((clean + 0.5) / ((~toxic).sum() + 1))
-        worth = np.abs(odds) * np.sqrt(hits + np.minimum(clean, hits + 10))
-        chosen = np.sort(np.argsort(-worth, kind="stable")[:terms])
-        place = np.full(len(codes), -1)
-        place[chosen] = np.arange(len(chosen))
-        used = place[at] >= 0
-        x = np.zeros((len(stems), len(chosen) + categories.shape[1] - 1), np.float32)
-        x[rows[used], place[at[used]]] = 1
-        fold = np.arange(len(stems)) % FOLDS
+    def fit(cls, vocabulary: np.ndarray, present: np.ndarray, categories: np.ndarray) -> ToxicityChain:
+        """``present`` tells which stems each row has, ``categories`` has one 0/1 column each, in chain order."""
+        terms = len(vocabulary)
+        x = np.hstack((present, np.zeros((len(present), categories.shape[1] - 1)))).astype(np.float32)
+        fold = np.arange(len(x)) % FOLDS
         links = []
         for k in range(categories.shape[1]):
-            y, seen = categories[:, k].astype(np.float32), x[:, :len(chosen) + k]
+            y, seen = categories[:, k].astype(np.float32), x[:, :terms + k]
             links.append(_logistic(seen, y))
             if k < categories.shape[1] - 1:
                 for f in range(FOLDS):
-                    x[fold == f, len(chosen) + k] = _predict(seen[fold == f], _logistic(seen[fold != f], y[fold != f]))
-        return cls(codes[chosen], links)
+                    x[fold == f, terms + k] = _predict(seen[fold == f], _logistic(seen[fold != f], y[fold != f]))
+        return cls(vocabulary, links)
 
     def predict(self, texts: list[str]) -> np.ndarray:
         """Probability of each category for each text."""
         x = np.zeros((len(texts), len(self.vocabulary) + len(self.links) - 1), np.float32)
         for i, text in enumerate(texts):
-            stems = _stems(text)
-            at = np.minimum(np.searchsorted(self.vocabulary, stems), len(self.vocabulary) - 1)
-            x[i, at[self.vocabulary[at] == stems]] = 1
+            x[i, _places(self.vocabulary, text)] = 1
         out = np.empty((len(texts), len(self.links)))
         for k, w in enumerate(self.links):
             out[:, k] = _predict(x[:, :len(self.vocabulary) + k], w)
@@ -120,22 +130,27 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, terms: int
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # The sample is bounded by ``max_rows``, so it can go to every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
-                                "stems": [_stems(t).astype("<i8").tobytes() for t in texts]})
-
-    sample = rows.mapInPandas(gather, "doc_id long, toxic int, stems binary").toPandas().sort_values("doc_id")
-    toxic = sample["toxic"].to_numpy() > 0
-    if not len(sample) or toxic.all() or not toxic.any():
+    sample = written(docs.sparkSession, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    counts = {row["toxic"]: row["count"] for row in sample.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
+    if len(counts) < 2:
         return None
-    stems = [np.frombuffer(s, "<i8") for s in sample["stems"]]
+    vocabulary = _telling_stems(sample, counts[True], counts[False], terms)
     seeds = [np.concatenate([stem_codes(w, max(STEM_BYTES)) for w in words]) for words in SEEDS.values()]
-    kinds = [[bool(t and np.isin(s, codes).any()) for t, s in zip(toxic, stems)] for codes in seeds]
-    return ToxicityChain.fit(stems, np.array([*kinds, toxic]).T, terms)
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, toxic = batch["text"].fillna(""), batch["toxic"] > 0
+            kinds = [[bool(np.isin(_stems(t), s).any()) for s in seeds] if y else [False] * len(seeds)
+                     for t, y in zip(texts, toxic)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "places": [_places(vocabulary, t) for t in texts],
+                                "categories": [[*k, y] for k, y in zip(kinds, toxic)]})
+
+    rows = (sample.mapInPandas(mark, "doc_id long, places array<int>, categories array<boolean>")
+            .toPandas().sort_values("doc_id"))
+    present = np.zeros((len(rows), len(vocabulary)), np.float32)
+    for i, places in enumerate(rows["places"]):
+        present[i, places] = 1
+    return ToxicityChain.fit(vocabulary, present, np.stack(rows["categories"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
