@@ -5,7 +5,7 @@ Positive-unlabelled learning: with a class prior p, the risk of a scorer g is
 both expectations depend on the data only through feature means and second moments, so the risk is
 minimised exactly over all documents after one distributed summation; nothing is sampled. The
 ridge penalty is the least on a fixed path that keeps the estimated risk of the bad class from
-turning negative, which is what over-fitting would look like.
+turning negative by more than its sampling error, which is what over-fitting would look like.
 
 Features describe form, not topic: shares of marks and letter cases, repetition of words, pairs
 and lines, and how the most common word dominates.
@@ -88,6 +88,7 @@ def fit(rows: DataFrame, prior: float) -> np.ndarray:
     moments = _moments(rows)
     (all_n, good_n) = (max(1.0, moments[i][0, 0]) for i in (0, 1))
     unlabelled, good = moments[0] / all_n, moments[1] / good_n
+    slack = 0.5 / np.sqrt(good_n)
     weights = np.zeros(N_FEATURES)
     for ridge in RIDGES:
         penalty = ridge * np.eye(N_FEATURES)
@@ -97,7 +98,7 @@ def fit(rows: DataFrame, prior: float) -> np.ndarray:
         def bad_loss(m: np.ndarray, w: np.ndarray = weights) -> float:
             return (w @ m @ w + 2 * w @ m[0] + 1) / 4
 
-        if bad_loss(unlabelled) - prior * bad_loss(good) >= 0:
+        if bad_loss(unlabelled) - prior * bad_loss(good) >= -slack:
             break
     return weights
 
