@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import bits_text
@@ -106,15 +107,31 @@ def test_metric_array_rerun_is_idempotent(spark):
     assert got == {1: [1.0, 0.0, 5.0], 2: [0.0, 0.0, 7.0]}
 
 
-def test_monthly_site_hits_golden_case(spark):
-    ds = dt.date(2023, 3, 1)
-    rows = [(dt.date(2023, 3, 1), [0, 1, 3], ds), (dt.date(2023, 3, 1), [1, 2, 3], ds),
-            (dt.date(2023, 4, 1), [], ds), (dt.date(2023, 4, 1), [9, 9, 9], dt.date(2023, 2, 1)),
-            (dt.date(2023, 5, 1), [4, None], ds)]
+def test_monthly_site_hits_reads_one_load_and_short_arrays(spark):
+    # Made-up arrays: a month with one short array, one with NULL days, one from another load.
+    load_date, month = dt.date(2024, 6, 9), dt.date(2024, 6, 1)
+    rows = [(month, [7], load_date), (month, [5, 0, 2, 8], load_date), (month, [100], dt.date(2024, 6, 8)),
+            (dt.date(2024, 5, 1), [None, 6], load_date)]
     table = spark.createDataFrame(rows, "month_start date, hit_array array<bigint>, date_partition date")
     got = {r.month_start: (r.num_hits_first_day, r.num_hits_second_day, r.num_hits_third_day)
-           for r in jobs.monthly_site_hits_for(table, ds).collect()}
-    assert got == {dt.date(2023, 3, 1): (1, 3, 6), dt.date(2023, 4, 1): (0, 0, 0), dt.date(2023, 5, 1): (4, 0, 0)}
+           for r in jobs.monthly_site_hits_for(table, load_date).collect()}
+    assert got == {month: (12, 0, 2), dt.date(2024, 5, 1): (0, 6, 0)}
+
+
+def test_one_day_is_loaded_onto_a_stored_table(spark, sf0001, tmp_path):
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    day = lambda n: dt.date(2023, 1, n)
+    jobs.users_cumulated_daily(spark, sf0001, as_of=day(3), table=one)
+    whole = jobs.users_cumulated_daily(spark, sf0001, as_of=day(4), table=two)
+    added = jobs.users_cumulated_daily(spark, sf0001, start=day(4), as_of=day(4), table=one)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(added) == rows(whole)
+    # A half-written day does not count as stored, and a gap is an error.
+    (tmp_path / "one" / "date=2023-01-04" / "_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="missing"):
+        jobs.users_cumulated_daily(spark, sf0001, start=day(5), as_of=day(5), table=one)
+    again = jobs.users_cumulated_daily(spark, sf0001, start=day(4), as_of=day(4), table=one)
+    assert rows(again) == rows(whole)
 
 
 def test_host_dates_merge_golden_case(spark):

@@ -12,14 +12,29 @@ from tidemark.sources.files import empty
 from tidemark.plans.players import PLAYERS_SNAPSHOT_SCHEMA
 
 
-def test_scd_golden_case(spark):
-    rows = [("Michael Jordan", 2001, "Good"), ("Michael Jordan", 2002, "Good"), ("Michael Jordan", 2003, "Bad"),
-            ("Someone Else", 2003, "Bad")]
-    df = spark.createDataFrame(rows, "player_name string, current_season long, scoring_class string")
-    out = scd2_backfill(df, ["player_name"], "current_season", ["scoring_class"])
-    got = sorted(tuple(r) for r in out.select("player_name", "scoring_class", "start_date", "end_date").collect())
-    assert got == [("Michael Jordan", "Bad", 2003, 2003), ("Michael Jordan", "Good", 2001, 2002),
-                   ("Someone Else", "Bad", 2003, 2003)]
+def test_scd_runs_over_several_columns(spark):
+    # Made-up states: a run ends when either column changes, and keys do not touch each other.
+    rows = [("p7", 4, "gold", True), ("p7", 5, "gold", True), ("p7", 6, "gold", False), ("p7", 7, "tin", False),
+            ("p9", 5, "gold", True)]
+    df = spark.createDataFrame(rows, "key string, period int, tier string, active boolean")
+    out = scd2_backfill(df, ["key"], "period", ["tier", "active"])
+    got = sorted((r.key, r.start_date, r.end_date, r.tier, r.active) for r in out.collect())
+    assert got == [("p7", 4, 5, "gold", True), ("p7", 6, 6, "gold", False), ("p7", 7, 7, "tin", False),
+                   ("p9", 5, 5, "gold", True)]
+
+
+def test_actors_incremental_equals_backfill(spark, sf001):
+    advanced = actors.actors_scd_incremental(spark, sf001)
+    rebuilt = actors.actors_scd_backfill(spark, sf001)
+    assert advanced.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(advanced).isEmpty()
+
+
+def test_integrity_check_reads_the_stored_history(spark, tmp_path):
+    # Made-up history whose second run starts before the first one ends.
+    rows = [("P", "star", True, 2018, 2020, 2022), ("P", "good", True, 2020, 2022, 2022), ("Q", "bad", True, 2021, 2022, 2022)]
+    spark.createDataFrame(rows, players.PLAYERS_SCD_SCHEMA).write.parquet(str(tmp_path / "history"))
+    found = players.players_scd_integrity_check(spark, "unused", history=str(tmp_path / "history")).collect()
+    assert {r.player_name for r in found} == {"P"}
 
 
 def test_scd_a_b_a_and_null_runs(spark):

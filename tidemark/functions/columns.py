@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Scoring tiers of a player season by points, strict ">" on each threshold.
@@ -72,6 +72,11 @@ def utc_days(ts, start=None, end=None) -> Column:
     return cond
 
 
+def last_day(events: DataFrame, ts: str = "event_time") -> dt.date:
+    """The latest UTC day of the events; the first day of 1970 when there are none."""
+    return events.select(F.max(utc_date(ts))).first()[0] or dt.date(1970, 1, 1)
+
+
 def ipv4_to_long(ip) -> Column:
     """a.b.c.d to a*2^24 + b*2^16 + c*2^8 + d; NULL unless the text is a dotted IPv4 address."""
     ip = col_of(ip)

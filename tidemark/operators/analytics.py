@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import normalize_referrer, utc_date, utc_days
 from tidemark.operators.enrich import unique_devices
+from tidemark.sources.files import stored
 
 def top_k(df: DataFrame, order: list, k: int = 1) -> DataFrame:
     """The first k rows under a total order (callers break ties on their key columns);
@@ -92,15 +93,15 @@ def funnel_conversion(events: DataFrame, goal: str, min_hits: int = 100,
     A hit counts only when the user has a later hit that day (``include_terminal`` also
     counts each user's last hit of the day, which can never convert), and converts when a
     later hit is the goal. Both tests reduce to comparing the hit's time with two
-    per-(user, day) maxima, computed by a partially aggregated groupBy and joined back,
-    instead of a self-join whose size is quadratic in a busy user's daily hits.
+    per-(user, day) maxima, computed by a partially aggregated groupBy, stored and joined
+    back (a busy user's day can then be split over tasks), instead of a self-join whose size is quadratic in a busy user's daily hits.
     """
     hits = (events.where(F.col("user_id").isNotNull())
             .select("user_id", "event_time", "url").distinct()
             .withColumn("day", utc_date("event_time")))
-    daily = hits.groupBy("user_id", "day").agg(
+    daily = stored(hits.groupBy("user_id", "day").agg(
         F.max("event_time").alias("_last"),
-        F.max(F.when(F.col("url") == goal, F.col("event_time"))).alias("_last_goal"))
+        F.max(F.when(F.col("url") == goal, F.col("event_time"))).alias("_last_goal")), "daily_maxima")
     scored = hits.join(daily, ["user_id", "day"], "inner")
     if not include_terminal:
         scored = scored.where(F.col("event_time") < F.col("_last"))

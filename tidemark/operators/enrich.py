@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
+from tidemark.sources.files import stored
 
 DEVICE_ATTRS = ("browser_type", "device_type", "os_type")
 
@@ -13,11 +14,11 @@ DEVICE_ATTRS = ("browser_type", "device_type", "os_type")
 def unique_devices(devices: DataFrame, cols=DEVICE_ATTRS) -> DataFrame:
     """One row per device_id. Repeated device rows are exact copies, so any one is kept.
 
-    The join that follows reuses this shuffle's partitioning on device_id, so only the event
-    side moves. Whether the dimension is broadcast is left to the planner's size estimate
-    (and adaptive execution's runtime sizes); a hot device is split by skew-join handling.
+    The rows are stored and read back, so the join that follows has a plain scan on either side
+    and adaptive execution can split a hot device. Whether the dimension is broadcast is left to
+    the planner, which then knows its size.
     """
-    return devices.select("device_id", *cols).dropDuplicates(["device_id"])
+    return stored(devices.select("device_id", *cols).dropDuplicates(["device_id"]), "unique_devices")
 
 
 def enrich_events_left(events: DataFrame, devices: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ that period's facts, writes its own partition, and can be re-run or resumed.
 The driver-side loop only walks the calendar; every step is a distributed Spark job whose
 input is the written previous partition, so lineage never grows with the number of periods.
 
-With ``bucket_key`` and a bucket count (see ``bucket_count``) each period's partition is also
-registered as a table hash-bucketed on the key. The next step's full join then reads the (large) stored state bucket by bucket and
-only the (small) new facts are shuffled to match; the joined rows are already grouped by
+With ``bucket_key`` and a bucket count (see ``state_buckets``) each period's partition is also
+registered as a table hash-bucketed on the key. The next step's full join then reads the (large)
+stored state bucket by bucket and only the (small) new facts are shuffled to match; the joined rows are already grouped by
 bucket, so writing them bucketed needs no shuffle either. The state is never reshuffled
 from one period to the next.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -21,26 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.files import _render, empty, read_partition, table_file_stats, write_parquet, write_partition
+from tidemark.sources.files import (_render, empty, path_exists, read_partition, read_table_or_none, write_parquet,
+                                    write_partition)
 
-# Below this much staged input a fold's state is small enough that reshuffling it each period
-# costs less than writing it as a bucketed table.
-BUCKETING_MIN_BYTES = 1024 ** 3
+BUCKETS_SETTING = "spark.tidemark.stateBuckets"
 
 
-def bucket_count(spark: SparkSession, input_path: str, min_bytes: int = BUCKETING_MIN_BYTES) -> int | None:
-    """Buckets for a fold's state, or None to write it unbucketed.
+def state_buckets(spark: SparkSession) -> int | None:
+    """Buckets for the stored state of period loads, from the session setting
+    ``spark.tidemark.stateBuckets``; unset or 0 writes plain partitions.
 
-    A bucketed state is joined without a shuffle only when it has at least as many buckets as
-    ``spark.sql.shuffle.partitions`` (otherwise the planner reshuffles it for parallelism), so
-    a large fold uses exactly that many. A small one (staged input under ``min_bytes``, an
-    upper bound on the state it builds) is not bucketed: its shuffle is cheap and adaptive
-    execution coalesces it.
+    A bucketed state is joined without a shuffle when it has at least as many buckets as
+    ``spark.sql.shuffle.partitions``, so a cluster sets both to the same number. The choice is
+    the deployment's and never depends on the data.
     """
-    total = table_file_stats(spark, input_path).first()["total_bytes"] or 0
-    if int(total) < min_bytes:
-        return None
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return int(spark.conf.get(BUCKETS_SETTING, "0")) or None
+
+
+def period_before(period):
+    """The day or year before ``period``."""
+    return period - dt.timedelta(days=1) if isinstance(period, dt.date) else period - 1
 
 
 class PeriodTable:
@@ -60,7 +61,13 @@ class PeriodTable:
         return f"{self._prefix}_{re.sub(r'[^0-9A-Za-z]', '_', _render(period))}"
 
     def exists(self, period) -> bool:
-        return read_partition(self.spark, self.path, self.column, period, self.schema) is not None
+        """Whether the period was written to the end: a stopped write leaves no success marker."""
+        return path_exists(self.spark, f"{self.path}/{self.column}={_render(period)}/_SUCCESS")
+
+    def has_earlier(self, period) -> bool:
+        """Whether the table holds any period before ``period``."""
+        stored = read_table_or_none(self.spark, self.path, self.schema)
+        return stored is not None and not stored.where(F.col(self.column) < F.lit(period)).isEmpty()
 
     def read(self, period) -> DataFrame | None:
         name = self._name(period)
@@ -84,24 +91,24 @@ def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str
     """Run ``step(previous_state, period)`` for each period in order, writing partition
     ``column=period`` of ``table``. ``schema`` includes the partition column.
 
-    With ``resume`` a period whose partition already exists is skipped, so a stopped load
-    restarts after its last completed period. Without it every period is rewritten, which
-    replaces (never duplicates) earlier output.
+    The first period starts from the stored period before it, so one new day can be loaded onto
+    a table by itself; only a table's very first period starts from ``initial`` or empty. It is
+    an error if earlier periods are stored but the one just before is missing. With ``resume``
+    a period that was written to the end is skipped, so a stopped load restarts after its last
+    completed period. Without it every period is rewritten, which replaces earlier output.
     """
     store = PeriodTable(spark, table, column, schema, bucket_key, buckets)
     done = []
-    previous = None
     for period in periods:
-        if resume and store.exists(period):
-            previous = period
-            done.append(period)
-            continue
-        if previous is None:
-            prev_df = initial if initial is not None else empty(spark, schema)
-        else:
-            prev_df = store.read(previous)
-        store.write(step(prev_df, period), period)
-        previous = period
+        if not (resume and store.exists(period)):
+            before = done[-1] if done else period_before(period)
+            if done or store.exists(before):
+                previous = store.read(before)
+            elif store.has_earlier(period):
+                raise ValueError(f"{column}={_render(before)} is missing from {table}; load it first")
+            else:
+                previous = initial if initial is not None else empty(spark, schema)
+            store.write(step(previous, period), period)
         done.append(period)
     return done
 

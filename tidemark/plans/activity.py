@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date, utc_days
+from tidemark.functions.columns import last_day, utc_date, utc_days
 from tidemark.operators import activity as act
 from tidemark.operators import analytics
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
-from tidemark.operators.loads import PeriodTable, bucket_count, fold_periods
+from tidemark.operators.loads import PeriodTable, fold_periods, period_before, state_buckets
 from tidemark.session import new_location
 from tidemark.sources.catalog import parameterized_sql
 from tidemark.sources.files import (days_between, empty, read_parquet, read_partition, stage_by_day,
@@ -45,15 +45,17 @@ HOST_REDUCED_SCHEMA = ("month_start date, host string, hit_array array<bigint>,
 class StagedEvents:
     """Web events laid out by UTC day, so each daily step reads only its own partition."""
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, path: str | None = None):
-        """Stage the raw events of ``data_dir`` once, or use ``path``, a table already
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, path: str | None = None,
+                 days: tuple = (None, None)):
+        """Stage the raw events of ``data_dir`` in the range ``days`` once, or use ``path``, a table already
         partitioned by ``event_date`` (as a production fact table would be)."""
         self.spark = spark
         if path is not None:
             self.path = path
             return
         self.path = new_location(spark, "web_events_by_day")
-        events = load(spark, data_dir, "web_events").select("user_id", "device_id", "host", "event_time")
+        events = (load(spark, data_dir, "web_events").where(utc_days("event_time", *days))
+                  .select("user_id", "device_id", "host", "event_time"))
         stage_by_day(events, self.path, "event_time")
 
     def day(self, day: dt.date) -> DataFrame:
@@ -76,7 +78,7 @@ def load_users_cumulated(spark: SparkSession, staged: StagedEvents, table: str,
                          start: dt.date = START, as_of: dt.date = AS_OF, resume: bool = False) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date", DATELIST_SCHEMA,
                  lambda prev, d: act.cumulate_activity_dates(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
+                 bucket_key="user_id", buckets=state_buckets(spark), resume=resume)
     return table
 
 
@@ -84,8 +86,8 @@ def users_cumulated_daily(spark: SparkSession, data_dir: str, start: dt.date = S
                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Daily cumulative date lists, one snapshot partition per day. Given an existing
     ``table``, the load resumes after its last written day."""
-    table = load_users_cumulated(spark, StagedEvents(spark, data_dir), table or new_location(spark, "users_cumulated"),
-                                 start, as_of, resume=table is not None)
+    table = load_users_cumulated(spark, StagedEvents(spark, data_dir, days=(start, as_of)), table or new_location(spark, "users_cumulated"),
+                                 start, as_of, resume=table is not None and start == START)
     return read_parquet(spark, table, DATELIST_SCHEMA)
 
 
@@ -103,10 +105,12 @@ def activity_bit_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     return act.activity_bit_metrics(act.encode_activity_bits(snapshot, as_of))
 
 
-def daily_active_counts(spark: SparkSession, data_dir: str, start: dt.date = START,
-                        as_of: dt.date = AS_OF) -> DataFrame:
-    """Daily, weekly (7-day) and monthly (30-day) active users for every day."""
-    return act.active_user_counts(load(spark, data_dir, "web_events"), start, as_of)
+def daily_active_counts(spark: SparkSession, data_dir: str, start: dt.date | None = None,
+                        as_of: dt.date | None = None) -> DataFrame:
+    """Daily, weekly (7-day) and monthly (30-day) active users for every day of the events, or
+    of the range given."""
+    events = load(spark, data_dir, "web_events")
+    return act.active_user_counts(events, start, as_of or last_day(events))
 
 
 def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -120,10 +124,10 @@ def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
                            as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Cumulative browser -> active dates map per user, one state partition per day."""
-    staged = StagedEvents(spark, data_dir)
+    staged = StagedEvents(spark, data_dir, days=(start, as_of))
     browsers = unique_devices(load(spark, data_dir, "devices"), ("browser_type",)).select(
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type"))
-    resume = table is not None
+    resume = table is not None and start == START
     table = table or new_location(spark, "user_devices_cumulated")
 
     def step(prev, d):
@@ -132,7 +136,7 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
         return act.cumulate_device_map(prev, pairs, d)
 
     fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id",
-                 buckets=bucket_count(spark, staged.path), resume=resume)
+                 buckets=state_buckets(spark), resume=resume)
     return read_partition(spark, table, "date", as_of, DEVICE_MAP_SCHEMA)
 
 
@@ -140,8 +144,8 @@ def hosts_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
                     as_of: dt.date = AS_OF, lookback: int = 1, table: str | None = None) -> DataFrame:
     """Run the incremental host load for each day; each run merges the host dates of
     [run - lookback, run] into one row per host."""
-    staged = StagedEvents(spark, data_dir)
-    resume = table is not None
+    staged = StagedEvents(spark, data_dir, days=(start - dt.timedelta(days=lookback), as_of))
+    resume = table is not None and start == START
     table = table or new_location(spark, "hosts_cumulated")
     fold_periods(spark, days_between(start, as_of), table, "run_date", HOSTS_SCHEMA,
                  lambda prev, d: act.merge_host_dates(
@@ -155,7 +159,7 @@ def load_monthly_site_hits(spark: SparkSession, staged: StagedEvents, table: str
                            start: dt.date = START, as_of: dt.date = AS_OF, resume: bool = False) -> str:
     fold_periods(spark, days_between(start, as_of), table, "date_partition", SITE_HITS_SCHEMA,
                  lambda prev, d: act.monthly_hit_array_step(_month_prev(prev, d), staged.day(d), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
+                 bucket_key="user_id", buckets=state_buckets(spark), resume=resume)
     return table
 
 
@@ -168,8 +172,8 @@ def monthly_user_site_hits(spark: SparkSession, data_dir: str, start: dt.date =
                            as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Daily-loaded monthly hit arrays; returns each month's last snapshot. Given an existing
     ``table``, the load resumes after its last written day."""
-    table = load_monthly_site_hits(spark, StagedEvents(spark, data_dir), table or new_location(spark, "site_hits"),
-                                   start, as_of, resume=table is not None)
+    table = load_monthly_site_hits(spark, StagedEvents(spark, data_dir, days=(start, as_of)), table or new_location(spark, "site_hits"),
+                                   start, as_of, resume=table is not None and start == START)
     return (read_parquet(spark, table, SITE_HITS_SCHEMA)
             .where(F.col("date_partition").isin(_month_ends(start, as_of))))
 
@@ -237,14 +241,14 @@ def array_metrics_upsert(spark: SparkSession, data_dir: str, start: dt.date = ST
                          as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Upsert each day's site hits into zero-filled monthly arrays keyed by
     (user, month, metric); returns the state after the last day."""
-    staged = StagedEvents(spark, data_dir)
-    resume = table is not None
+    staged = StagedEvents(spark, data_dir, days=(start, as_of))
+    resume = table is not None and start == START
     table = table or new_location(spark, "array_metrics")
     key = ["user_id", "month_start", "metric_name"]
     fold_periods(spark, days_between(start, as_of), table, "load_date", ARRAY_METRICS_SCHEMA,
                  lambda prev, d: act.metric_array_step(_month_prev(prev, d), _daily_site_hits(staged.day(d), d),
                                                       d, key, {"metric_array": "_v"}, "float"),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
+                 bucket_key="user_id", buckets=state_buckets(spark), resume=resume)
     return (read_parquet(spark, table, ARRAY_METRICS_SCHEMA)
             .where(F.col("load_date").isin(_month_ends(start, as_of))).drop("load_date"))
 
@@ -264,8 +268,8 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str, n_days: int =
 def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = START,
                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Upsert each day's hits and distinct visitors per host into monthly arrays."""
-    staged = StagedEvents(spark, data_dir)
-    resume = table is not None
+    staged = StagedEvents(spark, data_dir, days=(start, as_of))
+    resume = table is not None and start == START
     table = table or new_location(spark, "host_activity_reduced")
 
     def step(prev, d):
@@ -285,12 +289,12 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = S
 def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date = START,
                             as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
     """Daily lifecycle states, one partition per day, each built from the previous day's."""
-    staged = StagedEvents(spark, data_dir)
-    resume = table is not None
+    staged = StagedEvents(spark, data_dir, days=(start, as_of))
+    resume = table is not None and start == START
     table = table or new_location(spark, "users_growth_accounting")
     fold_periods(spark, days_between(start, as_of), table, "date", GROWTH_SCHEMA,
                  lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d),
-                 bucket_key="user_id", buckets=bucket_count(spark, staged.path), resume=resume)
+                 bucket_key="user_id", buckets=state_buckets(spark), resume=resume)
     return read_parquet(spark, table, GROWTH_SCHEMA).select(
         "user_id", "first_active_date", "last_active_date", "daily_active_state", "weekly_active_state",
         "dates_active", "date")
@@ -312,14 +316,16 @@ def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date
     re-running a day rewrites its partitions with identical rows.
     """
     root = root or new_location(spark, "daily_user_activity")
-    staged = StagedEvents(spark, data_dir)
-    n = bucket_count(spark, staged.path)
+    staged = StagedEvents(spark, data_dir, days=(start, as_of))
+    n = state_buckets(spark)
     lists = PeriodTable(spark, f"{root}/users_cumulated", "date", DATELIST_SCHEMA, "user_id", n)
     bits = PeriodTable(spark, f"{root}/user_datelist_int", "date", BITS_SCHEMA, "user_id", n)
     growth = PeriodTable(spark, f"{root}/users_growth_accounting", "date", GROWTH_SCHEMA, "user_id", n)
-    previous = None
+    previous = period_before(start) if growth.exists(period_before(start)) else None
+    if previous is None and growth.has_earlier(start):
+        raise ValueError(f"the day before {start} is missing from {root}; load it first")
     for d in days_between(start, as_of):
-        if growth.exists(d):
+        if start == START and growth.exists(d):
             previous = d
             continue
         today = act.active_users(staged.day(d))

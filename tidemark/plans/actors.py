@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
-from tidemark.operators.loads import PeriodFacts, bucket_count, fold_periods
+from tidemark.operators.loads import PeriodFacts, fold_periods, state_buckets
 from tidemark.operators.scd import scd2_backfill, scd2_incremental
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, read_partition, write_parquet
@@ -31,11 +31,11 @@ def actors_cumulative(spark: SparkSession, data_dir: str, first: int = FIRST_YEA
     own partition, read by the next year. Given an existing ``table``, the load resumes after
     its last written year."""
     years = PeriodFacts(dim.actor_years(_credits(spark, data_dir)), new_location(spark, "actor_years"), "year")
-    resume = table is not None
+    resume = table is not None and first == FIRST_YEAR
     table = table or new_location(spark, "actors")
     fold_periods(spark, range(first, last + 1), table, "current_year", ACTORS_STATE_SCHEMA,
                  lambda prev, year: dim.cumulate_actors(prev, years.period(year), year), bucket_key="actor_id",
-                 buckets=bucket_count(spark, years.path), resume=resume)
+                 buckets=state_buckets(spark), resume=resume)
     return read_partition(spark, table, "current_year", last, ACTORS_STATE_SCHEMA).select(*ACTORS_COLUMNS)
 
 
@@ -77,14 +77,13 @@ def actors_activity_span(spark: SparkSession, data_dir: str, year: int = LAST_YE
 
 
 def actors_scd_incremental(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Advance the history from ``year - 1`` to ``year``; this year's rows are the actors
-    with a film in ``year``."""
+    """Advance the history from ``year - 1`` to ``year`` with every actor's state after
+    ``year``; an actor without a film that year turns inactive."""
     history = actors_scd_frame(actors_backfill_frame(spark, data_dir, year - 1, with_films=False), year - 1)
     table = new_location(spark, "actors_history_scd")
     write_parquet(history, table)
     stored = read_parquet(spark, table)
-    current = (actors_backfill_frame(spark, data_dir, year, with_films=False, start=year)
-               .where(F.col("is_active")))
+    current = actors_backfill_frame(spark, data_dir, year, with_films=False, start=year)
     advanced = scd2_incremental(stored, current, ["actor_id"], ["quality_class", "is_active"], year,
                                 "start_date", "end_date", "active_date")
     return advanced.select("actor_id", "quality_class", "is_active", F.col("start_date").cast("int"),
@@ -145,7 +144,7 @@ GROUP BY st.actor_id, st.quality_class, st.is_active
 
 ACTORS_SCD_INCREMENTAL_SQL = ("WITH " + _ACTOR_YEARS.format(end=LAST_YEAR) + ","
                               + _ACTOR_RUNS.format(as_of=LAST_YEAR - 1) + """,
-cur AS (SELECT actor_id, quality_class, is_active FROM st WHERE current_year = 2021 AND is_active),
+cur AS (SELECT actor_id, quality_class, is_active FROM st WHERE current_year = 2021),
 open AS (SELECT h.*, c.actor_id IS NOT NULL AS has_new, c.quality_class AS new_class, c.is_active AS new_active
          FROM hist h LEFT JOIN cur c ON c.actor_id = h.actor_id WHERE h.end_date = 2020)
 SELECT actor_id, quality_class, is_active, start_date, end_date, 2021 AS active_date FROM hist WHERE end_date < 2020

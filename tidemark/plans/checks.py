@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import facts
-from tidemark.sources.tables import PLAYER_SEASONS, load
+from tidemark.sources.tables import PLAYER_SEASONS, load, table_path
 
 WHOLE_NUMBER = r"^[0-9]+$"
 FEET_INCHES = r"^[0-9]+-[0-9]+$"
@@ -29,7 +29,7 @@ def _draft_rule(col: str):
 
 def player_seasons_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """(player_name, season, rule) for every rule a season line breaks."""
-    rows = _declared(load(spark, data_dir, "player_seasons"), PLAYER_SEASONS)
+    rows = _declared(spark.read.parquet(table_path(data_dir, "player_seasons")), PLAYER_SEASONS)
     rules = {
         "not_null": F.col("player_name").isNull() | F.col("season").isNull() | F.col("gp").isNull()
         | F.col("pts").isNull(),

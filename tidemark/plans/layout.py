@@ -15,22 +15,23 @@ from tidemark.sources.tables import load
 # Layouts compared: name, partition columns, range-partition keys, sort keys within files.
 LAYOUTS = (
     ("arrival_order", (), (), ()),
-    ("sorted_by_date_host", (), ("event_date", "host"), ("event_date", "host", "url")),
-    ("sorted_by_host_url", (), ("host", "url"), ("host", "url", "event_time")),
+    ("sorted_by_date_host", (), ("event_date", "host", "event_time"), ("event_date", "host", "url")),
+    ("sorted_by_host_url", (), ("host", "url", "event_time"), ("host", "url", "event_time")),
     ("partitioned_by_date", ("event_date",), (), ("host", "url")),
 )
 
 
 def write_layout(df: DataFrame, path: str, partition_by=(), range_keys=(), sort_keys=(),
                  num_partitions: int | None = None) -> None:
-    """Write rows in one layout. Range partitioning (sampled boundaries) spreads a hot key
-    over several tasks, unlike hash-partitioning on a day, so no single task gets a whole day."""
+    """Write rows in one layout. Range partitioning cannot split equal keys, so range keys
+    end in a column with many values; a busy host or playlist then spreads over several tasks.
+    Rows are sorted by the partition columns first, or the write would sort them again."""
     out = df
     if range_keys:
         n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *range_keys)
     if sort_keys:
-        out = out.sortWithinPartitions(*sort_keys)
+        out = out.sortWithinPartitions(*partition_by, *sort_keys)
     write_parquet(out, path, partition_by=list(partition_by) or None)
 
 
@@ -68,9 +69,9 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Layouts of player-match rows: unsorted, and sorted within files by playlist, by map, or both.
 MATCH_LAYOUTS = (
     ("arrival_order", (), (), ()),
-    ("sorted_by_playlist", (), ("playlist_id",), ("playlist_id",)),
-    ("sorted_by_map", (), ("mapid",), ("mapid",)),
-    ("sorted_by_playlist_map", (), ("playlist_id", "mapid"), ("playlist_id", "mapid")),
+    ("sorted_by_playlist", (), ("playlist_id", "match_id"), ("playlist_id",)),
+    ("sorted_by_map", (), ("mapid", "match_id"), ("mapid",)),
+    ("sorted_by_playlist_map", (), ("playlist_id", "mapid", "match_id"), ("playlist_id", "mapid")),
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dimensions as dim
-from tidemark.operators.loads import PeriodFacts, bucket_count, fold_periods
+from tidemark.operators.loads import PeriodFacts, fold_periods, state_buckets
 from tidemark.operators.scd import scd2_backfill, scd2_incremental, scd2_integrity
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, write_parquet, write_partition
@@ -38,7 +38,7 @@ def players_cumulative_snapshot(spark: SparkSession, data_dir: str, end: int = E
     first = read_parquet(spark, rows.path).agg(F.min("season")).first()[0]
     fold_periods(spark, range(first, end + 1), table, "current_season", PLAYERS_SNAPSHOT_SCHEMA,
                  lambda prev, season: dim.cumulate_players(prev, rows.period(season), season),
-                 bucket_key="player_name", buckets=bucket_count(spark, rows.path), resume=resume)
+                 bucket_key="player_name", buckets=state_buckets(spark), resume=resume)
     return read_parquet(spark, table, PLAYERS_SNAPSHOT_SCHEMA).select(*dim.PLAYER_COLUMNS)
 
 
@@ -115,12 +115,15 @@ def players_scd_incremental(spark: SparkSession, data_dir: str, season: int = EN
     return read_parquet(spark, table, PLAYERS_SCD_SCHEMA).where(F.col("current_season") == season)
 
 
-def players_scd_integrity_check(spark: SparkSession, data_dir: str, as_of: int = END_SEASON) -> DataFrame:
+def players_scd_integrity_check(spark: SparkSession, data_dir: str, as_of: int = END_SEASON,
+                                history: str | None = None) -> DataFrame:
     """Runs of the players type-2 history that overlap, leave a gap, end before they start,
     or (for a player's last run) stop short of the as-of season; empty when the history is
-    sound. Meant to run after each load, before the history is published."""
-    history = players_scd_frame(players_backfill_frame(spark, data_dir, as_of), as_of)
-    return scd2_integrity(history, ["player_name"], "start_season", "end_season", as_of)
+    sound. Meant to run after each load, before the history is published:
+    ``history`` is the path of the stored table; without it the history is loaded first."""
+    stored = (players_scd_backfill(spark, data_dir, as_of) if history is None else
+              read_parquet(spark, history, PLAYERS_SCD_SCHEMA).where(F.col("current_season") == as_of))
+    return scd2_integrity(stored, ["player_name"], "start_season", "end_season", as_of)
 
 
 def player_state_changes(spark: SparkSession, data_dir: str, end: int = END_SEASON) -> DataFrame:

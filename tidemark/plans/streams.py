@@ -94,21 +94,20 @@ def _watermarked(spark, data_dir, root, end_of_input):
 
 
 def run_tumbling_fan_out(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                         end_of_input: bool = True) -> str:
+                         end_of_input: bool = True, state_partitions: int | None = None) -> str:
     """One decoded, watermarked source feeding two window aggregations, each with its own
-    sink and checkpoint; each window is appended once, when the watermark closes it. A
-    bounded replay sizes its state partitions to the topic."""
-    if trigger == BOUNDED:
-        spark = runner.sized_session(spark, _topic(data_dir))
+    sink and checkpoint; each window is appended once, when the watermark closes it.
+    ``state_partitions`` fixes the number of state partitions."""
     events = _watermarked(spark, data_dir, root, end_of_input)
     host = windows.tumbling_counts(events, ["host"], WINDOW)
     referrer = windows.tumbling_counts(events, ["host", "referrer"], WINDOW)
-    queries = [
-        runner.start_query(host, runner.batch_replacing_sink(f"{root}/host_hits"),
-                           f"{root}/checkpoints/host_hits", trigger=trigger),
-        runner.start_query(referrer, runner.batch_replacing_sink(f"{root}/host_referrer_hits"),
-                           f"{root}/checkpoints/host_referrer_hits", trigger=trigger),
-    ]
+    with runner.stream_settings(spark, state_partitions):
+        queries = [
+            runner.start_query(host, runner.batch_replacing_sink(f"{root}/host_hits"),
+                               f"{root}/checkpoints/host_hits", trigger=trigger),
+            runner.start_query(referrer, runner.batch_replacing_sink(f"{root}/host_referrer_hits"),
+                               f"{root}/checkpoints/host_referrer_hits", trigger=trigger),
+        ]
     runner.await_all(queries)
     for name, q in zip(("host_hits", "host_referrer_hits"), queries):
         runner.record_progress(spark, q, f"{root}/progress", name)
@@ -128,15 +127,14 @@ def tumbling_host_referrer_hits(spark: SparkSession, data_dir: str, root: str |
 
 
 def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                   end_of_input: bool = True) -> str:
-    """Sessions per (ip, host) with a 5-minute gap, appended once each when closed. A bounded
-    replay sizes its state partitions to the topic."""
-    if trigger == BOUNDED:
-        spark = runner.sized_session(spark, _topic(data_dir))
+                   end_of_input: bool = True, state_partitions: int | None = None) -> str:
+    """Sessions per (ip, host) with a 5-minute gap, appended once each when closed.
+    ``state_partitions`` fixes the number of state partitions."""
     events = _watermarked(spark, data_dir, root, end_of_input)
     sessions = windows.sessionize(events, ["ip", "host"], SESSION_GAP_SECONDS)
-    query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),
-                               f"{root}/checkpoint", trigger=trigger)
+    with runner.stream_settings(spark, state_partitions):
+        query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),
+                                   f"{root}/checkpoint", trigger=trigger)
     query.awaitTermination()
     runner.record_progress(spark, query, f"{root}/progress", "sessions")
     return root

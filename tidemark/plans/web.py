@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.columns import last_day
 from tidemark.operators import analytics, enrich
 from tidemark.session import new_location
-from tidemark.sources.catalog import reuse_cached
-from tidemark.sources.files import read_parquet, write_parquet
+from tidemark.sources.catalog import reuse_cached, upsert
+from tidemark.sources.files import read_parquet, stored, write_parquet
 from tidemark.sources.tables import load
 
 
@@ -97,9 +99,29 @@ def host_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.host_monthly_summary(_events(spark, data_dir))
 
 
-def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention of weekly first-activity cohorts, week by week, over the loaded period."""
-    return analytics.weekly_retention_cohorts(_events(spark, data_dir), dt.date(2023, 1, 1), dt.date(2023, 2, 28))
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str, start: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
+    """Retention of weekly first-activity cohorts, week by week, over all events or a range."""
+    events = _events(spark, data_dir)
+    return analytics.weekly_retention_cohorts(events, start, end or last_day(events))
+
+
+def device_dimension_refresh(spark: SparkSession, data_dir: str, dimension: str | None = None,
+                             target: str | None = None) -> DataFrame:
+    """Devices that events use but the dimension lacks, with first and last hit and hits.
+
+    Each is registered in a new copy of the dimension, written to ``target``, with unknown
+    attributes; rows already there stay as they are. ``dimension`` is a stored copy to refresh
+    instead of the raw table, so a second run on the first one's target finds nothing.
+    """
+    devices = load(spark, data_dir, "devices") if dimension is None else read_parquet(spark, dimension)
+    used = (_events(spark, data_dir).where("device_id IS NOT NULL").groupBy("device_id")
+            .agg(F.min("event_time").alias("first_hit"), F.max("event_time").alias("last_hit"),
+                 F.count(F.lit(1)).alias("hits")))
+    missing = stored(used.join(devices, "device_id", "left_anti"), "missing_devices")
+    write_parquet(upsert(devices, missing.select("device_id"), ["device_id"], []),
+                  target or new_location(spark, "devices"))
+    return missing
 
 
 def approx_host_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +134,12 @@ def approx_host_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 _UNIQUE_DEVICES = "SELECT DISTINCT device_id, browser_type, device_type, os_type FROM devices"
 _DAY = "CAST(timezone('UTC', event_time) AS DATE)"
 
+DEVICE_DIMENSION_REFRESH_SQL = """
+SELECT device_id, min(event_time) AS first_hit, max(event_time) AS last_hit, count(*) AS hits
+FROM web_events WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM devices)
+GROUP BY device_id
+"""
+
 EVENTS_ENRICHED_LEFT_SQL = f"""
 WITH d AS ({_UNIQUE_DEVICES})
 SELECT e.url, e.referrer, e.user_id, e.device_id, e.host, e.event_time,

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.columns import utc_date
+from tidemark.session import new_location
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -82,10 +83,18 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range(n + 1)]
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows read back from a table in the shared folder. A later join then sees a plain
+    scan, which lets adaptive execution split a hot key; an aggregate in its place would not."""
+    path = new_location(df.sparkSession, label)
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
 
 
 def table_file_stats(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:

@@ -10,7 +10,8 @@ connector is on the classpath.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,24 +147,27 @@ def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.parquet(path).drop("batch_id")
 
 
-# A stateful stream gets about one state partition per this many bytes of replayed topic.
-STATE_TARGET_BYTES = 64 * 1024 * 1024
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Settings that a stateful query takes over when it starts, put back afterwards.
 
-
-def sized_session(spark: SparkSession, topic_path: str, target_bytes: int = STATE_TARGET_BYTES) -> SparkSession:
-    """A session for replaying ``topic_path`` whose shuffle (and so state-store) partition
-    count fits the topic: about one per ``target_bytes``, at most the caller's setting.
-
-    A stateful query fixes its partition count at its first checkpoint, so it is chosen here
-    from the data instead of inherited; the caller's session is left untouched (the query runs
-    in a sibling session that shares the Spark context).
+    ``state_partitions`` is the number of state partitions, which a checkpoint keeps for good;
+    by default it is the session's ``spark.sql.shuffle.partitions``. Sessions of a busy key are
+    merged before their shuffle, and the progress of up to 100,000 batches is kept, so late rows
+    are counted over the whole run.
     """
-    from tidemark.sources.files import table_file_stats
-    total = int(table_file_stats(spark, topic_path).first()["total_bytes"] or 0)
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(1, min(current, -(-total // target_bytes)))
-    if wanted == current:
-        return spark
-    sibling = spark.newSession()
-    sibling.conf.set("spark.sql.shuffle.partitions", str(wanted))
-    return sibling
+    wanted = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+              "spark.sql.streaming.numRecentProgressUpdates": "100000"}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
