@@ -60,12 +60,14 @@ def _throw(elements: np.ndarray, weights: np.ndarray, column: int, slab: int) ->
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """``size`` coordinates for each weighted set; two sets agree on a share equal to their similarity.
+    """``size`` coordinates (at most 1024) for each weighted set; two sets agree on a share equal to their similarity.
 
     ``elements`` are 64-bit hashes, distinct within a set, ``weights`` are positive and ``owners``
     number the sets from 0 without gaps. Slabs of darts are thrown from the lowest ranks up, on the
     sets that still have empty coordinates, so a filled coordinate never changes.
     """
+    if size > 1024:
+        raise ValueError("a signature has at most 1024 coordinates")
     sets = int(owners.max()) + 1 if len(owners) else 0
     nothing = np.uint64(2 ** 64 - 1)
     signatures = np.full(sets * size, nothing)

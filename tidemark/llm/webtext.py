@@ -29,6 +29,7 @@ SURE_PAGES = 6  # distinct pages that must agree before a block inside the artic
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
+CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg canvas".split())
 BESIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
 BESIDE_ROLE = re.compile(
@@ -176,7 +177,7 @@ def induce(pages: list[str]) -> dict:
         steps: dict[int, list[Node]] = {}
         first = aligned[0]
         for child in first.children:
-            if child.tag not in HIDDEN and child.tag not in INLINE and not _beside(child, False):
+            if child.tag in CONTAINERS and not _beside(child, False):
                 steps[id(child)] = [child]
         for other in aligned[1:]:
             for x, y in match(first, other)[1]:
@@ -186,7 +187,7 @@ def induce(pages: list[str]) -> dict:
         best = max(steps.values(), key=lambda nodes: sum(_weight(blocks(n), constant) for n in nodes), default=[])
         share = sum(_weight(blocks(n), constant) for n in best)
         articles = [n for n in steps.values() if n[0].tag in ("article", "main")]
-        if not best or first.tag == "article" or not articles and (share < 0.8 * total or not total):
+        if not best or first.tag == "article" or not articles and (share < 0.9 * total or not total):
             break
         best = max(articles, key=len) if articles else best
         same = [c for c in first.children if c.key == best[0].key]
