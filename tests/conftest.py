@@ -15,7 +15,8 @@ import pytest
 from tidemark.session import build_session
 
 TABLES = ("web_events", "devices", "event_payloads", "ip_locations", "teams", "games", "game_details",
-          "player_seasons", "actor_films", "matches", "match_details", "medals_matches_players")
+          "player_seasons", "actor_films", "matches", "match_details", "medals_matches_players",
+          "maps", "medals")
 
 
 def data_root() -> str:

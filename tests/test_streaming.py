@@ -67,28 +67,50 @@ def test_sessions_split_at_exactly_the_gap(spark, topic_dir, tmp_path):
     assert got == [("-", 1, gap), ("h1", 3, round(2 * gap - 0.002 + gap, 3)), ("h2", 1, gap), ("h2", 1, gap)]
 
 
-def test_window_restart_emits_each_window_once(spark, topic_dir, tmp_path):
+def _add(spark, data, records):
+    """One more file of the made-up topic, as a later delivery."""
+    spark.createDataFrame(records, EVENT_PAYLOADS).coalesce(1).write.mode("append").parquet(
+        f"{data}/event_payloads.parquet")
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_later_records_are_counted_once(spark, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", files_per_batch)
     records = [_record(i, 40 * i, host="h1" if i % 3 else None, referrer="r" if i % 2 else None)
-               for i in range(1, 40)]
-    data = topic_dir(records)
-    root = str(tmp_path / "w")
-    streams.run_tumbling_fan_out(spark, data, root, end_of_input=False)
-    first = spark.read.parquet(f"{root}/host_hits").count()
-    streams.run_tumbling_fan_out(spark, data, root, end_of_input=True)
-    resumed = spark.read.parquet(f"{root}/host_hits").drop("batch_id")
-    fresh = streams.tumbling_host_hits(spark, data, root=str(tmp_path / "fresh"))
-    assert first <= resumed.count()
-    progress = spark.read.parquet(f"{root}/progress").collect()
-    assert len(progress) == 4 and all(r.rows_dropped_by_watermark >= 0 for r in progress)
-    assert sum(r.input_rows for r in progress) > 0
-    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+               for i in range(1, 61)]
+    data, w, s, c = (str(tmp_path / name) for name in ("data", "w", "s", "c"))
+    _add(spark, data, records[:10])
+    _add(spark, data, records[10:20])
+    streams.tumbling_host_hits(spark, data, root=w)
+    assert streams.sessionize_ip_host(spark, data, root=s).agg({"num_events": "sum"}).first()[0] == 20
+    assert streams.referrer_channel_sessions(spark, data, root=c).count() == 1
+    _add(spark, data, records[20:])
+    hits = streams.tumbling_host_hits(spark, data, root=w).collect()
     expected = {}
-    for offset, _, ts, value in records:
+    for _, _, ts, value in records:
         host = json.loads(value)["host"]
         start = ts.replace(second=0, microsecond=0, minute=ts.minute - ts.minute % 5)
         expected[(start, host)] = expected.get((start, host), 0) + (host is not None)
-    got = {(r.window_start.replace(tzinfo=dt.timezone.utc), r.host): r.num_hits for r in fresh.collect()}
-    assert got == expected
+    assert {(r.window_start.replace(tzinfo=dt.timezone.utc), r.host): r.num_hits for r in hits} == expected
+    assert len(hits) == len(expected)
+    # No gap reaches five minutes, so there is one session for each host, over both runs.
+    sessions = streams.sessionize_ip_host(spark, data, root=s).collect()
+    assert sorted((r.host or "-", r.num_events) for r in sessions) == [("-", 20), ("h1", 40)]
+    channels = streams.referrer_channel_sessions(spark, data, root=c).collect()
+    assert sum(r.sessions * r.avg_events for r in channels) == 60
+    progress = spark.read.parquet(f"{w}/progress").collect()
+    assert len(progress) == 4 and sum(r.input_rows for r in progress) >= 120
+
+
+def test_copies_in_later_runs_are_left_out(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "events")
+    first = [_record(1, 0), _record(2, 5), (3, 0, T0, _record(1, 0)[3])]
+    _add(spark, data, first)
+    assert sorted(r.kafka_offset for r in streams.topic_event_dedup(spark, data, root=root).collect()) == [1, 2]
+    _add(spark, data, [(4, 0, T0, first[1][3]), _record(5, -4000), (6, 1, T0, first[1][3] + " ")])
+    for _ in range(2):
+        out = streams.topic_event_dedup(spark, data, root=root)
+        assert sorted(r.kafka_offset for r in out.collect()) == [1, 2, 5, 6]
 
 
 def test_geo_lookup_edges(spark):
@@ -141,21 +163,16 @@ def test_late_row_in_a_later_batch_is_dropped_and_reported(spark, tmp_path):
     for rows, mode in ((first, "overwrite"), (second, "append"), (late, "append")):
         spark.createDataFrame(rows, EVENT_PAYLOADS).coalesce(1).write.mode(mode).parquet(str(topic))
     root = str(tmp_path / "job")
-    raw = runner.with_end_of_input(spark, runner.read_topic_stream(spark, str(topic), max_files_per_trigger=1),
-                                   f"{root}/control")
+    raw = runner.read_topic_stream(spark, str(topic), max_files_per_trigger=1)
     good = dec.good_events(dec.decode_payloads(raw))
-    events = runner.drop_end_of_input(windows.watermark_late_events(good, "event_timestamp", "15 seconds"))
-    counts = windows.tumbling_counts(events, ["host"], "5 minutes")
+    counts = windows.tumbling_counts(windows.watermark_late_events(good), ["host"], "5 minutes")
     query = runner.start_query(counts, runner.batch_replacing_sink(f"{root}/out"), f"{root}/ck",
                                trigger={"availableNow": True})
     query.awaitTermination()
     assert runner.dropped_by_watermark(query) == 1
-    runner.mark_end_of_input(spark, f"{root}/control")
-    query = runner.start_query(counts, runner.batch_replacing_sink(f"{root}/out"), f"{root}/ck",
-                               trigger={"availableNow": True})
-    query.awaitTermination()
-    out = {r.window_start.replace(tzinfo=dt.timezone.utc): r.num_hits
-           for r in spark.read.parquet(f"{root}/out").collect()}
+    still_open = windows.open_tumbling_counts(runner.open_groups(spark, f"{root}/ck"), ["host"])
+    closed = spark.read.parquet(f"{root}/out").select(*still_open.columns)
+    out = {r.window_start.replace(tzinfo=dt.timezone.utc): r.num_hits for r in closed.union(still_open).collect()}
     on_time = {}
     for _, _, ts, _ in first + second:
         start = ts.replace(second=0, microsecond=0, minute=ts.minute - ts.minute % 5)

@@ -220,6 +220,28 @@ def growth_accounting_step(prev: DataFrame, today: DataFrame, day) -> DataFrame:
         d.alias("date"))
 
 
+def weekly_activity_step(prev: DataFrame, active: DataFrame, week: dt.date) -> DataFrame:
+    """Each user's first and latest active week, and the active week before the latest, from last
+    week's state and this week's active users."""
+    this = _lit_date(week)
+    j = prev.drop("week_start").join(active.select("user_id", F.lit(True).alias("_active")), "user_id", "full")
+    here = F.col("_active").isNotNull()
+    return j.select("user_id", F.coalesce("first_week", this).alias("first_week"),
+                    F.when(here, this).otherwise(F.col("last_week")).alias("last_week"),
+                    F.when(here, F.col("last_week")).otherwise(F.col("week_before")).alias("week_before"),
+                    this.alias("week_start"))
+
+
+def weekly_growth(states: DataFrame) -> DataFrame:
+    """Per week: users active, new, retained, back after a gap, and gone since the week before."""
+    week, last, gap = F.col("week_start"), F.col("last_week"), F.datediff("last_week", "week_before")
+    here = last == week
+    return states.groupBy("week_start").agg(
+        F.count_if(here).alias("active_users"), F.count_if(here & (F.col("first_week") == week)).alias("new_users"),
+        F.count_if(here & (gap == 7)).alias("retained_users"), F.count_if(here & (gap > 7)).alias("resurrected_users"),
+        F.count_if(F.datediff(week, last) == 7).alias("churned_users"))
+
+
 def growth_states(events: DataFrame, start, end, with_dates: bool = False) -> DataFrame:
     """Closed form of every day's growth state: per user the sorted active days, then one
     row per day from the first active day to ``end`` (an ``explode`` of the spine)."""

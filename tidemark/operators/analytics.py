@@ -156,3 +156,28 @@ def weekly_retention_cohorts(events: DataFrame, start, end) -> DataFrame:
     size = F.max(F.when(F.col("weeks_since_first") == 0, F.col("active_users"))).over(cohort)
     return active.select("cohort_week", "weeks_since_first", size.alias("cohort_users"), "active_users",
                          (F.col("active_users") / size).alias("retention"))
+
+
+def signup_attribution(events: DataFrame, signup_url: str = "/signup") -> DataFrame:
+    """Per referrer channel: sign-ups whose first, and whose last, outside touch it was.
+
+    A user signs up once, at the first hit on ``signup_url``. Touches are the user's hits up to then
+    from outside the site; at equal times the smaller channel counts, and without any it is
+    'Direct'. Sign-ups are one stored row per user, so a user with very many hits can be split.
+    """
+    known = events.where(F.col("user_id").isNotNull())
+    signups = stored(known.where(F.col("url") == signup_url).groupBy("user_id")
+                     .agg(F.min("event_time").alias("_signed_at")), "signups")
+    touches = (known.select("user_id", "event_time", normalize_referrer("referrer").alias("channel"))
+               .where(~F.col("channel").isin("", "On Site")))
+    time = F.unix_micros("event_time")
+    touched = (touches.join(signups, "user_id").where(F.col("event_time") <= F.col("_signed_at")).groupBy("user_id")
+               .agg(F.min(F.struct(time.alias("_t"), "channel")).alias("_first"),
+                    F.min(F.struct((-time).alias("_t"), "channel")).alias("_last")))
+
+    def touch(name, first, last):
+        return F.struct(F.coalesce(F.col(f"{name}.channel"), F.lit("Direct")).alias("channel"),
+                        F.lit(first).alias("_f"), F.lit(last).alias("_l"))
+
+    both = signups.join(touched, "user_id", "left").select(F.inline(F.array(touch("_first", 1, 0), touch("_last", 0, 1))))
+    return both.groupBy("channel").agg(F.sum("_f").alias("first_touch_signups"), F.sum("_l").alias("last_touch_signups"))

@@ -1,4 +1,4 @@
-"""Property-graph construction: vertices and edges as two DataFrames (built, not traversed)."""
+"""Property graphs: vertices and edges as two DataFrames, and distances over links."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import read_parquet, read_partition, write_partition
+
 
 def pick_row_by(df: DataFrame, key: str, order_col: str, cols: Sequence[str], largest: bool = True) -> DataFrame:
     """One row per key: the one with the largest (or smallest) ``order_col``, via ``max_by`` /
@@ -69,3 +71,30 @@ def cooccurrence_edges(rows: DataFrame, member: str, group: str, side: str, metr
         *([F.max(f"l_{name_col}").alias("subject_player_name"), F.max(f"r_{name_col}").alias("object_player_name")]
           if names is not None else []))
     return out
+
+
+def shared_group_links(rows: DataFrame, member: str, groups: Sequence[str]) -> DataFrame:
+    """Both directions of every distinct link between members that share a group, as (src, dst).
+    Sized like ``cooccurrence_edges``; members with a NULL in ``groups`` share nothing."""
+    members = rows.select(*groups, member).distinct()
+    return (members.withColumnRenamed(member, "src").join(members.withColumnRenamed(member, "dst"), list(groups))
+            .where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+
+
+def hops_from(links: DataFrame, start: DataFrame, path: str) -> DataFrame:
+    """The fewest links from the nodes of ``start`` (column ``node``) to every node in reach.
+
+    Breadth first: each round joins the newest nodes to their links and stores those not met
+    before under ``path/hops=<n>``, until a round finds none. Returns node and hops.
+    """
+    spark, schema = links.sparkSession, "node bigint, hops int"
+    hops, frontier = 0, start
+    while True:
+        write_partition(frontier, path, "hops", hops)
+        newest = read_partition(spark, path, "hops", hops, schema)
+        reached = read_parquet(spark, path, schema)
+        if newest.isEmpty():
+            return reached
+        frontier = (newest.join(links, F.col("node") == F.col("src")).select(F.col("dst").alias("node")).distinct()
+                    .join(reached, "node", "left_anti"))
+        hops += 1

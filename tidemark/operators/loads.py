@@ -87,9 +87,11 @@ class PeriodTable:
 def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str,
                  schema: str | T.StructType, step: Callable[[DataFrame, object], DataFrame],
                  initial: DataFrame | None = None, resume: bool = False,
-                 bucket_key: str | list[str] | None = None, buckets: int | None = None) -> list:
+                 bucket_key: str | list[str] | None = None, buckets: int | None = None,
+                 before: Callable = period_before) -> list:
     """Run ``step(previous_state, period)`` for each period in order, writing partition
-    ``column=period`` of ``table``. ``schema`` includes the partition column.
+    ``column=period`` of ``table``. ``schema`` includes the partition column, and ``before`` gives
+    the period that precedes another.
 
     The first period starts from the stored period before it, so one new day can be loaded onto
     a table by itself; only a table's very first period starts from ``initial`` or empty. It is
@@ -101,11 +103,11 @@ def fold_periods(spark: SparkSession, periods: Iterable, table: str, column: str
     done = []
     for period in periods:
         if not (resume and store.exists(period)):
-            before = done[-1] if done else period_before(period)
-            if done or store.exists(before):
-                previous = store.read(before)
+            last = done[-1] if done else before(period)
+            if done or store.exists(last):
+                previous = store.read(last)
             elif store.has_earlier(period):
-                raise ValueError(f"{column}={_render(before)} is missing from {table}; load it first")
+                raise ValueError(f"{column}={_render(last)} is missing from {table}; load it first")
             else:
                 previous = initial if initial is not None else empty(spark, schema)
             store.write(step(previous, period), period)

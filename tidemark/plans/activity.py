@@ -17,11 +17,11 @@ from tidemark.functions.columns import last_day, utc_date, utc_days
 from tidemark.operators import activity as act
 from tidemark.operators import analytics
 from tidemark.operators.enrich import device_activity_datelist, unique_devices
-from tidemark.operators.loads import PeriodTable, fold_periods, period_before, state_buckets
+from tidemark.operators.loads import PeriodFacts, PeriodTable, fold_periods, period_before, state_buckets
 from tidemark.session import new_location
 from tidemark.sources.catalog import parameterized_sql
-from tidemark.sources.files import (days_between, empty, read_parquet, read_partition, stage_by_day,
-                                    write_parquet)
+from tidemark.sources.files import (days_between, empty, read_parquet, read_partition,
+                                    read_table_or_none, stage_by_day, write_parquet)
 from tidemark.sources.tables import load
 
 START = dt.date(2023, 1, 1)
@@ -32,6 +32,7 @@ DATELIST_SCHEMA = "user_id bigint, dates_active array<date>, date date"
 BITS_SCHEMA = "user_id bigint, datelist_int bigint, date date"
 GROWTH_SCHEMA = ("user_id bigint, first_active_date date, last_active_date date, daily_active_state string, "
                  "weekly_active_state string, dates_active array<date>, date date")
+WEEKS_SCHEMA = "user_id bigint, first_week date, last_week date, week_before date, week_start date"
 DEVICE_MAP_SCHEMA = "user_id bigint, device_activity_datelist map<string,array<date>>, date date"
 HOSTS_SCHEMA = "host string, host_activity_datelist array<date>, run_date date"
 SITE_HITS_SCHEMA = ("user_id bigint, hit_array array<bigint>, month_start date, first_found_date date, "
@@ -300,6 +301,31 @@ def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date =
         "dates_active", "date")
 
 
+def weekly_growth_report(spark: SparkSession, data_dir: str, start: dt.date | None = None,
+                         as_of: dt.date | None = None, table: str | None = None) -> DataFrame:
+    """Users active, new, retained, resurrected and churned per week (Monday to Sunday, UTC).
+
+    ``start`` and ``as_of`` are Mondays, by default of the first and the last week with an active
+    user. With a ``table`` of earlier weeks and ``start`` at the newest, only that week is read and
+    loaded; loading a week again replaces it. Without events there are no rows.
+    """
+    events = load(spark, data_dir, "web_events").where(F.col("user_id").isNotNull())
+    week = F.trunc(utc_date("event_time"), "week")
+    if start is None or as_of is None:
+        first, last = events.select(F.min(week), F.max(week)).first()
+        start, as_of = start or first, as_of or last
+    table = table or new_location(spark, "weekly_activity")
+    if start is not None:
+        in_range = utc_days("event_time", start, as_of + dt.timedelta(days=6))
+        active = PeriodFacts(events.where(in_range).select("user_id", week.alias("week_start")).distinct(),
+                             new_location(spark, "active_weeks"), "week_start")
+        fold_periods(spark, days_between(start, as_of)[::7], table, "week_start", WEEKS_SCHEMA,
+                     lambda prev, w: act.weekly_activity_step(prev, active.period(w), w), bucket_key="user_id",
+                     buckets=state_buckets(spark), before=lambda w: w - dt.timedelta(days=7))
+    states = read_table_or_none(spark, table, WEEKS_SCHEMA)
+    return act.weekly_growth(empty(spark, WEEKS_SCHEMA) if states is None else states)
+
+
 def retention_curve(spark: SparkSession, data_dir: str, start: dt.date = START,
                     as_of: dt.date = AS_OF) -> DataFrame:
     """Share of users active by days since their first activity, cohorts pooled."""
@@ -498,6 +524,20 @@ growth AS (
 
 USERS_GROWTH_ACCOUNTING_SQL = f"WITH {_USER_DAYS}, {_GROWTH} SELECT * FROM growth"
 
+WEEKLY_GROWTH_REPORT_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week FROM web_events
+           WHERE user_id IS NOT NULL),
+w AS (SELECT CAST(unnest(range(min(week), max(week) + 1, INTERVAL 7 DAY)) AS DATE) AS week_start FROM u),
+p AS (SELECT *, lag(week) OVER (PARTITION BY user_id ORDER BY week) AS before,
+             lead(week) OVER (PARTITION BY user_id ORDER BY week) AS after FROM u),
+c AS (SELECT week + 7 AS week_start, count(*) AS churned FROM p
+      WHERE after IS NULL OR after > week + 7 GROUP BY 1)
+SELECT w.week_start, count(p.user_id) AS active_users, count(p.user_id) FILTER (WHERE before IS NULL) AS new_users,
+       count(*) FILTER (WHERE before = week - 7) AS retained_users,
+       count(*) FILTER (WHERE before < week - 7) AS resurrected_users, coalesce(max(c.churned), 0) AS churned_users
+FROM w LEFT JOIN p ON p.week = w.week_start LEFT JOIN c USING (week_start) GROUP BY w.week_start
+"""
+
 RETENTION_CURVE_SQL = f"""
 WITH {_USER_DAYS}, {_GROWTH}
 SELECT CAST(date - first_active_date AS INTEGER) AS days_since_first_active,

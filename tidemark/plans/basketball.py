@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import facts, graph
 from tidemark.operators.analytics import top_k
 from tidemark.session import new_location
-from tidemark.sources.files import read_parquet, write_parquet
+from tidemark.sources.files import read_parquet, stored, write_parquet
 from tidemark.sources.tables import load
 
 BOX_KEY = ["game_id", "team_id", "player_id"]
@@ -179,6 +179,20 @@ def player_player_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                         "edge_type", "num_games", "left_points", "right_points")
 
 
+def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: teammates, and the fewest teammate links to the player who has the most.
+    Players whom no chain of teammates connects to that player have a NULL separation."""
+    details = load(spark, data_dir, "game_details")
+    links = stored(graph.shared_group_links(details, "player_id", ["game_id", "team_abbreviation"]), "teammates")
+    counts = links.groupBy(F.col("src").alias("player_id")).agg(F.count(F.lit(1)).alias("teammates"))
+    players = stored(details.select("player_id").distinct().join(counts, "player_id", "left")
+                     .select("player_id", F.coalesce("teammates", F.lit(0)).cast("bigint").alias("teammates")), "players")
+    start = top_k(players, [F.col("teammates").desc(), "player_id"], 1).select(F.col("player_id").alias("node"))
+    hops = graph.hops_from(links, start, new_location(spark, "separation"))
+    return players.join(hops.select(F.col("node").alias("player_id"), F.col("hops").alias("separation")),
+                        "player_id", "left")
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _BOX = """
@@ -294,5 +308,17 @@ JOIN n ln ON ln.player_id = l.player_id JOIN n rn ON rn.player_id = r.player_id
 GROUP BY ALL
 """
 
+TEAMMATE_SEPARATION_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT game_id, team_abbreviation, player_id FROM game_details),
+l AS (SELECT DISTINCT a.player_id AS src, b.player_id AS dst FROM d a JOIN d b
+      ON a.game_id = b.game_id AND a.team_abbreviation = b.team_abbreviation AND a.player_id <> b.player_id),
+p AS (SELECT player_id, count(l.dst) AS teammates FROM (SELECT DISTINCT player_id FROM d) q
+      LEFT JOIN l ON l.src = q.player_id GROUP BY player_id),
+r(node, hops) AS (SELECT * FROM (SELECT player_id, 0 FROM p ORDER BY teammates DESC, player_id LIMIT 1)
+                  UNION SELECT l.dst, r.hops + 1 FROM r JOIN l ON l.src = r.node WHERE r.hops < 12),
+h AS (SELECT node, min(hops) AS separation FROM r GROUP BY node)
+SELECT p.player_id, p.teammates, h.separation FROM p LEFT JOIN h ON h.node = p.player_id
+"""
+
 MAP_COLUMNS = {"team_vertices_map": ("properties",)}
 JSON_COLUMNS = {"team_vertices_json": ("properties",), "player_game_edges": ("properties",)}

@@ -3,11 +3,13 @@ the bucketed star join and the reports read from it."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.operators.analytics import top_k
 from tidemark.session import new_location
 from tidemark.sources.tables import load
@@ -108,6 +110,54 @@ def top_map_for_medal(spark: SparkSession, data_dir: str, k: int = 1) -> DataFra
     return top_k(per, [F.col("num_awards").desc(), F.col("mapid").asc_nulls_last()], k)
 
 
+def map_medal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medals earned per match by map and medal name, and that rate against all maps.
+
+    Ids without a name fall into one NULL group; medal rows of unknown matches are left out.
+    """
+    maps = load(spark, data_dir, "maps").withColumnRenamed("name", "map_name")
+    medals = load(spark, data_dir, "medals").withColumnRenamed("name", "medal_name")
+    matches = load(spark, data_dir, "matches").join(maps, "mapid", "left").select("match_id", "map_name")
+    played = matches.groupBy("map_name").agg(F.count(F.lit(1)).alias("matches_played"))
+    earned = (load(spark, data_dir, "medals_matches_players").join(matches, "match_id")
+              .join(medals, "medal_id", "left").groupBy("map_name", "medal_name")
+              .agg(F.sum("count").alias("medals_earned"), F.count_distinct("player_gamertag").alias("players")))
+    rates = (earned.join(played.withColumnRenamed("map_name", "_map"), F.col("map_name").eqNullSafe(F.col("_map")))
+             .withColumn("medals_per_match", F.col("medals_earned") / F.col("matches_played")))
+    everywhere = F.sum("medals_earned").over(Window.partitionBy("medal_name")) / matches.agg(F.count(F.lit(1))).scalar()
+    return rates.select("map_name", "medal_name", "medals_earned", "players", "matches_played", "medals_per_match",
+                        F.try_divide("medals_per_match", everywhere).alias("lift"))
+
+
+def store_matches_by_day(spark: SparkSession, data_dir: str, name: str, buckets: int = BUCKETS) -> DataFrame:
+    """Matches as catalog table ``name``: partitioned by UTC day, bucketed on match_id within it."""
+    matches = load(spark, data_dir, "matches").withColumn("match_date", utc_date("completion_date"))
+    (matches.repartition("match_date", F.pmod(F.hash("match_id"), F.lit(buckets)))
+     .write.mode("overwrite").format("parquet").partitionBy("match_date").bucketBy(buckets, "match_id")
+     .sortBy("match_id").option("path", new_location(spark, "matches_by_day")).saveAsTable(name))
+    return spark.table(name)
+
+
+def player_daily_performance(spark: SparkSession, data_dir: str, day: dt.date | None = None,
+                             table: str | None = None) -> DataFrame:
+    """Matches, wins, kills, deaths and their ratio per player and day.
+
+    ``table`` names matches stored by ``store_matches_by_day``; without it they are stored first.
+    With ``day`` only that day's partition of it is read.
+    """
+    matches = spark.table(table) if table else store_matches_by_day(
+        spark, data_dir, f"matches_by_day_{uuid.uuid4().hex[:10]}")
+    if day is not None:
+        matches = matches.where(F.col("match_date") == F.lit(day))
+    per_match = load(spark, data_dir, "match_details").groupBy("match_id", "player_gamertag").agg(
+        F.count_if(F.col("did_win") == 1).alias("_wins"), F.sum("player_total_kills").alias("_kills"),
+        F.sum("player_total_deaths").alias("_deaths"))
+    daily = (per_match.join(matches.select("match_id", "match_date"), "match_id").groupBy("match_date", "player_gamertag")
+             .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("_wins") > 0).alias("wins"),
+                  F.sum("_kills").alias("kills"), F.sum("_deaths").alias("deaths")))
+    return daily.withColumn("kd_ratio", F.try_divide("kills", "deaths"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _STAR = """
@@ -129,6 +179,28 @@ SELECT player_gamertag, avg(player_total_kills) AS avg_kills, count(playlist_id)
 FROM star GROUP BY player_gamertag
 """
 
+MAP_MEDAL_RATES_SQL = """
+WITH m AS (SELECT match_id, name AS map_name FROM matches LEFT JOIN maps USING (mapid)),
+p AS (SELECT map_name, count(*) AS matches_played FROM m GROUP BY map_name),
+e AS (SELECT m.map_name, medals.name AS medal_name, CAST(sum(x.count) AS BIGINT) AS medals_earned,
+             count(DISTINCT x.player_gamertag) AS players
+      FROM medals_matches_players x JOIN m USING (match_id) LEFT JOIN medals USING (medal_id) GROUP BY ALL),
+r AS (SELECT e.*, p.matches_played, medals_earned / matches_played AS medals_per_match,
+             sum(medals_earned) OVER (PARTITION BY medal_name) / (SELECT count(*) FROM matches) AS everywhere
+      FROM e JOIN p ON e.map_name IS NOT DISTINCT FROM p.map_name)
+SELECT map_name, medal_name, medals_earned, players, matches_played, medals_per_match,
+       CASE WHEN everywhere <> 0 THEN medals_per_match / everywhere END AS lift
+FROM r
+"""
+
+PLAYER_DAILY_PERFORMANCE_SQL = """
+SELECT CAST(timezone('UTC', completion_date) AS DATE) AS match_date, player_gamertag,
+       count(DISTINCT match_id) AS matches, count(DISTINCT match_id) FILTER (WHERE did_win = 1) AS wins,
+       CAST(sum(player_total_kills) AS BIGINT) AS kills, CAST(sum(player_total_deaths) AS BIGINT) AS deaths,
+       CASE WHEN deaths <> 0 THEN kills / deaths END AS kd_ratio
+FROM match_details JOIN matches USING (match_id) GROUP BY 1, 2
+"""
+
 TOP_PLAYER_AVG_KILLS_SQL = """
 SELECT player_gamertag, avg(player_total_kills) AS avg_kills FROM match_details
 WHERE player_total_kills IS NOT NULL GROUP BY player_gamertag ORDER BY avg_kills DESC, player_gamertag LIMIT 1

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.graph import pick_row_by
 from tidemark.session import new_location, shared_root
+from tidemark.sources.files import read_table_or_none
 from tidemark.sources.tables import load, table_path
 from tidemark.streaming import decode as dec
 from tidemark.streaming import runner, windows
@@ -22,6 +24,9 @@ BOUNDED = {"availableNow": True}
 WATERMARK = "15 seconds"
 WINDOW = "5 minutes"
 SESSION_GAP_SECONDS = 300
+# Topic files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
+HOST, HOST_REFERRER, VISITOR = ["host"], ["host", "referrer"], ["ip", "host"]
 # Hosts whose sessions are averaged: a domain suffix, and an explicit list.
 SESSION_HOST_SUFFIX = "quillfeather.io"
 SESSION_HOSTS = ("www.quillfeather.io", "blog.quillfeather.io", "learn.tidepoolhq.com")
@@ -32,6 +37,9 @@ PROCESSED_SCHEMA = ("kafka_offset bigint, ip string, event_timestamp timestamp,
                     "url string, geodata string")
 HOST_HITS_SCHEMA = "window_start timestamp, host string, num_hits bigint"
 HOST_REFERRER_HITS_SCHEMA = "window_start timestamp, host string, referrer string, num_hits bigint"
+DELIVERED_COLUMNS = ("kafka_offset", "url", "referrer", "user_agent", "host", "ip", "headers", "event_timestamp")
+DELIVERED_SCHEMA = ("digest string, kafka_offset bigint, url string, referrer string, user_agent string, host string, "
+                    "ip string, headers string, event_timestamp timestamp")
 SESSIONS_SCHEMA = "ip string, host string, session_start timestamp, session_end timestamp, num_events bigint"
 
 
@@ -39,20 +47,14 @@ def _topic(data_dir: str) -> str:
     return table_path(data_dir, "event_payloads")
 
 
-def _source(spark, data_dir, root, end_of_input: bool):
-    """The topic plus the job's control folder. With ``end_of_input`` (a bounded replay) the
-    end-of-input record is appended, so every open window closes in this run."""
-    control = f"{root}/control"
-    raw = runner.with_end_of_input(spark, runner.read_topic_stream(spark, _topic(data_dir)), control)
-    if end_of_input:
-        runner.mark_end_of_input(spark, control)
-    return raw
+def _read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runner.read_topic_stream(spark, _topic(data_dir), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_decode(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED) -> str:
     """Decode the topic; good records to ``<root>/out/events``, the rest (offset and raw
     value) to ``<root>/out/quarantine``."""
-    decoded = dec.decode_payloads(runner.read_topic_stream(spark, _topic(data_dir)))
+    decoded = dec.decode_payloads(_read(spark, data_dir))
     sink = runner.batch_replacing_sink(f"{root}/out", lambda b: {"events": dec.good_events(b),
                                                                  "quarantine": dec.quarantined(b)})
     query = runner.start_query(decoded, sink, f"{root}/checkpoint", trigger=trigger)
@@ -70,7 +72,7 @@ def decode_event_payloads(spark: SparkSession, data_dir: str, root: str | None =
 def run_geo_enrichment(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED) -> str:
     """Stateless enrichment: each good record gets its location, appended to the processed
     events sink (a replayed batch replaces its output) and published as JSON records."""
-    good = dec.good_events(dec.decode_payloads(runner.read_topic_stream(spark, _topic(data_dir))))
+    good = dec.good_events(dec.decode_payloads(_read(spark, data_dir)))
     ranges = load(spark, data_dir, "ip_locations")
     processed = geo_lookup_join(good, "ip", ranges).select(
         "kafka_offset", "ip", "event_timestamp", "referrer", "host", "url", "geodata")
@@ -88,50 +90,84 @@ def stream_geo_enrichment(spark: SparkSession, data_dir: str, root: str | None =
     return runner.read_sink(spark, f"{root}/out/processed_events", PROCESSED_SCHEMA)
 
 
-def _watermarked(spark, data_dir, root, end_of_input):
-    good = dec.good_events(dec.decode_payloads(_source(spark, data_dir, root, end_of_input)))
-    return runner.drop_end_of_input(windows.watermark_late_events(good, "event_timestamp", WATERMARK))
+def run_event_dedup(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED) -> str:
+    """Append each event of the topic once to ``<root>/events``, whenever its copies arrive.
+
+    A copy has the same payload text, known by its SHA-256. Each batch keeps the first delivery
+    and leaves out what earlier batches stored, so nothing is held in streaming state and no
+    copy can come too late. A repeated batch replaces its own output.
+    """
+    table = f"{root}/events"
+    good = dec.decode_payloads(_read(spark, data_dir)).where("good").select(
+        *DELIVERED_COLUMNS, F.sha2("value", 256).alias("digest"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        events = pick_row_by(batch, "digest", "kafka_offset", DELIVERED_COLUMNS, largest=False)
+        stored = read_table_or_none(batch.sparkSession, table, DELIVERED_SCHEMA + ", batch_id bigint")
+        if stored is not None:
+            events = events.join(stored.where(F.col("batch_id") < batch_id).select("digest"), "digest", "left_anti")
+        events.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    runner.start_query(good, append_new, f"{root}/checkpoint", trigger=trigger).awaitTermination()
+    return root
+
+
+def topic_event_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every well-formed event of the topic exactly once, although some are delivered again."""
+    root = run_event_dedup(spark, data_dir, root or new_location(spark, "topic_events"))
+    return runner.read_sink(spark, f"{root}/events", DELIVERED_SCHEMA).drop("digest")
+
+
+def _watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    good = dec.good_events(dec.decode_payloads(_read(spark, data_dir)))
+    return windows.watermark_late_events(good, "event_timestamp", WATERMARK)
+
+
+def _with_open(spark: SparkSession, sink: str, schema: str, checkpoint: str, still_open, keys) -> DataFrame:
+    """What a job has appended, and what its state still holds open."""
+    closed = runner.read_sink(spark, sink, schema)
+    state = runner.open_groups(spark, checkpoint)
+    return closed if state is None else closed.unionByName(still_open(state, keys))
 
 
 def run_tumbling_fan_out(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                         end_of_input: bool = True, state_partitions: int | None = None) -> str:
+                         state_partitions: int | None = None) -> str:
     """One decoded, watermarked source feeding two window aggregations, each with its own
     sink and checkpoint; each window is appended once, when the watermark closes it.
     ``state_partitions`` fixes the number of state partitions."""
-    events = _watermarked(spark, data_dir, root, end_of_input)
-    host = windows.tumbling_counts(events, ["host"], WINDOW)
-    referrer = windows.tumbling_counts(events, ["host", "referrer"], WINDOW)
+    events = _watermarked(spark, data_dir)
+    jobs = {"host_hits": HOST, "host_referrer_hits": HOST_REFERRER}
     with runner.stream_settings(spark, state_partitions):
-        queries = [
-            runner.start_query(host, runner.batch_replacing_sink(f"{root}/host_hits"),
-                               f"{root}/checkpoints/host_hits", trigger=trigger),
-            runner.start_query(referrer, runner.batch_replacing_sink(f"{root}/host_referrer_hits"),
-                               f"{root}/checkpoints/host_referrer_hits", trigger=trigger),
-        ]
+        queries = [runner.start_query(windows.tumbling_counts(events, keys, WINDOW),
+                                      runner.batch_replacing_sink(f"{root}/{name}"),
+                                      f"{root}/checkpoints/{name}", trigger=trigger)
+                   for name, keys in jobs.items()]
     runner.await_all(queries)
-    for name, q in zip(("host_hits", "host_referrer_hits"), queries):
-        runner.record_progress(spark, q, f"{root}/progress", name)
+    for name, query in zip(jobs, queries):
+        runner.record_progress(spark, query, f"{root}/progress", name)
     return root
 
 
 def tumbling_host_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Hits per host in 5-minute event-time windows (15-second watermark)."""
+    """Hits per host in 5-minute event-time windows (15-second watermark). Given the ``root`` of an
+    earlier run, it goes on with the records that have arrived since."""
     root = run_tumbling_fan_out(spark, data_dir, root or new_location(spark, "tumbling_hits"))
-    return runner.read_sink(spark, f"{root}/host_hits", HOST_HITS_SCHEMA)
+    return _with_open(spark, f"{root}/host_hits", HOST_HITS_SCHEMA, f"{root}/checkpoints/host_hits",
+                      windows.open_tumbling_counts, HOST)
 
 
 def tumbling_host_referrer_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hits per host and referrer in 5-minute event-time windows (15-second watermark)."""
     root = run_tumbling_fan_out(spark, data_dir, root or new_location(spark, "tumbling_hits"))
-    return runner.read_sink(spark, f"{root}/host_referrer_hits", HOST_REFERRER_HITS_SCHEMA)
+    return _with_open(spark, f"{root}/host_referrer_hits", HOST_REFERRER_HITS_SCHEMA,
+                      f"{root}/checkpoints/host_referrer_hits", windows.open_tumbling_counts, HOST_REFERRER)
 
 
 def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict | None = BOUNDED,
-                   end_of_input: bool = True, state_partitions: int | None = None) -> str:
+                   state_partitions: int | None = None) -> str:
     """Sessions per (ip, host) with a 5-minute gap, appended once each when closed.
     ``state_partitions`` fixes the number of state partitions."""
-    events = _watermarked(spark, data_dir, root, end_of_input)
-    sessions = windows.sessionize(events, ["ip", "host"], SESSION_GAP_SECONDS)
+    sessions = windows.sessionize(_watermarked(spark, data_dir), VISITOR, SESSION_GAP_SECONDS)
     with runner.stream_settings(spark, state_partitions):
         query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),
                                    f"{root}/checkpoint", trigger=trigger)
@@ -141,8 +177,16 @@ def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict
 
 
 def sessionize_ip_host(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Sessions per (ip, host). Given the ``root`` of an earlier run, it goes on with the records
+    that have arrived since."""
     root = run_sessionize(spark, data_dir, root or new_location(spark, "sessions"))
-    return runner.read_sink(spark, f"{root}/sessions", SESSIONS_SCHEMA)
+    return _with_open(spark, f"{root}/sessions", SESSIONS_SCHEMA, f"{root}/checkpoint", windows.open_sessions, VISITOR)
+
+
+def referrer_channel_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Sessions per referrer channel of their first event. The stream decodes new records into a
+    stored table and the report reads that, so records count however late they arrive."""
+    return windows.channel_sessions(decode_event_payloads(spark, data_dir, root), VISITOR, SESSION_GAP_SECONDS)
 
 
 def avg_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +270,30 @@ sessions AS (SELECT ip, host, min(event_timestamp) AS session_start,
 
 SESSIONIZE_IP_HOST_SQL = f"WITH {_SESSIONS} SELECT * FROM sessions"
 
+TOPIC_EVENT_DEDUP_SQL = f"""
+WITH {_GOOD},
+firsts AS (SELECT min(kafka_offset) AS kafka_offset FROM event_payloads GROUP BY value)
+SELECT kafka_offset, url, referrer, user_agent, host, ip, headers, event_timestamp
+FROM good SEMI JOIN firsts USING (kafka_offset)
+"""
+
+REFERRER_CHANNEL_SESSIONS_SQL = f"""
+WITH {_GOOD},
+o AS (SELECT *, lag(event_timestamp) OVER w AS prior
+      FROM good WINDOW w AS (PARTITION BY ip, host ORDER BY event_timestamp, kafka_offset)),
+n AS (SELECT *, count(*) FILTER (WHERE prior IS NULL OR event_timestamp - prior >= INTERVAL 5 MINUTE)
+                OVER (PARTITION BY ip, host ORDER BY event_timestamp, kafka_offset) AS sid FROM o),
+s AS (SELECT first(referrer ORDER BY event_timestamp, kafka_offset) AS referrer, count(*) AS events,
+             (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1e6 AS seconds
+      FROM n GROUP BY ip, host, sid)
+SELECT CASE WHEN referrer LIKE '%linkedin%' THEN 'Linkedin' WHEN referrer LIKE '%t.co%' THEN 'Twitter'
+            WHEN referrer LIKE '%google%' THEN 'Google' WHEN referrer LIKE '%lnkd%' THEN 'Linkedin'
+            WHEN referrer LIKE '%quillfeather%' OR referrer LIKE '%tidepoolhq%' THEN 'On Site'
+            ELSE referrer END AS referrer_channel,
+       count(*) AS sessions, avg(events) AS avg_events, avg(seconds) AS avg_duration_seconds
+FROM s GROUP BY 1
+"""
+
 AVG_SESSION_EVENTS_SQL = f"""
 WITH {_SESSIONS}
 SELECT avg(num_events) AS avg_events_per_session FROM sessions WHERE host LIKE '%quillfeather.io'

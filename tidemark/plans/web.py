@@ -94,6 +94,11 @@ def url_funnel_conversion(spark: SparkSession, data_dir: str, goal: str = "/api/
     return analytics.funnel_conversion(_events(spark, data_dir), goal, min_hits)
 
 
+def signup_attribution(spark: SparkSession, data_dir: str, signup_url: str = "/signup") -> DataFrame:
+    """Sign-ups per referrer channel, by the channel a user came through first and last before it."""
+    return analytics.signup_attribution(_events(spark, data_dir), signup_url)
+
+
 def host_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (month, host): hits and visitor set."""
     return analytics.host_monthly_summary(_events(spark, data_dir))
@@ -256,6 +261,22 @@ FROM scored WHERE counted GROUP BY url
 HAVING count(*) FILTER (WHERE converted) > 0 AND count(*) > 100
 """
 
+SIGNUP_ATTRIBUTION_SQL = """
+WITH s AS (SELECT user_id, min(event_time) AS signed_at FROM web_events
+           WHERE user_id IS NOT NULL AND url = '/signup' GROUP BY user_id),
+c AS (SELECT user_id, event_time,
+             CASE WHEN referrer LIKE '%linkedin%' THEN 'Linkedin' WHEN referrer LIKE '%t.co%' THEN 'Twitter'
+                  WHEN referrer LIKE '%google%' THEN 'Google' WHEN referrer LIKE '%lnkd%' THEN 'Linkedin'
+                  WHEN referrer LIKE '%quillfeather%' OR referrer LIKE '%tidepoolhq%' THEN 'On Site'
+                  ELSE referrer END AS channel FROM web_events),
+t AS (SELECT s.user_id, coalesce(first(channel ORDER BY event_time, channel), 'Direct') AS first_touch,
+             coalesce(first(channel ORDER BY event_time DESC, channel), 'Direct') AS last_touch
+      FROM s LEFT JOIN c ON c.user_id = s.user_id AND c.event_time <= s.signed_at AND channel NOT IN ('', 'On Site')
+      GROUP BY s.user_id)
+SELECT channel, CAST(sum(f) AS BIGINT) AS first_touch_signups, CAST(sum(l) AS BIGINT) AS last_touch_signups
+FROM (SELECT first_touch AS channel, 1 AS f, 0 AS l FROM t UNION ALL SELECT last_touch, 0, 1 FROM t) GROUP BY channel
+"""
+
 HOST_MONTHLY_SUMMARY_SQL = f"""
 SELECT CAST(date_trunc('month', {_DAY}) AS DATE) AS month_start, host, count(*) AS hit_count,
        coalesce(list_sort(list(DISTINCT user_id) FILTER (WHERE user_id IS NOT NULL)), []) AS unique_visitors

@@ -9,23 +9,15 @@ connector is on the classpath.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.files import read_table_or_none
+from tidemark.sources.files import empty, path_exists, read_table_or_none
 from tidemark.sources.tables import EVENT_PAYLOADS
 
-# An event time far beyond any real event. Appended once at the end of a bounded replay,
-# it advances the watermark past every open window so each is emitted (the end-of-input
-# watermark a bounded source gives); the sentinel row itself is filtered out.
-END_OF_INPUT = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
-END_OF_INPUT_TEXT = "9999-12-31T00:00:00.000Z"
-
-
 def read_topic_stream(spark: SparkSession, path: str, schema: str = EVENT_PAYLOADS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the message files under ``path``; a single file is read through its folder
@@ -63,25 +55,13 @@ def write_kafka_stream(df: DataFrame, options: dict[str, str], checkpoint: str):
             .options(**options).option("checkpointLocation", checkpoint).start())
 
 
-def with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str,
-                      schema: str = EVENT_PAYLOADS) -> DataFrame:
-    """Union the topic with a control folder that receives the end-of-input record."""
-    if read_table_or_none(spark, control_dir, schema) is None:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(control_dir)
-    return stream.unionByName(spark.readStream.schema(schema).parquet(control_dir))
-
-
-def mark_end_of_input(spark: SparkSession, control_dir: str) -> None:
-    """Append the end-of-input record for a bounded replay."""
-    value = '{"event_time": "%s"}' % END_OF_INPUT_TEXT
-    row = [(-1, -1, dt.datetime.now(dt.timezone.utc), value)]
-    spark.createDataFrame(row, EVENT_PAYLOADS).write.mode("append").parquet(control_dir)
-
-
-def drop_end_of_input(df: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """Remove the end-of-input record after the watermark has seen it. The filter refers to
-    the event-time column, so the optimizer keeps it above the watermark."""
-    return df.where(F.col(ts) < F.lit(END_OF_INPUT))
+def open_groups(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """Keys and values that a stateful query still holds after its last batch, or None before its
+    first. Together with the appended rows they are the result of a bounded run, while the
+    checkpoint stays as it is: the next run goes on with the same groups."""
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return None
+    return spark.read.format("statestore").load(checkpoint).select("key", "value")
 
 
 def batch_replacing_sink(path: str, transform: Callable[[DataFrame], dict[str, DataFrame]] | None = None):
@@ -123,7 +103,7 @@ def await_all(queries) -> None:
 
 
 def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    """Rows the query's stateful operators dropped as late, over the progress it has kept."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
@@ -140,11 +120,10 @@ def record_progress(spark: SparkSession, query, path: str, job: str) -> None:
      .write.mode("append").parquet(path))
 
 
-def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    return reader.parquet(path).drop("batch_id")
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a sink; no rows before the first batch."""
+    rows = read_table_or_none(spark, path, schema + ", batch_id bigint")
+    return empty(spark, schema) if rows is None else rows.drop("batch_id")
 
 
 @contextmanager
