@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date, utc_days
@@ -267,17 +267,24 @@ def growth_states(events: DataFrame, start, end, with_dates: bool = False) -> Da
 def active_user_counts(events: DataFrame, start, end, windows=(1, 7, 30)) -> DataFrame:
     """Per day: users active that day and in the trailing 7 and 30 days (inclusive).
 
-    Each distinct (user, active day) is expanded to the days it counts for (at most the
-    longest window), keeping the smallest lag per (user, day); counts per day follow. Linear
-    in distinct user-days, with no per-day scan of history and no wide group.
+    An active day counts its user from that day until the window has passed or the user's next
+    active day takes over. Each adds one to its first day's total and takes one from the day after
+    its last, so only one row per day leaves a task; a running sum over the days gives the counts.
     """
-    longest = max(windows)
-    days = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, end))
-            .select("user_id", utc_date("event_time").alias("_d")).distinct())
-    spread = (days.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("_lag"), "_d")
-              .select("user_id", "_lag", F.date_add("_d", F.col("_lag")).alias("date"))
-              .where(F.col("date") <= _lit_date(end)))
-    nearest = spread.groupBy("date", "user_id").agg(F.min("_lag").alias("_lag"))
     names = {1: "daily_active_users", 7: "weekly_active_users", 30: "monthly_active_users"}
-    return nearest.groupBy("date").agg(
-        *[F.count_if(F.col("_lag") < w).alias(names.get(w, f"active_users_{w}d")) for w in windows])
+    cols = [names.get(w, f"active_users_{w}d") for w in windows]
+    days = (events.where(F.col("user_id").isNotNull() & utc_days("event_time", start, end))
+            .select("user_id", utc_date("event_time").alias("_d")).distinct()
+            .withColumn("_next", F.lead("_d").over(Window.partitionBy("user_id").orderBy("_d"))))
+
+    def change(day: Column, window: int, by: int) -> Column:
+        return F.struct(day.alias("date"), *[F.lit(by if w == window else 0).alias(c) for w, c in zip(windows, cols)])
+
+    changes = [x for w in windows for x in (change(F.col("_d"), w, 1),
+                                            change(F.least("_next", F.date_add("_d", w)), w, -1))]
+    daily = days.select(F.inline(F.array(*changes))).groupBy("date").agg(*[F.sum(c).alias(c) for c in cols])
+    calendar = Window.partitionBy(F.lit(1)).orderBy("date")  # one row per day
+    last = F.least(F.date_sub(F.lead("date").over(calendar), 1), _lit_date(end))
+    totals = daily.select("date", last.alias("_last"), *[F.sum(c).over(calendar).alias(c) for c in cols])
+    return (totals.where((F.col(cols[-1]) > 0) & (F.col("date") <= F.col("_last")))
+            .select(F.explode(F.sequence("date", "_last")).alias("date"), *cols))

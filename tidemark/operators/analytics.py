@@ -10,6 +10,7 @@ from tidemark.functions.columns import normalize_referrer, utc_date, utc_days
 from tidemark.operators.enrich import unique_devices
 from tidemark.sources.files import stored
 
+
 def top_k(df: DataFrame, order: list, k: int = 1) -> DataFrame:
     """The first k rows under a total order (callers break ties on their key columns);
     planned as a distributed take-ordered (each task keeps its k best), not a global sort."""
