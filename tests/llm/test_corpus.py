@@ -155,6 +155,21 @@ def test_main_text_of_odd_pages(spark):
     assert got[4].text.startswith("H4 a") and got[5].text == got[6].text == "" and got[5].n_chars == 0
 
 
+def _texts(spark, pages, url="http://h.example/{}"):
+    df = spark.createDataFrame([(i, url.format(i), p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in webtext.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_names_do_not_remove_a_wrapper_of_the_text(spark):
+    # Made-up pages whose body, article or outer element is named after a part that stands beside the text.
+    story = "long story {0} " * 9
+    for page in ("<body class='has-sidebar'><div>{}</div><div class='sidebar'>x {}</div></body>",
+                 "<body><article class='no-sidebar share'><p>{}</p></article><div class='related'>x {}</div></body>",
+                 "<body><div class='page widget'><p>{}</p><div class='comments'>x {}</div></div></body>"):
+        pages = [page.format(story.format(i), i) for i in range(3)]
+        assert _texts(spark, pages) == [story.format(i).strip() for i in range(3)]
+
+
 def test_mix_meets_weights_and_repetition(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 6 < 4, 'big', IF(id % 6 = 4, 'small', null)) AS source", "10 AS n")
     mixed = mixing.mix_sources(docs, F.col("n"), max_repeats=1.5)

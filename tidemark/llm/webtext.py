@@ -7,7 +7,8 @@ subtree that holds most of the varying running text, and the constant blocks ins
 of the host is then aligned with that path, and the text below it is the page's main text.
 
 Elements whose role is never article text (menus, footers, forms, adverts, comments and the like)
-are left out wherever they stand, as their text often varies from page to page.
+are left out wherever they stand, as their text often varies from page to page. A name alone does
+not decide this for an element that holds most of a page's text: that is a wrapper.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "strike strong sub sup time tt u var".split())
 CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg canvas".split())
+WHOLE = frozenset("html body main article".split())  # never judged by their names
 BESIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
 BESIDE_ROLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
@@ -45,10 +47,10 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 class Node:
     """An element: its tag, its class, id and role, and its texts and elements in order."""
-    __slots__ = ("tag", "name", "parts")
+    __slots__ = ("tag", "name", "parts", "wraps")
 
     def __init__(self, tag: str, name: str = ""):
-        self.tag, self.name, self.parts = tag, name, []
+        self.tag, self.name, self.parts, self.wraps = tag, name, [], False
 
     @property
     def key(self) -> str:
@@ -96,12 +98,26 @@ def parse(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _find_wrappers(builder.root)
     return builder.root
 
 
+def _find_wrappers(root: Node) -> None:
+    """Set ``wraps`` on the elements that hold more than half of the page's text."""
+    order = [root]
+    for node in order:
+        order.extend(c for c in node.children if c.tag not in HIDDEN and c.tag not in BESIDE)
+    size: dict[int, int] = {}
+    for node in reversed(order):
+        size[id(node)] = sum(len(p.strip()) if isinstance(p, str) else size.get(id(p), 0) for p in node.parts)
+    for node in order:
+        node.wraps = 2 * size[id(node)] > size[id(root)]
+
+
 def _beside(node: Node, in_article: bool) -> bool:
     return (node.tag in BESIDE or node.tag == "header" and not in_article
-            or bool(node.name) and BESIDE_ROLE.search(node.name) is not None)
+            or bool(node.name) and node.tag not in WHOLE and not node.wraps
+            and BESIDE_ROLE.search(node.name) is not None)
 
 
 def blocks(node: Node, in_article: bool = False) -> list[tuple[str, str]]:
