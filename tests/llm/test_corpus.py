@@ -170,6 +170,18 @@ def test_names_do_not_remove_a_wrapper_of_the_text(spark):
         assert _texts(spark, pages) == [story.format(i).strip() for i in range(3)]
 
 
+def test_headline_lead_and_all_articles_are_kept(spark):
+    # Made-up pages: the longest element is not the whole text.
+    story = "long story {0} " * 30
+    for tag in ("body", "main"):
+        page = f"<{tag}><h1>Head {{0}}</h1><p>Lead {{0}}</p><div>{story}</div><p>End {{0}}</p></{tag}>"
+        assert _texts(spark, [page.format(i) for i in range(3)]) == [
+            f"Head {i} Lead {i} {story.format(i).strip()} End {i}" for i in range(3)]
+    page = "<body><h1>Head {0}</h1><article>one {0}</article><article>" + story + "</article><div>x{0}</div></body>"
+    assert _texts(spark, [page.format(i) for i in range(3)]) == [
+        f"Head {i} one {i} {story.format(i).strip()}" for i in range(3)]
+
+
 def test_mix_meets_weights_and_repetition(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 6 < 4, 'big', IF(id % 6 = 4, 'small', null)) AS source", "10 AS n")
     mixed = mixing.mix_sources(docs, F.col("n"), max_repeats=1.5)

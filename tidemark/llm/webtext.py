@@ -1,10 +1,7 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-A few pages of each host are parsed and their trees aligned by simple tree matching: the largest
-order-preserving match between two trees in which parents match too. Nodes whose text is the same
-on every page are template; slots that vary are content. The wrapper of a host is the path to the
-subtree that holds most of the varying running text, and the constant blocks inside it. Every page
-of the host is then aligned with that path, and the text below it is the page's main text.
+A few pages of each host are compared. Blocks that are the same on every page are template; what
+varies is content, and all of it is kept.
 
 Elements whose role is never article text (menus, footers, forms, adverts, comments and the like)
 are left out wherever they stand, as their text often varies from page to page. A name alone does
@@ -30,7 +27,6 @@ SURE_PAGES = 6  # distinct pages that must agree before a block inside the artic
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
-CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg canvas".split())
 WHOLE = frozenset("html body main article".split())  # never judged by their names
 BESIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
@@ -120,18 +116,18 @@ def _beside(node: Node, in_article: bool) -> bool:
             and BESIDE_ROLE.search(node.name) is not None)
 
 
-def blocks(node: Node, in_article: bool = False) -> list[tuple[str, str]]:
-    """The running text below ``node`` as (tag, text) per block, white space folded."""
-    found: list[tuple[str, str]] = []
+def blocks(node: Node) -> list[tuple[str, str, bool]]:
+    """The running text of a page as (tag, text, in an article) per block, white space folded."""
+    found: list[tuple[str, str, bool]] = []
     line: list[str] = []
 
-    def close(tag: str) -> None:
+    def close(tag: str, inside: bool) -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            found.append((tag, text))
+            found.append((tag, text, inside))
 
-    stack = [(node, iter(node.parts), in_article)]
+    stack = [(node, iter(node.parts), False)]
     while stack:
         at, parts, inside = stack[-1]
         for part in parts:
@@ -139,91 +135,37 @@ def blocks(node: Node, in_article: bool = False) -> list[tuple[str, str]]:
                 line.append(part)
             elif part.tag not in HIDDEN and not _beside(part, inside):
                 if part.tag not in INLINE:
-                    close(at.tag)
+                    close(at.tag, inside)
                 stack.append((part, iter(part.parts), inside or part.tag in ("article", "main")))
                 break
         else:
             stack.pop()
             if at.tag not in INLINE:
-                close(at.tag)
-    close(node.tag)
+                close(at.tag, inside)
+    close(node.tag, False)
     return found
 
 
-def match(a: Node, b: Node, depth: int = 4) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: size of the best match of two trees, and the children it pairs.
-
-    Subtrees are looked at ``depth`` levels down, which tells the parts of a page apart.
-    """
-    if a.key != b.key:
-        return 0, []
-    left, right = ([c for c in n.children if c.tag not in HIDDEN and c.tag not in INLINE] for n in (a, b))
-    if not depth or not left or not right:
-        return 1, []
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    weight: dict[tuple[int, int], int] = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            weight[i, j] = match(x, y, depth - 1)[0] if x.key == y.key else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight[i, j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if weight[i - 1, j - 1] and best[i][j] == best[i - 1][j - 1] + weight[i - 1, j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1], pairs[::-1]
-
-
-def _weight(found: list[tuple[str, str]], constant: set) -> int:
-    return sum(len(text) for block in found if (text := block[1]) and block not in constant)
-
-
 def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: outline of the elements down to the content, and constant blocks."""
+    """The wrapper of a host: the blocks that are the same on all of its pages."""
     trees = [parse(html) for html in dict.fromkeys(pages)]
-    seen = Counter(block for tree in trees for block in set(blocks(tree)))
-    constant = {block for block, n in seen.items() if n == len(trees) > 1}
-    aligned, path = trees, []
-    while True:
-        # The next step is the child, the same one on all aligned pages, with most varying text.
-        steps: dict[int, list[Node]] = {}
-        first = aligned[0]
-        for child in first.children:
-            if child.tag in CONTAINERS and not _beside(child, False):
-                steps[id(child)] = [child]
-        for other in aligned[1:]:
-            for x, y in match(first, other)[1]:
-                if id(x) in steps:
-                    steps[id(x)].append(y)
-        total = sum(_weight(blocks(n), constant) for n in aligned)
-        best = max(steps.values(), key=lambda nodes: sum(_weight(blocks(n), constant) for n in nodes), default=[])
-        share = sum(_weight(blocks(n), constant) for n in best)
-        articles = [n for n in steps.values() if n[0].tag in ("article", "main")]
-        if not best or first.tag == "article" or not articles and (share < 0.9 * total or not total):
-            break
-        best = max(articles, key=len) if articles else best
-        same = [c for c in first.children if c.key == best[0].key]
-        path.append([best[0].key, next(i for i, c in enumerate(same) if c is best[0])])
-        aligned = best
-    template = sorted(constant) if len(trees) >= SURE_PAGES else []
-    return {"path": path, "template": template}
+    seen = Counter(block for tree in trees for block in {(tag, text) for tag, text, _ in blocks(tree)})
+    constant = sorted(block for block, n in seen.items() if n == len(trees))
+    return {"template": constant if len(trees) >= SURE_PAGES else []}
 
 
 def main_text(html: str, wrapper: dict) -> str:
-    """Blocks of the content subtree in page order, joined by one space."""
-    node, inside = parse(html), False
-    for key, nth in wrapper["path"]:
-        same = [c for c in node.children if c.key == key]
-        if not same:  # the page lacks this part of the host's outline: keep all text from here on
-            break
-        node = same[min(nth, len(same) - 1)]
-        inside = inside or node.tag in ("article", "main")
+    """Text blocks of a page that are not template, in order, joined by one space.
+
+    Where articles or a main element hold at least half of it, the text is theirs, with headlines
+    that stand outside.
+    """
     template = {tuple(block) for block in wrapper["template"]}
-    return " ".join(text for tag, text in blocks(node, inside) if (tag, text) not in template)
+    kept = [block for block in blocks(parse(html)) if block[:2] not in template]
+    marked = sum(len(text) for _, text, inside in kept if inside)
+    if marked and 2 * marked >= sum(len(text) for _, text, _ in kept):
+        kept = [block for block in kept if block[2] or block[0] == "h1"]
+    return " ".join(text for _, text, _ in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
