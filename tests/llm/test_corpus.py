@@ -182,6 +182,17 @@ def test_headline_lead_and_all_articles_are_kept(spark):
         f"Head {i} one {i} {story.format(i).strip()}" for i in range(3)]
 
 
+def test_template_is_counted_over_all_pages_of_a_layout(spark):
+    # Made-up pages: a constant notice inside the article, on a small host and beside pages without it.
+    page = "<body><article><h1>Head {0}</h1><p>story {0} goes on</p><p>All rights reserved by the publisher</p></article></body>"
+    other = ["<body></body>", "<body><div>Contact</div></body>", "<body><div><p>All rights reserved by the publisher</p></div></body>"]
+    for n in (3, 40):
+        got = _texts(spark, [page.format(i) for i in range(n)] + other)
+        assert got == [f"Head {i} story {i} goes on" for i in range(n)] + ["", "Contact", "All rights reserved by the publisher"]
+    copies = _texts(spark, [page.format(1) + f"<!-- {i} -->" for i in range(5)])
+    assert copies == ["Head 1 story 1 goes on All rights reserved by the publisher"] * 5
+
+
 def test_mix_meets_weights_and_repetition(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 6 < 4, 'big', IF(id % 6 = 4, 'small', null)) AS source", "10 AS n")
     mixed = mixing.mix_sources(docs, F.col("n"), max_repeats=1.5)

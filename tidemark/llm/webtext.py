@@ -1,35 +1,37 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-A few pages of each host are compared. Blocks that are the same on every page are template; what
-varies is content, and all of it is kept.
+The pages of a host are aligned by the paths of their elements. Text that stands at the same path
+on most pages of one layout is template; text that varies is content. Templates are counted over
+all pages, and each page gets back only the template blocks that stand on it.
 
-Elements whose role is never article text (menus, footers, forms, adverts, comments and the like)
-are left out wherever they stand, as their text often varies from page to page. A name alone does
-not decide this for an element that holds most of a page's text: that is a wrapper.
+Elements whose role is never article text (menus, footers, adverts, comments and the like) are left
+out wherever they stand, as their text often varies from page to page. A name alone does not decide
+this for an element that holds most of the text of its host's pages: that is a wrapper.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import written
 
-SAMPLE_PAGES = 8  # pages per host that a wrapper is learned from
-SURE_PAGES = 6  # distinct pages that must agree before a block inside the article is template
+SURE_PAGES = 3  # pages with different text that must share a block before it is template
+SHORT_CHARS, SURE_SHORT = 20, 6  # blocks as short as "Summary" recur by chance and need more such pages
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var".split())
+CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg canvas".split())
-WHOLE = frozenset("html body main article".split())  # never judged by their names
-BESIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
+WHOLE = frozenset("html body main article".split())  # never judged or told apart by their names
+MARKED = frozenset(["article", "main"])
+BESIDE = frozenset("nav footer aside menu dialog button select textarea".split())
 BESIDE_ROLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|"
@@ -43,18 +45,17 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 class Node:
     """An element: its tag, its class, id and role, and its texts and elements in order."""
-    __slots__ = ("tag", "name", "parts", "wraps")
+    __slots__ = ("tag", "name", "parts")
 
     def __init__(self, tag: str, name: str = ""):
-        self.tag, self.name, self.parts, self.wraps = tag, name, [], False
+        self.tag, self.name, self.parts = tag, name, []
 
     @property
     def key(self) -> str:
-        return f"{self.tag}.{self.name}" if self.name else self.tag
-
-    @property
-    def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
+        """What aligns elements of two pages: the tag and those names that do not number the page."""
+        if not self.name or self.tag in WHOLE:
+            return self.tag
+        return ".".join([self.tag, *(n for n in self.name.split() if not any(c.isdigit() for c in n))])
 
 
 class _TreeBuilder(HTMLParser):
@@ -94,114 +95,172 @@ def parse(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    _find_wrappers(builder.root)
     return builder.root
 
 
-def _find_wrappers(root: Node) -> None:
-    """Set ``wraps`` on the elements that hold more than half of the page's text."""
-    order = [root]
-    for node in order:
-        order.extend(c for c in node.children if c.tag not in HIDDEN and c.tag not in BESIDE)
-    size: dict[int, int] = {}
-    for node in reversed(order):
-        size[id(node)] = sum(len(p.strip()) if isinstance(p, str) else size.get(id(p), 0) for p in node.parts)
-    for node in order:
-        node.wraps = 2 * size[id(node)] > size[id(root)]
+def _named_beside(node: Node) -> bool:
+    return node.tag == "form" or (bool(node.name) and node.tag not in WHOLE
+                                  and BESIDE_ROLE.search(node.name) is not None)
+
 
+class Place:
+    """An element that text stands in: its path, its characters, and whether it may be beside the text."""
+    __slots__ = ("tag", "path", "above", "size", "marked", "beside")
 
-def _beside(node: Node, in_article: bool) -> bool:
-    return (node.tag in BESIDE or node.tag == "header" and not in_article
-            or bool(node.name) and node.tag not in WHOLE and not node.wraps
-            and BESIDE_ROLE.search(node.name) is not None)
+    def __init__(self, node: Node, above: Place | None):
+        self.tag, self.above, self.size = node.tag, above, 0
+        self.path = f"{above.path}/{node.key}" if above else node.key
+        self.marked = node.tag in MARKED or above is not None and above.marked
+        self.beside = _named_beside(node)
 
+    def upwards(self) -> Iterator[Place]:
+        at: Place | None = self
+        while at:
+            yield at
+            at = at.above
 
-def blocks(node: Node) -> list[tuple[str, str, bool]]:
-    """The running text of a page as (tag, text, in an article) per block, white space folded."""
-    found: list[tuple[str, str, bool]] = []
+
+def blocks(root: Node) -> list[tuple[Place, str]]:
+    """The running text of a page as (place, text) per block, white space folded."""
+    found: list[tuple[Place, str]] = []
     line: list[str] = []
 
-    def close(tag: str, inside: bool) -> None:
+    def close(place: Place) -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            found.append((tag, text, inside))
+            found.append((place, text))
+            for at in place.upwards():
+                at.size += len(text)
 
-    stack = [(node, iter(node.parts), False)]
+    stack = [(Place(root, None), iter(root.parts))]
     while stack:
-        at, parts, inside = stack[-1]
+        place, parts = stack[-1]
         for part in parts:
             if isinstance(part, str):
                 line.append(part)
-            elif part.tag not in HIDDEN and not _beside(part, inside):
-                if part.tag not in INLINE:
-                    close(at.tag, inside)
-                stack.append((part, iter(part.parts), inside or part.tag in ("article", "main")))
+            elif not (part.tag in HIDDEN or part.tag in BESIDE or part.tag == "header" and not place.marked):
+                inner = place
+                if part.tag not in INLINE or _named_beside(part):
+                    close(place)
+                    inner = Place(part, place)
+                stack.append((inner, iter(part.parts)))
                 break
         else:
             stack.pop()
-            if at.tag not in INLINE:
-                close(at.tag, inside)
-    close(node.tag, False)
+            if not stack or stack[-1][0] is not place:
+                close(place)
     return found
 
 
-def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: the blocks that are the same on all of its pages."""
-    trees = [parse(html) for html in dict.fromkeys(pages)]
-    seen = Counter(block for tree in trees for block in {(tag, text) for tag, text, _ in blocks(tree)})
-    constant = sorted(block for block, n in seen.items() if n == len(trees))
-    return {"template": constant if len(trees) >= SURE_PAGES else []}
+def layout(found: list[tuple[Place, str]]) -> str:
+    """Path of the innermost container, no deeper than an article, with more than half of the text."""
+    places = {at for place, _ in found for at in place.upwards()}
+    total = max((at.size for at in places), default=0)
+    return max((at.path for at in places if 2 * at.size > total
+                and (at.above is None or at.tag in CONTAINERS and not at.above.marked)), key=len, default="")
+
+
+def _hash(*parts: str) -> int:
+    data = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def main_text(html: str, wrapper: dict) -> str:
-    """Text blocks of a page that are not template, in order, joined by one space.
+def describe(html: str, host: str) -> list[dict]:
+    """One row per distinct block of a page, with hashes that are equal where pages of a host agree.
 
-    Where articles or a main element hold at least half of it, the text is theirs, with headlines
-    that stand outside.
+    ``other`` is the page's longest block besides this one: copies of an article agree in it, and
+    different articles that share a template do not. ``besides`` are the page's elements that may
+    be beside the text, ``inside`` those that hold the block.
     """
-    template = {tuple(block) for block in wrapper["template"]}
-    kept = [block for block in blocks(parse(html)) if block[:2] not in template]
-    marked = sum(len(text) for _, text, inside in kept if inside)
-    if marked and 2 * marked >= sum(len(text) for _, text, _ in kept):
-        kept = [block for block in kept if block[2] or block[0] == "h1"]
-    return " ".join(text for _, text, _ in kept)
+    found = blocks(parse(html))
+    where = layout(found)
+    besides = {at: _hash(host, at.path) for place, _ in found for at in place.upwards() if at.beside}
+    rows: dict[int, dict] = {}
+    for place, text in found:
+        block = _hash(host, where, place.path, text)
+        if block not in rows:
+            rows[block] = {"layout": _hash(host, where), "first": not rows, "block": block, "chars": len(text),
+                           "besides": list(set(besides.values())),
+                           "inside": [besides[at] for at in place.upwards() if at.beside]}
+    longest = sorted(rows, key=lambda block: (-rows[block]["chars"], block))[:2]
+    for block, row in rows.items():
+        row["other"] = next((other for other in longest if other != block), None)
+    return list(rows.values())
+
+
+def main_text(html: str, host: str = "", marks: frozenset = frozenset()) -> str:
+    """Text blocks of a page in order, joined by one space.
+
+    ``marks`` are hashes of the page's template blocks and of its wrappers, the elements that are
+    text in spite of their names. Where articles or a main element hold at least half of what is
+    left, the text is theirs, with headlines that stand outside.
+    """
+    found = blocks(parse(html))
+    where = layout(found) if marks else ""
+    kept = [(place, text) for place, text in found
+            if all(_hash(host, at.path) in marks for at in place.upwards() if at.beside)
+            and not (marks and _hash(host, where, place.path, text) in marks)]
+    marked = sum(len(text) for place, text in kept if place.marked)
+    if marked and 2 * marked >= sum(len(text) for _, text in kept):
+        kept = [(place, text) for place, text in kept if place.marked or place.tag == "h1"]
+    return " ".join(text for _, text in kept)
+
+
+def learn_marks(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``marks`` of each ``page`` that has any, learned from all pages (page, host, html).
+
+    A block is template if it stands on more than half of the pages of its layout, with at least
+    ``SURE_PAGES`` different texts around it (``SURE_SHORT`` for a short block). An element whose
+    name says that it is beside the text is a wrapper if it holds more than half of the varying
+    text of the pages that have it.
+    """
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [row | {"page": page} for page, host, html in zip(batch["page"], batch["host"], batch["html"])
+                     for row in describe(html, host)]
+            if found:
+                yield pd.DataFrame(found).astype({"other": "Int64"})
+
+    found = written(spark, pages.filter("html is not null").select("page", "host", "html").mapInPandas(
+        rows, "page long, layout long, first boolean, block long, other long, chars long, besides array<long>, "
+              "inside array<long>"), "blocks")
+    layouts = found.groupBy("layout").agg(F.count_if("first").alias("of"))
+    shared = (found.groupBy("layout", "block", "other").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars"))
+              .groupBy("layout", "block")
+              .agg(F.count("other").alias("texts"), F.sum("n").alias("n"), F.max("chars").alias("chars"))
+              .filter(F.col("texts") >= F.when(F.col("chars") < SHORT_CHARS, SURE_SHORT).otherwise(SURE_PAGES)))
+    template = written(spark, shared.join(layouts, "layout").filter("2 * n > of").select("block"), "template")
+    wrappers = (found.join(template, "block", "left_anti")
+                .select("chars", "inside", F.explode("besides").alias("block"))
+                .groupBy("block")
+                .agg(F.sum(F.when(F.array_contains("inside", F.col("block")), F.col("chars"))).alias("held"),
+                     F.sum("chars").alias("of"))
+                .filter("2 * held > of").select("block"))
+    marks = (found.select("page", "block").join(template, "block")
+             .union(found.filter("first").select("page", F.explode("besides").alias("block")).join(wrappers, "block")
+                    .select("block", "page"))
+             .groupBy("page").agg(F.collect_set("block").alias("marks")))
+    return written(spark, marks, "marks")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars (code points).
 
-    A null page gives an empty text. Pages without a url share one wrapper. Repeated pages are
-    extracted each; learning looks at distinct pages only. Nothing is cut from long pages.
+    A null page gives an empty text. Pages without a url count as one host. Repeated pages are
+    extracted each. Nothing is cut from long pages.
     """
-    spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]*:?//([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    # A fixed number of pages per host, each the least of its hash class, whatever the host's size.
-    order = F.xxhash64("page_id")
-    sample = (rows.filter("html is not null")
-              .groupBy("host", F.pmod(order, F.lit(SAMPLE_PAGES)).alias("slot"))
-              .agg(F.min_by("html", order).alias("html")))
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = induce(group.sort_values("slot")["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1].tolist(), "wrapper": [json.dumps(wrapper)]})
-
-    wrappers = written(spark, sample.groupBy("host").applyInPandas(learn, "host string, wrapper string"), "wrappers")
+    rows = (pages.select("page_id", "url", "html", host.alias("host"))
+            .withColumn("page", F.when(F.col("html").isNotNull(), F.xxhash64("host", "html"))))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, dict] = {}
         for batch in batches:
-            texts = []
-            for html, wrapper in zip(batch["html"], batch["wrapper"]):
-                if html is None or wrapper is None:
-                    texts.append("")
-                    continue
-                if wrapper not in known:
-                    known = {wrapper: json.loads(wrapper)} if len(known) > 1000 else known | {wrapper: json.loads(wrapper)}
-                texts.append(main_text(html, known[wrapper]))
+            texts = ["" if html is None else main_text(html, host, frozenset(() if marks is None else marks))
+                     for html, host, marks in zip(batch["html"], batch["host"], batch["marks"])]
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
-    return (rows.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    return (rows.join(learn_marks(pages.sparkSession, rows), "page", "left")
+            .select("page_id", "url", "html", "host", "marks")
             .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
