@@ -52,6 +52,14 @@ def test_shards_have_near_equal_bytes_and_split_only_large_groups(spark):
     assert sum(len({r.shard for r in got if r.text == t}) > 1 for t in list(cut)[:300]) <= 6
 
 
+def test_shards_hold_whole_documents(spark, sf0001):
+    placed = jobs.sharded_documents(spark, sf0001)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    stored = spark.read.parquet(*placed.inputFiles())
+    assert {"shard", "slot"} <= set(stored.columns)
+    assert stored.select(docs.columns).exceptAll(docs).isEmpty() and stored.count() == docs.count() == placed.count()
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(1).integers(0, 300, 2000).astype(np.uint32)
     matrix = tokens.WaveletMatrix.build(ids, 9)

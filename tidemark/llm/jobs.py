@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, caps, mixing, neardup, pivots, quality, sharding, tokens, toxicity, webtext
+from tidemark.llm.tables import written
 
 SHARDS = 24
 END_OF_DOCUMENT = 1
@@ -29,14 +30,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of near-equal bytes.
 
     A document's size is its UTF-8 bytes plus 8 for its length field; a null text has no bytes.
+    Whole documents are dealt out and stored, and described from what was stored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = _documents(spark, data_dir).select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    size = (F.octet_length(text) + 8).cast("long")
+    rows = _documents(spark, data_dir).withColumns({"size": size, "text_hash": F.xxhash64(text)})
     placed = sharding.shard_by_bytes(rows, SHARDS, size="size", group="text_hash", row="doc_id")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    stored = written(spark, placed.drop("size", "text_hash"), "shards")
+    return stored.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
