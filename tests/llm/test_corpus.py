@@ -201,6 +201,16 @@ def test_template_is_counted_over_all_pages_of_a_layout(spark):
     assert copies == ["Head 1 story 1 goes on All rights reserved by the publisher"] * 5
 
 
+def test_text_equal_to_a_template_elsewhere_is_kept(spark):
+    # Made-up pages: the notice below every article is quoted in one of them.
+    story = "story {0} goes on and on " * 5
+    page = "<body><div>" + story + "{1}</div><p>All rights reserved by the publisher</p></body>"
+    quote = "<p>All rights reserved by the publisher</p>"
+    pages = [page.format(i, quote if i == 3 else "") for i in range(8)]
+    assert _texts(spark, pages) == [story.format(i).strip() + " All rights reserved by the publisher" * (i == 3)
+                                    for i in range(8)]
+
+
 def test_mix_meets_weights_and_repetition(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 6 < 4, 'big', IF(id % 6 = 4, 'small', null)) AS source", "10 AS n")
     mixed = mixing.mix_sources(docs, F.col("n"), max_repeats=1.5)
