@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import bpe, caps, jobs, mixing, neardup, pivots, quality, sharding, tokens, toxicity, webtext
 from tidemark.llm.tables import connected_components
 from tidemark.llm.words import shingles, stem_codes, word_hashes
@@ -220,6 +221,18 @@ def test_mix_meets_weights_and_repetition(spark):
     assert {r[0]: r[1] for r in per_doc} == {"big": 1, "small": 2, None: 2}
 
 
+def test_mix_stage_is_in_shuffled_order(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'a b c' AS text", "IF(id % 6 = 0, 'small', 'big') AS source")
+    mixed = mixing.mix_sources(docs, F.lit(3), max_repeats=1.25).orderBy("epoch", "block").collect()
+    place = {(r.doc_id, r.epoch): (r.epoch, r.block) for r in mixed}
+    seen: dict[int, int] = {}
+    got = []
+    for row in corpus_pipeline.mix(spark, docs, "").collect():
+        epoch = seen[row.doc_id] = seen.get(row.doc_id, -1) + 1
+        got.append(place[row.doc_id, epoch])
+    assert len(got) == len(mixed) and got == sorted(got) and len(set(got)) > 100
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(10, 40)] + [(99, 77), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(spark, edges).collect()}
