@@ -221,6 +221,23 @@ def test_mix_meets_weights_and_repetition(spark):
     assert {r[0]: r[1] for r in per_doc} == {"big": 1, "small": 2, None: 2}
 
 
+def test_quality_weights_have_the_least_clamped_risk():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, quality.N_FEATURES))
+    x[:, 0] = 1
+    unlabelled, good, prior = x.T @ x / 60, x[:20].T @ x[:20] / 20, 0.6
+
+    def risk(w):
+        of_good, bad_good, bad_all = ((w @ m @ w + sign * 2 * w @ m[0] + 1) / 4
+                                      for m, sign in ((good, -1), (good, 1), (unlabelled, 1)))
+        return prior * of_good + max(0, bad_all - prior * bad_good)
+
+    best = quality.minimise_risk(unlabelled, good, prior)
+    plain = np.linalg.solve(unlabelled + 1e-5 * np.eye(len(best)), 2 * prior * good[0] - unlabelled[0])
+    assert risk(best) < risk(plain) - 1e-3
+    assert all(risk(best) <= risk(best + 0.05 * rng.normal(size=len(best))) for _ in range(200))
+
+
 def test_mix_stage_is_in_shuffled_order(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "'a b c' AS text", "IF(id % 6 = 0, 'small', 'big') AS source")
     mixed = mixing.mix_sources(docs, F.lit(3), max_repeats=1.25).orderBy("epoch", "block").collect()

@@ -3,9 +3,8 @@
 Positive-unlabelled learning: with a class prior p, the risk of a scorer g is
 ``p E_pos[l(g)] + max(0, E_unl[l(-g)] - p E_pos[l(-g)])``. With the squared loss and a linear g,
 both expectations depend on the data only through feature means and second moments, so the risk is
-minimised exactly over all documents after one distributed summation; nothing is sampled. The
-ridge penalty is the least on a fixed path that keeps the estimated risk of the bad class from
-turning negative by more than its sampling error, which is what over-fitting would look like.
+minimised exactly over all documents after one distributed summation; nothing is sampled. A small
+ridge penalty only keeps the solution unique.
 
 Features describe form, not topic: shares of marks and letter cases, repetition of words, pairs
 and lines, and how the most common word dominates.
@@ -24,7 +23,7 @@ from tidemark.llm.tables import written
 from tidemark.llm.words import word_hashes
 
 MARKS = np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8)
-RIDGES = tuple(10.0 ** e for e in range(-5, 2))
+RIDGE = 1e-5
 N_FEATURES = len(MARKS) + 12
 
 
@@ -83,24 +82,38 @@ def _moments(rows: DataFrame) -> dict[int, np.ndarray]:
     return dict(enumerate(sums.reshape(2, N_FEATURES, N_FEATURES)))
 
 
+def minimise_risk(unlabelled: np.ndarray, good: np.ndarray, prior: float) -> np.ndarray:
+    """Weights with the least non-negative risk, given the mean x x' of unlabelled and good rows.
+
+    The risk is the larger of two convex quadratics, the risk of the good class alone and the
+    unclamped sum. Its minimum is that of a blend of both: the sum itself where the estimated risk
+    of the bad class is not negative there, else the blend at which that risk is zero.
+    """
+    penalty = RIDGE * np.eye(N_FEATURES)
+    penalty[0, 0] = 1e-9
+
+    def least(blend: float) -> np.ndarray:
+        moments = blend * unlabelled + (1 - blend) * prior * good + penalty
+        return np.linalg.solve(moments, (1 + blend) * prior * good[0] - blend * unlabelled[0])
+
+    def bad_risk(w: np.ndarray) -> float:
+        of_all, of_good = ((w @ m @ w + 2 * w @ m[0] + 1) / 4 for m in (unlabelled, good))
+        return of_all - prior * of_good
+
+    low, high = 0.0, 1.0
+    if bad_risk(least(high)) >= 0:
+        return least(high)
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if bad_risk(least(middle)) >= 0 else (low, middle)
+    return least(low)
+
+
 def fit(rows: DataFrame, prior: float) -> np.ndarray:
     """Weights of the scorer that minimises the non-negative risk over ``rows`` (x, trusted)."""
     moments = _moments(rows)
-    (all_n, good_n) = (max(1.0, moments[i][0, 0]) for i in (0, 1))
-    unlabelled, good = moments[0] / all_n, moments[1] / good_n
-    slack = 0.5 / np.sqrt(good_n)
-    weights = np.zeros(N_FEATURES)
-    for ridge in RIDGES:
-        penalty = ridge * np.eye(N_FEATURES)
-        penalty[0, 0] = 1e-9
-        weights = np.linalg.solve(unlabelled + penalty, 2 * prior * good[0] - unlabelled[0])
-
-        def bad_loss(m: np.ndarray, w: np.ndarray = weights) -> float:
-            return (w @ m @ w + 2 * w @ m[0] + 1) / 4
-
-        if bad_loss(unlabelled) - prior * bad_loss(good) >= -slack:
-            break
-    return weights
+    unlabelled, good = (moments[i] / max(1.0, moments[i][0, 0]) for i in (0, 1))
+    return minimise_risk(unlabelled, good, prior)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
