@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, caps, mixing, neardup, pivots, quality, sharding, tokens, toxicity, webtext
+from tidemark.llm import bpe, caps, divergence, manifest, mixing, neardup, overlap, pivots, quality, sharding, tokens, toxicity, webtext
 from tidemark.llm.tables import written
 
 SHARDS = 24
@@ -99,3 +100,33 @@ def byte_tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir:
     """Encode every document with byte-level BPE and check the way back."""
     path = os.path.join(tokenizer_dir or _tokenizer_dir(), "byte_bpe_50k.tiktoken")
     return bpe.encode_documents(_documents(spark, data_dir), path)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that it shares with a benchmark item, ten or more in a row, and the items."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = overlap.find_overlaps(_documents(spark, data_dir), items, window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the digest of the whole table, and show that a changed text is found.
+
+    For about a fifth of the documents the proof is checked with a text whose letters A to Z were
+    made small, as if the stored copy had been altered; these fail unless the text had no such letter.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = manifest.row_digest([altered if c == "text" else F.col(c) for c in columns])
+    proofs = manifest.manifest(_documents(spark, data_dir), columns, extra={"found": F.when(changed, found)})
+    folded = manifest.fold(F.coalesce("found", "leaf"), F.col("path"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the 200 terms that mark each source most."""
+    return divergence.audit_sources(_documents(spark, data_dir))

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import new_location
@@ -29,6 +29,24 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.range(1).select(F.inline(parsed))
 
 
+def numbered(spark: SparkSession, rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the gapless place of each row, from 0, when all are sorted by ``order``.
+
+    Rows are sorted into ranges and stored, and a range's places start after the rows of the ranges
+    before it. Only one count for each range is brought together.
+    """
+    if name in rows.columns:
+        raise ValueError(f"{name} is a column already")
+    ranges = written(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row for each task that wrote rows.
+    counts = (ranges.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")))
+    return (ranges.join(F.broadcast(counts), part == F.col("_part"))
+            .withColumn(name, within + F.col("_before")).select(*rows.columns, name))
+
+
 def tiled(members: DataFrame, sizes: DataFrame, key: list[str], item: str, tile_rows: int) -> DataFrame:
     """Split groups into tiles so that every pair of a group's rows meets in exactly one task.
 

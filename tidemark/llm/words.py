@@ -6,6 +6,8 @@ lower case. Everything works on the UTF-8 bytes, so the cost is a few array pass
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -18,6 +20,27 @@ for _b in [*range(48, 58), *range(97, 123), *range(128, 256)]:
 _FOLDED[65:91] = np.arange(97, 123)
 
 
+def word_table(letters: str) -> bytes:
+    """A byte table for ``split_words``: ``letters`` and what is not ASCII are parts of words, A to Z
+    become small letters, and the rest is space."""
+    return bytes(b if b >= 128 or chr(b) in letters else 32 for b in map(ord, map(str.lower, map(chr, range(128))))
+                 ) + bytes(range(128, 256))
+
+
+def split_words(text: bytes, table: bytes) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text, in lists of bounded length; a long text is cut between words only."""
+    start = 0
+    while start < len(text):
+        pieces = [text[start:start + SEGMENT].translate(table)]
+        start += SEGMENT
+        while start < len(text) and pieces[-1][-1] != 32:
+            more = text[start:start + SEGMENT].translate(table)
+            end = more.find(b" ") + 1 or len(more)
+            pieces.append(more[:end])
+            start += end
+        yield b"".join(pieces).split()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit integers (the splitmix finaliser)."""
     with np.errstate(over="ignore"):
