@@ -216,21 +216,22 @@ def _cut(text: bytes, spans: list[dict]) -> str:
     return b"".join([*kept, text[done:]]).decode()
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch], columns: list[str], text: str) -> Iterator[pa.RecordBatch]:
+def _cut_spans(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        rows = pa.RecordBatch.from_struct_array(batch.column("row"))
         texts = [_cut(t.as_py(), spans) for t, spans in
-                 zip(batch.column(text).cast(pa.binary()), batch.column("spans").to_pylist())]
-        yield batch.select(columns).set_column(columns.index(text), text, pa.array(texts, pa.string()))
+                 zip(rows.column(text).cast(pa.binary()), batch.column("spans").to_pylist())]
+        yield rows.set_column(rows.schema.get_field_index(text), text, pa.array(texts, pa.string()))
 
 
 def remove_overlaps(docs: DataFrame, overlaps: DataFrame, most_share: float = 0.2, row_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``docs`` without the spans that ``find_overlaps`` found, and without the documents in which more
     than ``most_share`` of the words are part of one. All other rows stay as they are."""
-    hit = overlaps.filter("n_hit > 0").select(F.col(row_id).alias("_id"), "text_key", "n_hit", "n_words", "spans").distinct()
-    found = F.col(row_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("text_key"))
-    part = docs.join(hit, found).filter(F.col("n_hit") <= most_share * F.col("n_words"))
-
-    columns = docs.columns
-    return docs.join(hit, found, "left_anti").unionByName(
-        part.select(*columns, "spans").mapInArrow(partial(_cut_spans, columns=columns, text=text), docs.schema))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    hit = overlaps.filter("n_hit > 0").select(F.struct(F.col(row_id).alias("id"), "text_key", "n_hit", "n_words").alias("hit"),
+                                              "spans").distinct()
+    found = F.col("row")[row_id].eqNullSafe(F.col("hit.id")) & (F.xxhash64(F.col("row")[text]) == F.col("hit.text_key"))
+    part = rows.join(hit, found).filter(F.col("hit.n_hit") <= most_share * F.col("hit.n_words")).select("row", "spans")
+    return rows.join(hit, found, "left_anti").select("row.*").unionByName(
+        part.mapInArrow(partial(_cut_spans, text=text), docs.schema))
