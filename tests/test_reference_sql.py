@@ -9,7 +9,7 @@ import pytest
 
 from conftest import assert_matches_sql, data_root
 
-MODULES = ("players", "web", "activity", "basketball", "checks", "actors", "matches", "experiments", "streams")
+MODULES = ("players", "web", "activity", "audience", "basketball", "checks", "actors", "matches", "experiments", "streams")
 
 
 def _cases():

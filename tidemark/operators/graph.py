@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.files import read_parquet, read_partition, write_partition
+from tidemark.sources.files import read_parquet, read_partition, stored, write_partition
 
 
 def pick_row_by(df: DataFrame, key: str, order_col: str, cols: Sequence[str], largest: bool = True) -> DataFrame:
@@ -98,3 +98,55 @@ def hops_from(links: DataFrame, start: DataFrame, path: str) -> DataFrame:
         frontier = (newest.join(links, F.col("node") == F.col("src")).select(F.col("dst").alias("node")).distinct()
                     .join(reached, "node", "left_anti"))
         hops += 1
+
+
+def shared_group_weights(rows: DataFrame, member: str, groups: Sequence[str]) -> DataFrame:
+    """Both directions of every link between members that share a group, as (src, dst) with the number
+    of shared groups as ``weight``. Rows are one per member and group; sized like ``cooccurrence_edges``."""
+    members = rows.select(*groups, member)
+    return (members.withColumnRenamed(member, "src").join(members.withColumnRenamed(member, "dst"), list(groups))
+            .where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
+
+
+def weighted_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Importance of every node (columns ``node`` and ``rank``, which sum to 1): a node passes ``damping``
+    of its rank on to its neighbours in proportion to the weight of ``links`` (src, dst, weight), and the
+    rest, like the rank of nodes without links, is spread evenly over all nodes.
+
+    ``links`` holds both directions with equal weight. Messages then settle in about a third of the
+    usual passes if each result is pushed on along its last change (Chebyshev's iteration). They are
+    passed until no rank can be off by more than the share ``tolerance``. Every pass is stored, so the
+    plan stays short and a lost executor costs one pass at most.
+    """
+    total = links.groupBy("src").agg(F.sum("weight").alias("_total"))
+    shares = stored(links.join(total, "src").select("src", "dst", (F.col("weight") / F.col("_total")).alias("share")), "shares")
+    n, linked = nodes.count(), total.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    # What every node gets from the even spread, and so the least rank.
+    even = (1 - damping) / (n - damping * (n - linked))
+    push = 1.0
+    start = total.select(F.col("src").alias("node"), F.col("_total").cast("double").alias("weight"))
+    ranks = nodes.select("node").join(start, "node", "left").select("node", "weight", F.lit(0.0).alias("before"), F.lit(1 / n).alias("now"))
+
+    def passed(ranks: DataFrame, push: float) -> DataFrame:
+        own = ranks.select("node", "weight", "before", "now", F.lit(0.0).alias("got"))
+        received = ranks.join(shares, F.col("node") == F.col("src")).select(
+            F.col("dst").alias("node"), F.lit(None).cast("double").alias("weight"), F.lit(0.0).alias("before"),
+            F.lit(0.0).alias("now"), (F.col("now") * F.col("share")).alias("got"))
+        return (own.unionByName(received).groupBy("node")
+                .agg(F.max("weight").alias("weight"), F.sum("before").alias("_before"), F.sum("now").alias("before"),
+                     (F.sum("got") * damping + even).alias("rank"))
+                .select("node", "weight", "before", "rank",
+                        (push * (F.col("rank") - F.col("_before")) + F.col("_before")).alias("now")))
+
+    while True:
+        ranks = stored(passed(ranks, push), "ranks")
+        push = 1 / (1 - damping ** 2 / (2 if push == 1.0 else 4 / push))
+        # Passing on keeps the weights as they are, so an error of at most their ``change`` fold shrinks evenly.
+        change, light, held = ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("weight")), F.max(F.col("weight") / F.col("rank")),
+            F.sum(F.when(F.col("weight").isNotNull(), F.col("rank")))).first()
+        if change is None or change * light * damping / (1 - damping) <= tolerance:
+            rest = (1 - even * (n - linked)) / (held or 1.0)
+            return ranks.select("node", (F.col("rank") * F.when(F.col("weight").isNull(), 1.0).otherwise(rest)).alias("rank"))

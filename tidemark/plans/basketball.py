@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import classify_tier
 from tidemark.operators import facts, graph
 from tidemark.operators.analytics import top_k
+from tidemark.operators.history import as_of_join
+from tidemark.operators.scd import scd2_backfill
 from tidemark.session import new_location
 from tidemark.sources.files import read_parquet, stored, write_parquet
 from tidemark.sources.tables import load
@@ -193,6 +196,35 @@ def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
                         "player_id", "left")
 
 
+def teammate_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each player is among teammates: a player counts for more by playing often with
+    players who count for much. Links are weighted by the games played together."""
+    details = facts.dedup_facts(load(spark, data_dir, "game_details").select(*BOX_KEY, "team_abbreviation"), BOX_KEY)
+    links = graph.shared_group_weights(details, "player_id", ["game_id", "team_abbreviation"])
+    players = details.select(F.col("player_id").alias("node")).distinct()
+    return graph.weighted_rank(players, links).withColumnRenamed("node", "player_id")
+
+
+def player_class_history(rows: DataFrame) -> DataFrame:
+    """Type-2 history of each player's scoring class: runs of seasons with the same class, by the mean
+    points of the season's box rows. Seasons without points have no class and break no run."""
+    seasons = (rows.groupBy("player_id", "season").agg(F.avg("pts").alias("_mean")).where(F.col("_mean").isNotNull())
+               .select("player_id", "season", classify_tier("_mean").alias("scoring_class")))
+    return scd2_backfill(seasons, ["player_id"], "season", ["scoring_class"], "start_season", "end_season")
+
+
+def box_scores_past_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every box-score row with the scoring class that its player had earned before that season.
+
+    A run of equal classes is known from its first season on, and where it ends is not used, so
+    later games never change what a row gets.
+    """
+    rows = box_rows(spark, data_dir).select(*BOX_KEY, "season", "pts")
+    history = stored(player_class_history(rows), "player_class_history").select(
+        "player_id", F.col("start_season").alias("class_since"), F.col("scoring_class").alias("past_class"))
+    return as_of_join(rows, history, ["player_id"], "season", "class_since", ["past_class", "class_since"])
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _BOX = """
@@ -320,5 +352,17 @@ h AS (SELECT node, min(hops) AS separation FROM r GROUP BY node)
 SELECT p.player_id, p.teammates, h.separation FROM p LEFT JOIN h ON h.node = p.player_id
 """
 
+BOX_SCORES_PAST_CLASS_SQL = f"""
+WITH {_BOX},
+c AS (SELECT player_id, season, CASE WHEN avg(pts) > 20 THEN 'star' WHEN avg(pts) > 15 THEN 'good'
+                                     WHEN avg(pts) > 10 THEN 'average' ELSE 'bad' END AS class
+      FROM box GROUP BY player_id, season HAVING count(pts) > 0),
+n AS (SELECT *, lag(class) OVER (PARTITION BY player_id ORDER BY season) IS DISTINCT FROM class AS new FROM c),
+r AS (SELECT player_id, season, class, max(CASE WHEN new THEN season END)
+             OVER (PARTITION BY player_id ORDER BY season) AS since FROM n)
+SELECT b.game_id, b.team_id, b.player_id, b.season, b.pts, r.class AS past_class, r.since AS class_since
+FROM box b ASOF LEFT JOIN r ON b.player_id = r.player_id AND b.season > r.season
+"""
+
 MAP_COLUMNS = {"team_vertices_map": ("properties",)}
 JSON_COLUMNS = {"team_vertices_json": ("properties",), "player_game_edges": ("properties",)}
