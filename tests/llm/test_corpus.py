@@ -99,6 +99,12 @@ def test_byte_bpe_equals_the_library_and_decodes(odd_docs):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_byte_bpe_keeps_large_and_missing_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([((1 << 60) + 1, "a"), (None, "b"), (2, None)], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in bpe.encode_documents(docs, path).collect()] == [(1 << 60) + 1, None, 2]
+
+
 def test_held_out_quality_and_toxicity(spark, sf001):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in jobs.quality_scores(spark, sf001).collect() if r.held_out and r.doc_id in labels]

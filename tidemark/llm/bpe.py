@@ -15,16 +15,18 @@ from collections.abc import Iterator
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import PieceCache
 
 # Contractions, letters, digits, other marks (each with one leading space), then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 1 << 22
+# Characters encoded at once: what a task holds beside the words it has seen.
+BATCH_CHARS = 1 << 20
 WORDS_PER_QUERY = 50_000
 
 CONTRACT = """
@@ -127,21 +129,21 @@ def encode_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -
     decoded bytes, and with ``keep_ids`` also the ids as such bytes. A null text counts as empty.
     """
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks_path)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            ends = np.cumsum([len(t) for t in texts])
-            part = ends // BATCH_CHARS if len(texts) else ends
-            for p in np.unique(part):
-                at = np.flatnonzero(part == p)
-                flat, sizes = coder.encode([texts[i] for i in at])
-                raw, last = flat.astype("<u4").tobytes(), 4 * np.cumsum(sizes)
-                ids = [raw[b - 4 * n:b] for b, n in zip(last, sizes)]
-                rows = {"doc_id": batch["doc_id"].iloc[at].astype("Int64"), "n_tokens": sizes,
-                        "ids_sha256": [hashlib.sha256(i).hexdigest() for i in ids],
-                        "decoded_sha256": [hashlib.sha256(t).hexdigest() for t in coder.decode(flat, sizes)]}
-                yield pd.DataFrame(rows | ({"ids": ids} if keep_ids else {}))
+            lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
+            part = np.cumsum(lengths) // BATCH_CHARS
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for first, last in zip(starts, [*starts[1:], len(part)]):
+                rows = batch.slice(first, last - first)
+                flat, sizes = coder.encode([t or "" for t in rows.column("text").to_pylist()])
+                raw, ends = flat.astype("<u4").tobytes(), 4 * np.cumsum(sizes)
+                ids = [raw[end - 4 * n:end] for end, n in zip(ends, sizes)]
+                found = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
+                         "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
+                         "decoded_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in coder.decode(flat, sizes)])}
+                yield pa.RecordBatch.from_pydict(found | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {}))
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(describe, schema + (", ids binary" if keep_ids else ""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema + (", ids binary" if keep_ids else ""))
