@@ -47,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their temperature weights, in shuffled order."""
     mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(r"\S+")), max_repeats=1.25)
-    return mixed.orderBy("epoch", "block").select(*docs.columns)
+    # Blocks are large; the hash behind them lets the rows of one be sorted by several tasks.
+    return mixed.orderBy("epoch", "block", F.xxhash64("doc_id")).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
