@@ -71,14 +71,25 @@ class RecursiveBpe:
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.split = regex.compile(SPLIT_PATTERN)
         self.cache = PieceCache(self._learn)
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        given = pa.table({"pair": pa.array([m[0] for m in merges], pa.int64()),
-                          "merged": pa.array([m[1] for m in merges], pa.int64())})
-        self.con.execute("CREATE TABLE merges AS SELECT * FROM given")
-        given = pa.table({"token": pa.array(self.ranks.values(), pa.int64()), "hex": [t.hex() for t in self.ranks]})
-        self.con.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+        self.merges = pa.table({"pair": pa.array([m[0] for m in merges], pa.int64()),
+                                "merged": pa.array([m[1] for m in merges], pa.int64())})
+        self.vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int64()), "hex": [t.hex() for t in self.ranks]})
+        self.con = None
+
+    def open(self) -> None:
+        """Start the database that a task works with."""
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        for name, given in (("merges", self.merges), ("vocabulary", self.vocabulary)):
+            self.con.register("given", given)
+            self.con.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            self.con.unregister("given")
+
+    def close(self) -> None:
+        """Give the database's memory back; the words seen so far stay known."""
+        self.con.close()
+        pa.default_memory_pool().release_unused()
 
     def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``words`` in a row, and the number of ids of each."""
@@ -131,19 +142,23 @@ def encode_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks_path)
-        for batch in batches:
-            lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
-            part = np.cumsum(lengths) // BATCH_CHARS
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            for first, last in zip(starts, [*starts[1:], len(part)]):
-                rows = batch.slice(first, last - first)
-                flat, sizes = coder.encode([t or "" for t in rows.column("text").to_pylist()])
-                raw, ends = flat.astype("<u4").tobytes(), 4 * np.cumsum(sizes)
-                ids = [raw[end - 4 * n:end] for end, n in zip(ends, sizes)]
-                found = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
-                         "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-                         "decoded_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in coder.decode(flat, sizes)])}
-                yield pa.RecordBatch.from_pydict(found | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {}))
+        coder.open()
+        try:
+            for batch in batches:
+                lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
+                part = np.cumsum(lengths) // BATCH_CHARS
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                for first, last in zip(starts, [*starts[1:], len(part)]):
+                    rows = batch.slice(first, last - first)
+                    flat, sizes = coder.encode([t or "" for t in rows.column("text").to_pylist()])
+                    raw, ends = flat.astype("<u4").tobytes(), 4 * np.cumsum(sizes)
+                    ids = [raw[end - 4 * n:end] for end, n in zip(ends, sizes)]
+                    found = {"doc_id": rows.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
+                             "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
+                             "decoded_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in coder.decode(flat, sizes)])}
+                    yield pa.RecordBatch.from_pydict(found | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {}))
+        finally:
+            coder.close()
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema + (", ids binary" if keep_ids else ""))
