@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import interleave_bits
 from tidemark.operators import analytics, enrich, experiments, facts, graph
 from tidemark.operators.scd import scd2_backfill
 from tidemark.plans import activity, basketball, checks, layout, matches, web
@@ -292,3 +293,26 @@ def test_sessions_add_up_to_the_good_events(spark, sf0001):
     sessions = streams.sessionize_ip_host(spark, sf0001)
     good = streams.decode_event_payloads(spark, sf0001)
     assert sessions.agg(F.sum("num_events")).first()[0] == good.count()
+
+
+def test_z_order_of_a_small_grid(spark):
+    cells = spark.range(16).selectExpr("id div 4 AS a", "id % 4 AS b")
+    placed = cells.withColumn("z", interleave_bits([F.col("a"), F.col("b")], 2)).orderBy("z").collect()
+    assert [(r.a, r.b) for r in placed] == [(0, 0), (0, 1), (1, 0), (1, 1), (0, 2), (0, 3), (1, 2), (1, 3),
+                                            (2, 0), (2, 1), (3, 0), (3, 1), (2, 2), (2, 3), (3, 2), (3, 3)]
+    assert [r.z for r in placed] == list(range(16))
+
+
+def test_z_ordered_files_skip_for_each_column(spark, tmp_path):
+    rows = spark.range(4096).selectExpr("id % 64 AS day", "concat('host ', char(97 + id div 64 % 16)) AS host",
+                                        "IF(id % 50 = 0, null, hash(id)) AS user")
+    layout.write_z_ordered(rows, str(tmp_path / "z"), ["day", "host", "user"], num_partitions=64)
+    table = spark.read.schema(rows.schema).parquet(str(tmp_path / "z"))
+    assert table.exceptAll(rows).isEmpty() and table.count() == 4096
+    user = rows.agg(F.max("user")).first()[0]
+    values = {"day": 7, "host": "host c", "user": user}
+    report = {r.filter_column: r for r in layout.files_needed(table, {c: F.lit(v) for c, v in values.items()}).collect()}
+    for column, value in values.items():
+        found = report[column]
+        assert found.matching_rows == rows.where(F.col(column) == value).count() > 0
+        assert 0 < found.files_needed < 0.6 * found.files_total

@@ -178,3 +178,26 @@ def test_late_row_in_a_later_batch_is_dropped_and_reported(spark, tmp_path):
         start = ts.replace(second=0, microsecond=0, minute=ts.minute - ts.minute % 5)
         on_time[start] = on_time.get(start, 0) + 1
     assert out == on_time
+
+
+def _visit(offset, seconds, url, ip="10.0.0.1", host="h1"):
+    *rest, value = _record(offset, seconds, ip=ip, host=host)
+    return (*rest, json.dumps({**json.loads(value), "url": url}))
+
+
+def test_signups_follow_home_views_across_batches_and_restarts(spark, tmp_path):
+    data, root = str(tmp_path / "data"), str(tmp_path / "signups")
+    _add(spark, data, [_visit(1, 0, "/"), _visit(2, 100, "/"), _visit(3, 100, "/signup", ip="10.0.0.2"), _visit(4, 0, "/", ip=None),
+                       _visit(5, 5, "/signup", ip=None), _visit(6, 0, "/other"), _visit(7, 50, "/", ip="10.0.0.3")])
+
+    def signups():
+        return {r.kafka_offset: r.signup_offset for r in streams.home_page_signups(spark, data, root=root).collect()}
+
+    assert signups() == {1: None, 2: None, 4: None, 7: None}
+    # Later deliveries: the answer, a tie, one at the same instant, one exactly at the limit and one beyond it,
+    # and a view that is older than its sign-up although it arrives after it.
+    _add(spark, data, [_visit(12, 130, "/signup"), _visit(11, 130, "/signup"), _visit(13, 100, "/signup"),
+                       _visit(14, 50 + 1800, "/signup", ip="10.0.0.3"), _visit(15, 49.999, "/", ip="10.0.0.3"), _visit(16, 99, "/", ip="10.0.0.2")])
+    want = {1: 13, 2: 11, 4: None, 7: 14, 15: None, 16: 3}
+    assert signups() == want
+    assert signups() == want

@@ -101,3 +101,14 @@ def bits_text(value, width: int = 32) -> Column:
     """A bitmap as its fixed-width binary text, most significant bit first (for reading a
     32-day activity value: the leftmost digit is yesterday)."""
     return F.lpad(F.bin(col_of(value)), width, "0")
+
+
+def interleave_bits(values: Sequence[Column], bits: int) -> Column:
+    """Place on the Z-order curve: the lowest ``bits`` bits of all values taken in turn, the highest
+    first, so that rows near each other on the curve are near in every value."""
+    places = [F.shiftleft(F.shiftright(v.cast("long"), bit).bitwiseAND(F.lit(1)), bit * len(values) + len(values) - 1 - i)
+              for bit in range(bits) for i, v in enumerate(values)]
+    total = places[0]
+    for place in places[1:]:
+        total = total + place
+    return total

@@ -3,13 +3,15 @@ compare their footprint, and report the files of a written table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date
+from tidemark.functions.columns import interleave_bits, utc_date
 from tidemark.session import new_location
 from tidemark.sources.files import table_file_stats as file_stats
-from tidemark.sources.files import write_parquet
+from tidemark.sources.files import read_parquet, write_parquet
 from tidemark.sources.tables import load
 
 # Layouts compared: name, partition columns, range-partition keys, sort keys within files.
@@ -82,3 +84,58 @@ def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = load(spark, data_dir, "matches").select("match_id", "playlist_id", "mapid", "completion_date")
     rows = details.join(matches, "match_id")
     return compare_sort_layouts(rows, new_location(spark, "match_layouts"), MATCH_LAYOUTS)
+
+
+# Each filter column is cut into 2^ZONE_BITS zones with about equally many rows.
+ZONE_BITS = 5
+
+
+def _sort_number(column: str, kind: str) -> Column:
+    """A number that sorts like the column; of a text, its first seven bytes."""
+    if kind == "string":
+        return F.conv(F.rpad(F.hex(F.encode(column, "utf-8").substr(1, 7)), 14, "0"), 16, 10).cast("long")
+    return F.unix_date(column) if kind == "date" else F.col(column)
+
+
+def _zone(number: Column, borders: list) -> Column:
+    """How many borders a number has reached; NULL is in the first zone."""
+    reached = F.aggregate(F.array(*map(F.lit, borders)).cast("array<long>"), F.lit(0),
+                          lambda n, border: n + F.when(border <= number, 1).otherwise(0))
+    return reached if borders else F.lit(0)
+
+
+def write_z_ordered(df: DataFrame, path: str, columns: list[str], num_partitions: int | None = None) -> None:
+    """Write rows along the Z-order curve of ``columns``, so each file covers a small part of every one
+    and a filter on any of them alone skips files. Zone borders are the only values brought together."""
+    numbers = {c: _sort_number(c, df.schema[c].dataType.simpleString()) for c in columns}
+    cuts = [i / (1 << ZONE_BITS) for i in range(1, 1 << ZONE_BITS)]
+    borders = df.agg(*[F.approx_percentile(n, F.lit(cuts), F.lit(10_000)).alias(c) for c, n in numbers.items()]).first()
+    zones = [_zone(n, borders[c] or []) for c, n in numbers.items()]
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The numbers themselves split a zone that many rows share.
+    rows = df.withColumn("_z", interleave_bits(zones, ZONE_BITS))
+    write_parquet(rows.repartitionByRange(n, "_z", *columns).sortWithinPartitions("_z", *columns).drop("_z"), path)
+
+
+def files_needed(table: DataFrame, filters: dict[str, Column]) -> DataFrame:
+    """Per filter column: rows that equal its value, files in all, and files whose smallest and largest
+    value leave room for it."""
+    spans = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
+        *[f(c).alias(f"{name}_{c}") for c in filters for name, f in (("low", F.min), ("high", F.max))],
+        *[F.count_if(F.col(c) == value).alias(f"rows_{c}") for c, value in filters.items()])
+    report = [F.struct(F.lit(c).alias("filter_column"), F.col(f"rows_{c}").alias("rows"),
+                       F.coalesce(value.between(F.col(f"low_{c}"), F.col(f"high_{c}")), F.lit(False)).alias("needed"))
+              for c, value in filters.items()]
+    return spans.select(F.inline(F.array(*report))).groupBy("filter_column").agg(
+        F.sum("rows").alias("matching_rows"), F.count(F.lit(1)).alias("files_total"), F.count_if("needed").alias("files_needed"))
+
+
+def event_filter_layout(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store web events so that a filter on day, host or user alone skips files, and report how many
+    files a day, a host and the newest user need."""
+    path = path or new_location(spark, "events_by_zone")
+    events = load(spark, data_dir, "web_events").withColumn("event_date", utc_date("event_time"))
+    write_z_ordered(events, path, ["event_date", "host", "user_id"])
+    newest = events.agg(F.max("user_id")).first()[0]
+    return files_needed(read_parquet(spark, path, events.schema), {
+        "event_date": F.lit(dt.date(2023, 2, 14)), "host": F.lit("docs.marlowkit.dev"), "user_id": F.lit(newest).cast("bigint")})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.graph import pick_row_by
+from tidemark.operators.history import as_of_join
 from tidemark.session import new_location, shared_root
 from tidemark.sources.files import read_table_or_none
 from tidemark.sources.tables import load, table_path
@@ -40,6 +41,7 @@ HOST_REFERRER_HITS_SCHEMA = "window_start timestamp, host string, referrer strin
 DELIVERED_COLUMNS = ("kafka_offset", "url", "referrer", "user_agent", "host", "ip", "headers", "event_timestamp")
 DELIVERED_SCHEMA = ("digest string, kafka_offset bigint, url string, referrer string, user_agent string, host string, "
                     "ip string, headers string, event_timestamp timestamp")
+VISITS_SCHEMA = "kafka_offset bigint, ip string, host string, event_timestamp timestamp"
 SESSIONS_SCHEMA = "ip string, host string, session_start timestamp, session_end timestamp, num_events bigint"
 
 
@@ -199,6 +201,39 @@ def avg_session_events_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.avg_session_events_by_host(sessionize_ip_host(spark, data_dir), SESSION_HOSTS)
 
 
+def follow_ups(first: DataFrame, later: DataFrame, keys: list[str], within_seconds: int, ts: str = "event_timestamp") -> DataFrame:
+    """Add to every row of ``first`` the offset and time of the key's earliest row in ``later`` that
+    comes after it, by at most ``within_seconds`` (smallest offset on ties), or NULLs."""
+    # Seen backwards in time, the next follow-up is the last one that came before.
+    back = -F.unix_micros(ts)
+    answers = later.groupBy(*keys, back.alias("_since")).agg(
+        F.min("kafka_offset").alias("next_offset"), F.min(ts).alias("next_time"))
+    found = as_of_join(first.withColumn("_back", back), answers, keys, "_back", "_since", ["next_offset", "next_time"])
+    in_time = F.unix_micros("next_time") + F.col("_back") <= within_seconds * 1_000_000
+    return found.withColumns({c: F.when(in_time, F.col(c)) for c in ("next_offset", "next_time")}).drop("_back")
+
+
+def home_page_signups(spark: SparkSession, data_dir: str, root: str | None = None, within_seconds: int = 1800) -> DataFrame:
+    """Home-page views, each with the visitor's first sign-up in the half hour after it, if any.
+
+    The stream appends the views and sign-ups of each batch to stored tables, and the report pairs
+    what is stored. So rows pair up whichever comes first and however late, and none is lost or
+    counted twice when the job stops and goes on. Given the ``root`` of an earlier run, only the
+    records that have arrived since are read.
+    """
+    root = root or new_location(spark, "home_page_signups")
+    steps = {"home": "/", "signup": "/signup"}
+    visits = dec.good_events(dec.decode_payloads(_read(spark, data_dir))).where(F.col("url").isin(*steps.values())).select(
+        "kafka_offset", "ip", "host", "event_timestamp", "url")
+    sink = runner.batch_replacing_sink(f"{root}/out", lambda b: {
+        name: b.where(F.col("url") == url).drop("url") for name, url in steps.items()})
+    runner.start_query(visits, sink, f"{root}/checkpoint", trigger=BOUNDED).awaitTermination()
+    home, signup = (runner.read_sink(spark, f"{root}/out/{name}", VISITS_SCHEMA) for name in steps)
+    return follow_ups(home, signup, VISITOR, within_seconds).select(
+        "kafka_offset", "ip", "host", F.col("event_timestamp").alias("home_time"),
+        F.col("next_offset").alias("signup_offset"), F.col("next_time").alias("signup_time"))
+
+
 def late_payload_audit(spark: SparkSession, data_dir: str, delay_seconds: float = 15.0) -> DataFrame:
     """Per topic partition: good records, records behind the watermark, and the worst lag."""
     shared_root(spark)
@@ -294,6 +329,18 @@ SELECT CASE WHEN referrer LIKE '%linkedin%' THEN 'Linkedin' WHEN referrer LIKE '
 FROM s GROUP BY 1
 """
 
+HOME_PAGE_SIGNUPS_SQL = f"""
+WITH {_GOOD},
+v AS MATERIALIZED (SELECT kafka_offset, ip, host, event_timestamp, url FROM good),
+p AS (SELECT h.kafka_offset, arg_min(s, (s.event_timestamp, s.kafka_offset)) AS s
+      FROM v h JOIN v s ON h.ip = s.ip AND h.host = s.host AND s.event_timestamp > h.event_timestamp
+                             AND s.event_timestamp <= h.event_timestamp + INTERVAL 30 MINUTE
+      WHERE h.url = '/' AND s.url = '/signup' GROUP BY h.kafka_offset)
+SELECT g.kafka_offset, g.ip, g.host, g.event_timestamp AS home_time,
+       p.s.kafka_offset AS signup_offset, p.s.event_timestamp AS signup_time
+FROM v g LEFT JOIN p USING (kafka_offset) WHERE g.url = '/'
+"""
+
 AVG_SESSION_EVENTS_SQL = f"""
 WITH {_SESSIONS}
 SELECT avg(num_events) AS avg_events_per_session FROM sessions WHERE host LIKE '%quillfeather.io'
