@@ -12,6 +12,7 @@ from tidemark.operators import activity as act
 from tidemark.operators.loads import PeriodTable, fold_periods
 from tidemark.plans import activity as jobs
 from tidemark.sources.files import read_parquet
+from tidemark.sources.tables import WEB_EVENTS
 
 AS_OF = dt.date(2023, 2, 28)
 
@@ -77,7 +78,7 @@ def test_daily_load_resumes_and_reruns_without_change(spark, sf0001, tmp_path):
     root = str(tmp_path / "daily")
     partial = jobs.daily_user_activity_load(spark, sf0001, as_of=dt.date(2023, 1, 15), root=root)
     assert partial.count() > 0
-    resumed = jobs.daily_user_activity_load(spark, sf0001, root=root)
+    resumed = jobs.daily_user_activity_load(spark, sf0001, root=root, resume=True)
     fresh = jobs.daily_user_activity_load(spark, sf0001, root=str(tmp_path / "fresh"))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
     before = sorted(map(tuple, read_parquet(spark, f"{root}/users_growth_accounting").collect()), key=repr)
@@ -134,6 +135,23 @@ def test_one_day_is_loaded_onto_a_stored_table(spark, sf0001, tmp_path):
     assert rows(again) == rows(whole)
 
 
+def test_a_stored_day_is_replaced_unless_the_load_resumes(spark, tmp_path):
+    day = lambda n: dt.datetime(2023, 1, n, 12, tzinfo=dt.timezone.utc)
+    data, table = str(tmp_path), str(tmp_path / "users")
+
+    def load(visits, start, as_of, **how):
+        rows = [(None, None, user, None, "h", day(n)) for n, users in visits.items() for user in users]
+        spark.createDataFrame(rows, WEB_EVENTS).write.mode("overwrite").parquet(f"{data}/web_events.parquet")
+        out = jobs.users_cumulated_daily(spark, data, day(start).date(), day(as_of).date(), table, **how)
+        return {(r.date.day, r.user_id): [d.day for d in r.dates_active] for r in out.collect()}
+
+    first = {(1, 1): [1], (2, 1): [1], (2, 2): [2]}
+    assert load({1: [1], 2: [2]}, 1, 2) == first
+    assert load({1: [7], 2: [2]}, 1, 2, resume=True) == first
+    assert load({1: [7], 2: [2]}, 1, 1) == {(1, 7): [1], (2, 1): [1], (2, 2): [2]}
+    assert load({1: [7], 2: [8]}, 2, 2) == {(1, 7): [1], (2, 7): [1], (2, 8): [2]}
+
+
 def test_host_dates_merge_golden_case(spark):
     # Made-up host activity; each run merges [as_of - 1, as_of] into one row per host.
     prev = spark.createDataFrame([("host1", [dt.date(2023, 10, 1)])], "host string, host_activity_datelist array<date>")
@@ -169,6 +187,6 @@ def test_bucketed_fold_matches_plain_fold_and_skips_the_state_shuffle(spark, sf0
 def test_daily_table_load_resumes_after_a_stop(spark, sf0001, tmp_path):
     table = str(tmp_path / "users_cumulated")
     jobs.users_cumulated_daily(spark, sf0001, as_of=dt.date(2023, 1, 20), table=table)
-    resumed = jobs.users_cumulated_daily(spark, sf0001, table=table)
+    resumed = jobs.users_cumulated_daily(spark, sf0001, table=table, resume=True)
     fresh = jobs.users_cumulated_daily(spark, sf0001)
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)

@@ -10,6 +10,7 @@ from tidemark.operators.scd import scd2_backfill, scd2_incremental, scd2_integri
 from tidemark.plans import actors, players
 from tidemark.sources.files import empty
 from tidemark.plans.players import PLAYERS_SNAPSHOT_SCHEMA
+from tidemark.sources.tables import PLAYER_SEASONS
 
 
 def test_scd_runs_over_several_columns(spark):
@@ -119,3 +120,19 @@ def test_built_histories_have_no_gaps_or_overlaps(spark, sf001):
     assert scd2_integrity(players.players_scd_incremental(spark, sf001), ["player_name"], "start_season",
                           "end_season", as_of=2022).count() == 0
     assert players.players_scd_integrity_check(spark, sf001).count() == 0
+
+
+def test_a_stored_season_is_replaced_by_a_later_load(spark, tmp_path):
+    # Made-up season lines of one player, of which the middle one is corrected later.
+    fields = [f.split(" ")[0] for f in PLAYER_SEASONS.split(", ")]
+
+    def load(points, **how):
+        rows = [tuple({"player_name": "Ann", "season": s, "pts": float(p)}.get(f) for f in fields) for s, p in points.items()]
+        spark.createDataFrame(rows, PLAYER_SEASONS).write.mode("overwrite").parquet(f"{tmp_path}/player_seasons.parquet")
+        out = players.players_cumulative_snapshot(spark, str(tmp_path), end=2003, table=str(tmp_path / "players"), **how)
+        return {r.current_season: r.scoring_class for r in out.collect()}
+
+    assert load({2001: 5, 2002: 12, 2003: 21}) == {2001: "bad", 2002: "average", 2003: "star"}
+    assert load({2001: 5, 2002: 17, 2003: 21}, resume=True)[2002] == "average"
+    assert load({2001: 5, 2002: 17, 2003: 21}, start=2002) == {2001: "bad", 2002: "good", 2003: "star"}
+    assert load({2001: 25, 2002: 17, 2003: 21})[2001] == "star"

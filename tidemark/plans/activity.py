@@ -84,11 +84,12 @@ def load_users_cumulated(spark: SparkSession, staged: StagedEvents, table: str,
 
 
 def users_cumulated_daily(spark: SparkSession, data_dir: str, start: dt.date = START,
-                          as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
-    """Daily cumulative date lists, one snapshot partition per day. Given an existing
-    ``table``, the load resumes after its last written day."""
+                          as_of: dt.date = AS_OF, table: str | None = None,
+                          resume: bool = False) -> DataFrame:
+    """Daily cumulative date lists, one snapshot partition per day. Days that an
+    existing ``table`` holds are replaced, or with ``resume`` kept, so a stopped load goes on."""
     table = load_users_cumulated(spark, StagedEvents(spark, data_dir, days=(start, as_of)), table or new_location(spark, "users_cumulated"),
-                                 start, as_of, resume=table is not None and start == START)
+                                 start, as_of, resume=resume)
     return read_parquet(spark, table, DATELIST_SCHEMA)
 
 
@@ -123,12 +124,12 @@ def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 # ------------------------------------------------------------------ per-browser map and hosts
 
 def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
-                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+                           as_of: dt.date = AS_OF, table: str | None = None,
+                           resume: bool = False) -> DataFrame:
     """Cumulative browser -> active dates map per user, one state partition per day."""
     staged = StagedEvents(spark, data_dir, days=(start, as_of))
     browsers = unique_devices(load(spark, data_dir, "devices"), ("browser_type",)).select(
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type"))
-    resume = table is not None and start == START
     table = table or new_location(spark, "user_devices_cumulated")
 
     def step(prev, d):
@@ -142,11 +143,11 @@ def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date =
 
 
 def hosts_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
-                    as_of: dt.date = AS_OF, lookback: int = 1, table: str | None = None) -> DataFrame:
+                    as_of: dt.date = AS_OF, lookback: int = 1, table: str | None = None,
+                    resume: bool = False) -> DataFrame:
     """Run the incremental host load for each day; each run merges the host dates of
     [run - lookback, run] into one row per host."""
     staged = StagedEvents(spark, data_dir, days=(start - dt.timedelta(days=lookback), as_of))
-    resume = table is not None and start == START
     table = table or new_location(spark, "hosts_cumulated")
     fold_periods(spark, days_between(start, as_of), table, "run_date", HOSTS_SCHEMA,
                  lambda prev, d: act.merge_host_dates(
@@ -170,11 +171,12 @@ def _month_ends(start: dt.date, as_of: dt.date) -> list[dt.date]:
 
 
 def monthly_user_site_hits(spark: SparkSession, data_dir: str, start: dt.date = START,
-                           as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
-    """Daily-loaded monthly hit arrays; returns each month's last snapshot. Given an existing
-    ``table``, the load resumes after its last written day."""
+                           as_of: dt.date = AS_OF, table: str | None = None,
+                           resume: bool = False) -> DataFrame:
+    """Daily-loaded monthly hit arrays; returns each month's last snapshot. Days that an
+    existing ``table`` holds are replaced, or with ``resume`` kept, so a stopped load goes on."""
     table = load_monthly_site_hits(spark, StagedEvents(spark, data_dir, days=(start, as_of)), table or new_location(spark, "site_hits"),
-                                   start, as_of, resume=table is not None and start == START)
+                                   start, as_of, resume=resume)
     return (read_parquet(spark, table, SITE_HITS_SCHEMA)
             .where(F.col("date_partition").isin(_month_ends(start, as_of))))
 
@@ -239,11 +241,11 @@ def _daily_site_hits(staged_day: DataFrame, day: dt.date) -> DataFrame:
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str, start: dt.date = START,
-                         as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+                         as_of: dt.date = AS_OF, table: str | None = None,
+                         resume: bool = False) -> DataFrame:
     """Upsert each day's site hits into zero-filled monthly arrays keyed by
     (user, month, metric); returns the state after the last day."""
     staged = StagedEvents(spark, data_dir, days=(start, as_of))
-    resume = table is not None and start == START
     table = table or new_location(spark, "array_metrics")
     key = ["user_id", "month_start", "metric_name"]
     fold_periods(spark, days_between(start, as_of), table, "load_date", ARRAY_METRICS_SCHEMA,
@@ -267,10 +269,10 @@ def array_metrics_daily_totals(spark: SparkSession, data_dir: str, n_days: int =
 
 
 def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = START,
-                          as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+                          as_of: dt.date = AS_OF, table: str | None = None,
+                          resume: bool = False) -> DataFrame:
     """Upsert each day's hits and distinct visitors per host into monthly arrays."""
     staged = StagedEvents(spark, data_dir, days=(start, as_of))
-    resume = table is not None and start == START
     table = table or new_location(spark, "host_activity_reduced")
 
     def step(prev, d):
@@ -288,10 +290,10 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, start: dt.date = S
 # ------------------------------------------------------------------ growth accounting
 
 def users_growth_accounting(spark: SparkSession, data_dir: str, start: dt.date = START,
-                            as_of: dt.date = AS_OF, table: str | None = None) -> DataFrame:
+                            as_of: dt.date = AS_OF, table: str | None = None,
+                            resume: bool = False) -> DataFrame:
     """Daily lifecycle states, one partition per day, each built from the previous day's."""
     staged = StagedEvents(spark, data_dir, days=(start, as_of))
-    resume = table is not None and start == START
     table = table or new_location(spark, "users_growth_accounting")
     fold_periods(spark, days_between(start, as_of), table, "date", GROWTH_SCHEMA,
                  lambda prev, d: act.growth_accounting_step(prev, act.active_users(staged.day(d)), d),
@@ -333,13 +335,13 @@ def retention_curve(spark: SparkSession, data_dir: str, start: dt.date = START,
 
 
 def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date = START,
-                             as_of: dt.date = AS_OF, root: str | None = None) -> DataFrame:
+                             as_of: dt.date = AS_OF, root: str | None = None, resume: bool = False) -> DataFrame:
     """One daily run per day: update the date lists, pack the bits, record growth states.
 
     Each day reads only the previous day's partitions (bucketed on user_id, so the stored
     state is not reshuffled). The growth partition is written last, so it marks a completed
-    day; re-running with the same ``root`` resumes after the last completed day, and
-    re-running a day rewrites its partitions with identical rows.
+    day. Days that an existing ``root`` holds are replaced, or with ``resume`` kept, so a stopped
+    load goes on after its last completed day.
     """
     root = root or new_location(spark, "daily_user_activity")
     staged = StagedEvents(spark, data_dir, days=(start, as_of))
@@ -351,7 +353,7 @@ def daily_user_activity_load(spark: SparkSession, data_dir: str, start: dt.date
     if previous is None and growth.has_earlier(start):
         raise ValueError(f"the day before {start} is missing from {root}; load it first")
     for d in days_between(start, as_of):
-        if start == START and growth.exists(d):
+        if resume and growth.exists(d):
             previous = d
             continue
         today = act.active_users(staged.day(d))

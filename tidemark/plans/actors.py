@@ -26,12 +26,11 @@ def _credits(spark, data_dir):
 
 
 def actors_cumulative(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR,
-                      last: int = LAST_YEAR, table: str | None = None) -> DataFrame:
+                      last: int = LAST_YEAR, table: str | None = None, resume: bool = False) -> DataFrame:
     """Upsert one row per actor for each year from an empty state; each year's state is its
-    own partition, read by the next year. Given an existing ``table``, the load resumes after
-    its last written year."""
+    own partition, read by the next year. Years that an existing ``table`` holds are replaced, or with
+    ``resume`` kept, so a stopped load goes on."""
     years = PeriodFacts(dim.actor_years(_credits(spark, data_dir)), new_location(spark, "actor_years"), "year")
-    resume = table is not None and first == FIRST_YEAR
     table = table or new_location(spark, "actors")
     fold_periods(spark, range(first, last + 1), table, "current_year", ACTORS_STATE_SCHEMA,
                  lambda prev, year: dim.cumulate_actors(prev, years.period(year), year), bucket_key="actor_id",

@@ -27,15 +27,15 @@ PLAYERS_SCD_SCHEMA = (
 
 
 def players_cumulative_snapshot(spark: SparkSession, data_dir: str, end: int = END_SEASON,
-                                table: str | None = None) -> DataFrame:
+                                table: str | None = None, start: int | None = None, resume: bool = False) -> DataFrame:
     """Build the players dimension season by season from an empty snapshot, one partition per
-    season; each step reads only the previous partition and that season's rows. Given an
-    existing ``table``, the load resumes after its last written season."""
-    resume = table is not None
+    season; each step reads only the previous partition and that season's rows. With a ``start`` only the
+    seasons from then on are loaded. Seasons that an existing ``table`` holds are replaced, or with
+    ``resume`` kept, so a stopped load goes on."""
     table = table or new_location(spark, "players")
     rows = PeriodFacts(dim.player_season_rows(load(spark, data_dir, "player_seasons")),
                        new_location(spark, "player_season_rows"), "season")
-    first = read_parquet(spark, rows.path).agg(F.min("season")).first()[0]
+    first = start or read_parquet(spark, rows.path).agg(F.min("season")).first()[0]
     fold_periods(spark, range(first, end + 1), table, "current_season", PLAYERS_SNAPSHOT_SCHEMA,
                  lambda prev, season: dim.cumulate_players(prev, rows.period(season), season),
                  bucket_key="player_name", buckets=state_buckets(spark), resume=resume)
