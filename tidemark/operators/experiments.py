@@ -4,8 +4,11 @@ computed where the unit's rows already are and never needs a join or a lookup ta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +101,44 @@ def experiment_lift(units: DataFrame, control: str) -> DataFrame:
                                  metric("events_per_unit", F.col("m"), F.col("m0"), t_den))))
     return rows.select("cell", "metric", *[F.col(c).cast("double").alias(c) for c in
                                            ("control_value", "treatment_value", "diff", "lift", "statistic")])
+
+
+RESAMPLES_PER_DRAW = 500
+DRAW_CELLS = 1_000_000
+
+
+def _resampled_means(cell: str, draw: int, values: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Mean values of ``RESAMPLES_PER_DRAW`` resamples of a cell, which has ``units`` units of each value."""
+    random = np.random.default_rng([zlib.crc32(cell.encode()), draw])
+    n, step = int(units.sum()), max(1, DRAW_CELLS // len(values))
+    sizes = [min(step, RESAMPLES_PER_DRAW - at) for at in range(0, RESAMPLES_PER_DRAW, step)]
+    return np.concatenate([random.multinomial(n, units / n, size) @ values for size in sizes]) / n
+
+
+def bootstrap_intervals(units: DataFrame, control: str, value: str = "events", draws: int = 80, level: float = 0.95) -> DataFrame:
+    """Each cell's mean ``value`` against the control's, with the interval that holds the middle ``level`` of
+    the differences when both cells' units are drawn again with replacement.
+
+    Drawing units is drawing how often each distinct value comes up, so a resample costs as much as there
+    are distinct values, however many units there are. Only those are brought together: values are
+    whole numbers that are not negative, so there are at most about the square root of twice their sum.
+    A draw depends on its number and the cell alone, so every run gives the same result.
+    """
+    spark = units.sparkSession
+    counted = units.groupBy("cell", value).agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["cell", value])
+    cells = {cell: (rows[value].to_numpy(np.int64), rows["n"].to_numpy(np.int64)) for cell, rows in counted.groupby("cell")}
+    others = [cell for cell in cells if cell != control] if control in cells else []
+    means = {cell: float(v @ n / n.sum()) for cell, (v, n) in cells.items()}
+
+    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for draw in batch["id"]:
+                base = _resampled_means(control, int(draw), *cells[control])
+                for cell in others:
+                    yield pd.DataFrame({"cell": cell, "diff": means[cell] - means[control],
+                                        "drawn": _resampled_means(cell, int(draw), *cells[cell]) - base})
+
+    drawn = spark.range(draws if others else 0).mapInPandas(differences, "cell string, diff double, drawn double")
+    tail = (1 - level) / 2
+    return drawn.groupBy("cell").agg(F.first("diff").alias("diff"), F.percentile("drawn", F.lit(tail)).alias("lower"),
+                                     F.percentile("drawn", F.lit(1 - tail)).alias("upper"))

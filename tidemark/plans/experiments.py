@@ -61,6 +61,12 @@ def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.experiment_lift(ex.unit_metrics(load(spark, data_dir, "web_events"), EXPERIMENT, CELLS), CONTROL)
 
 
+def engagement_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's events per unit against the control, with an interval that also holds where a few
+    units have most of the events."""
+    return ex.bootstrap_intervals(ex.unit_metrics(load(spark, data_dir, "web_events"), EXPERIMENT, CELLS), CONTROL)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _CELL = """
