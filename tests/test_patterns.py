@@ -316,3 +316,11 @@ def test_z_ordered_files_skip_for_each_column(spark, tmp_path):
         found = report[column]
         assert found.matching_rows == rows.where(F.col(column) == value).count() > 0
         assert 0 < found.files_needed < 0.6 * found.files_total
+
+
+def test_reconcile_lists_every_kind_of_difference(spark):
+    schema = "k long, v double"
+    left = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None), (4, None), (5, 1.0)], schema)
+    right = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, None), (4, 2.0), (6, 3.0), (7, None)], schema)
+    got = {tuple(r) for r in facts.reconcile(left, right, ["k"], "v", ("a", "b")).collect()}
+    assert got == {(2, 5.0, 7.0, -2.0), (4, None, 2.0, None), (5, 1.0, None, None), (6, None, 3.0, None)}

@@ -57,3 +57,12 @@ def check_rules(df: DataFrame, keys: Sequence[str], rules: dict[str, Column],
     if duplicate_rule:
         flags.append(F.when(F.col("_n") > 1, F.lit(duplicate_rule)))
     return grouped.select(*keys, F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias(out))
+
+
+def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str, names: tuple[str, str],
+              difference: str = "difference") -> DataFrame:
+    """Keys of either table whose ``value`` differs between the two, with both values under ``names``. A key
+    that one side lacks has NULL there; NULL equals NULL and nothing else. Both have one row per key."""
+    both = left.select(*keys, F.col(value).alias(names[0])).join(right.select(*keys, F.col(value).alias(names[1])), list(keys), "full")
+    return (both.where(~F.col(names[0]).eqNullSafe(F.col(names[1])))
+            .withColumn(difference, F.col(names[0]) - F.col(names[1])))

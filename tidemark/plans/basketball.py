@@ -225,6 +225,19 @@ def box_scores_past_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of_join(rows, history, ["player_id"], "season", "class_since", ["past_class", "class_since"])
 
 
+def game_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams whose final score is not the sum of their players' points, to look at before a load is
+    used. A load that agrees gives no rows."""
+    games = facts.dedup_facts(load(spark, data_dir, "games").select(
+        "game_id", "home_team_id", "visitor_team_id", "pts_home", "pts_away"), ["game_id"])
+    scores = games.select("game_id", F.inline(F.array(
+        *[F.struct(F.col(team).alias("team_id"), F.col(points).cast("double").alias("points"))
+          for team, points in (("home_team_id", "pts_home"), ("visitor_team_id", "pts_away"))])))
+    players = (facts.dedup_facts(load(spark, data_dir, "game_details").select(*BOX_KEY, "pts"), BOX_KEY)
+               .groupBy("game_id", "team_id").agg(F.sum("pts").alias("points")))
+    return facts.reconcile(scores, players, ["game_id", "team_id"], "points", ("game_points", "player_points"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _BOX = """
@@ -364,5 +377,15 @@ SELECT b.game_id, b.team_id, b.player_id, b.season, b.pts, r.class AS past_class
 FROM box b ASOF LEFT JOIN r ON b.player_id = r.player_id AND b.season > r.season
 """
 
+GAME_SCORE_RECONCILIATION_SQL = """
+WITH g AS (SELECT DISTINCT game_id, home_team_id, visitor_team_id, pts_home, pts_away FROM games),
+s AS (SELECT game_id, home_team_id AS team_id, CAST(pts_home AS DOUBLE) AS game_points FROM g
+      UNION ALL SELECT game_id, visitor_team_id, CAST(pts_away AS DOUBLE) FROM g),
+p AS (SELECT game_id, team_id, CAST(sum(pts) AS DOUBLE) AS player_points
+      FROM (SELECT DISTINCT game_id, team_id, player_id, pts FROM game_details) GROUP BY ALL)
+SELECT game_id, team_id, game_points, player_points, game_points - player_points AS difference
+FROM s FULL JOIN p USING (game_id, team_id) WHERE game_points IS DISTINCT FROM player_points
+"""
+
 MAP_COLUMNS = {"team_vertices_map": ("properties",)}
 JSON_COLUMNS = {"team_vertices_json": ("properties",), "player_game_edges": ("properties",)}
