@@ -27,7 +27,6 @@ from tidemark.llm.words import mix, shingles, word_hashes
 BANDS, BAND_ROWS = 25, 5
 TILE_ROWS = 512
 BATCH_SHINGLES = 1 << 16
-BROADCAST_IDS = 1_000_000  # 8 MB of ids
 FIRST_RANKS = 2.0 ** -5  # ranks of the first slab of darts; each further slab reaches twice as far
 
 
@@ -165,8 +164,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
                       .select("key", "n"), "buckets")
     members = written(spark, tiled(keys, buckets, ["key"], "doc", TILE_ROWS), "members")
     wanted = written(spark, members.select(F.col("doc").alias("doc_id")).distinct(), "wanted")
-    few = wanted.count() <= BROADCAST_IDS  # then the texts need not be shuffled to find them
-    sets = written(spark, texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    sets = written(spark, texts.join(wanted, "doc_id", "left_semi")
                    .filter("text is not null").dropDuplicates(["doc_id"])
                    .mapInPandas(_shingle, "doc long, shingles binary"), "shingles")
     group = ["key", "tile_i", "tile_j"]
