@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters encoded at once: what a task holds beside the words it has seen.
 BATCH_CHARS = 1 << 20
 WORDS_PER_QUERY = 50_000
+CACHED_WORDS = 500_000  # about 50 MB, which a worker keeps between tasks
 
 CONTRACT = """
 WITH RECURSIVE state(word, pos, token, round) AS (
@@ -70,7 +71,7 @@ class RecursiveBpe:
         self.ranks = read_ranks(path)
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.cache = PieceCache(self._learn)
+        self.cache = PieceCache(self._learn, CACHED_WORDS)
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.merges = pa.table({"pair": pa.array([m[0] for m in merges], pa.int64()),

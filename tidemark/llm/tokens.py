@@ -122,11 +122,11 @@ def _printable_bytes() -> dict[int, str]:
 class PieceCache:
     """Ids of the distinct pieces seen so far, learned in bulk.
 
-    It only saves time, and starts anew when it holds ``CACHED_PIECES`` pieces.
+    It only saves time, and starts anew when it holds ``most`` pieces.
     """
 
-    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.learn = learn
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = CACHED_PIECES):
+        self.learn, self.most = learn, most
         self._clear()
 
     def _clear(self) -> None:
@@ -135,7 +135,7 @@ class PieceCache:
 
     def ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` in order, and how many ids lie before each piece and the end."""
-        if len(self.at) > CACHED_PIECES:
+        if len(self.at) > self.most:
             self._clear()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
