@@ -17,6 +17,19 @@ from tidemark.llm import bpe, mixing, neardup, quality, toxicity
 from tidemark.llm.tables import written
 
 
+ROWS_SETTING, DEFAULT_ROWS, SMALL_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
+def _spare_workers(spark: SparkSession) -> None:
+    """Hand whole texts to Python in batches of 1,000 rows for the rest of the session.
+
+    Spark's default of 10,000 rows is made for narrow rows; with texts, each batch stands several
+    times in the memory of an executor and its workers. A session with a size of its own keeps it.
+    """
+    if spark.conf.get(ROWS_SETTING) == DEFAULT_ROWS:
+        spark.conf.set(ROWS_SETTING, SMALL_ROWS)
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
@@ -29,18 +42,21 @@ def _keep(docs: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
+    _spare_workers(spark)
     scored = toxicity.score_toxicity(docs, _labels(spark, data_dir))
     return _keep(docs, scored.select("doc_id", (~F.col("is_toxic")).alias("clean")), "clean")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score as good; all labels may be learned from here."""
+    _spare_workers(spark)
     scored = quality.score_documents(docs, _labels(spark, data_dir), usable=F.lit(True))
     return _keep(docs, scored.select("doc_id", (F.col("predicted") == 1).alias("good")), "good")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near copies."""
+    _spare_workers(spark)
     return _keep(docs, neardup.near_duplicate_classes(docs), "kept")
 
 
@@ -53,6 +69,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Byte-level token ids of every document, with checksums of the ids and of the way back."""
+    _spare_workers(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.encode_documents(docs, path, keep_ids=True)
 
