@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import time
 
 import pytest
 
@@ -99,7 +100,9 @@ def test_later_records_are_counted_once(spark, tmp_path, monkeypatch, files_per_
     channels = streams.referrer_channel_sessions(spark, data, root=c).collect()
     assert sum(r.sessions * r.avg_events for r in channels) == 60
     progress = spark.read.parquet(f"{w}/progress").collect()
-    assert len(progress) == 4 and sum(r.input_rows for r in progress) >= 120
+    # One row for each batch of either job, over both runs; each job counts every record once.
+    assert len({(r.job, r.batch_id) for r in progress}) == len(progress) >= 4
+    assert all(sum(r.input_rows for r in progress if r.job == job) == 60 for job in ("host_hits", "host_referrer_hits"))
 
 
 def test_copies_in_later_runs_are_left_out(spark, tmp_path):
@@ -180,6 +183,32 @@ def test_late_row_in_a_later_batch_is_dropped_and_reported(spark, tmp_path):
     assert out == on_time
 
 
+def test_late_rows_are_reported_while_the_job_runs(spark, tmp_path):
+    from tidemark.streaming import decode as dec
+    from tidemark.streaming import runner, windows
+
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "job")
+    # Made-up records: two on time, then one far behind the watermark two batches later.
+    for rows, mode in (([_record(1, 0), _record(2, 3600)], "overwrite"), ([_record(3, 7200)], "append"),
+                       ([_record(4, 30)], "append")):
+        spark.createDataFrame(rows, EVENT_PAYLOADS).coalesce(1).write.mode(mode).parquet(topic)
+    good = dec.good_events(dec.decode_payloads(runner.read_topic_stream(spark, topic, max_files_per_trigger=1)))
+    counts = windows.tumbling_counts(windows.watermark_late_events(good), ["host"], "5 minutes")
+    with runner.recorded_progress(spark, f"{root}/progress") as progress:
+        query = runner.start_query(counts, runner.batch_replacing_sink(f"{root}/out"), f"{root}/ck",
+                                   trigger={"processingTime": "0 seconds"}, name=progress.query_name("hits"))
+        try:
+            found, until = None, time.monotonic() + 90
+            while found != (4, 1) and time.monotonic() < until:
+                time.sleep(0.5)
+                if list((tmp_path / "job").glob("progress/job=hits/batch_id=*/_SUCCESS")):
+                    rows = spark.read.parquet(f"{root}/progress").filter("job = 'hits'").collect()
+                    found = (sum(r.input_rows for r in rows), sum(r.rows_dropped_by_watermark for r in rows))
+            assert query.isActive and found == (4, 1)
+        finally:
+            query.stop()
+
+
 def _visit(offset, seconds, url, ip="10.0.0.1", host="h1"):
     *rest, value = _record(offset, seconds, ip=ip, host=host)
     return (*rest, json.dumps({**json.loads(value), "url": url}))

@@ -139,14 +139,13 @@ def run_tumbling_fan_out(spark: SparkSession, data_dir: str, root: str, trigger:
     ``state_partitions`` fixes the number of state partitions."""
     events = _watermarked(spark, data_dir)
     jobs = {"host_hits": HOST, "host_referrer_hits": HOST_REFERRER}
-    with runner.stream_settings(spark, state_partitions):
-        queries = [runner.start_query(windows.tumbling_counts(events, keys, WINDOW),
-                                      runner.batch_replacing_sink(f"{root}/{name}"),
-                                      f"{root}/checkpoints/{name}", trigger=trigger)
-                   for name, keys in jobs.items()]
-    runner.await_all(queries)
-    for name, query in zip(jobs, queries):
-        runner.record_progress(spark, query, f"{root}/progress", name)
+    with runner.recorded_progress(spark, f"{root}/progress") as progress:
+        with runner.stream_settings(spark, state_partitions):
+            queries = [runner.start_query(windows.tumbling_counts(events, keys, WINDOW),
+                                          runner.batch_replacing_sink(f"{root}/{name}"),
+                                          f"{root}/checkpoints/{name}", trigger=trigger, name=progress.query_name(name))
+                       for name, keys in jobs.items()]
+        runner.await_all(queries)
     return root
 
 
@@ -170,11 +169,11 @@ def run_sessionize(spark: SparkSession, data_dir: str, root: str, trigger: dict
     """Sessions per (ip, host) with a 5-minute gap, appended once each when closed.
     ``state_partitions`` fixes the number of state partitions."""
     sessions = windows.sessionize(_watermarked(spark, data_dir), VISITOR, SESSION_GAP_SECONDS)
-    with runner.stream_settings(spark, state_partitions):
-        query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"),
-                                   f"{root}/checkpoint", trigger=trigger)
-    query.awaitTermination()
-    runner.record_progress(spark, query, f"{root}/progress", "sessions")
+    with runner.recorded_progress(spark, f"{root}/progress") as progress:
+        with runner.stream_settings(spark, state_partitions):
+            query = runner.start_query(sessions, runner.batch_replacing_sink(f"{root}/sessions"), f"{root}/checkpoint",
+                                       trigger=trigger, name=progress.query_name("sessions"))
+        query.awaitTermination()
     return root
 
 

@@ -9,11 +9,14 @@ connector is on the classpath.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tidemark.sources.files import empty, path_exists, read_table_or_none
 from tidemark.sources.tables import EVENT_PAYLOADS
@@ -102,22 +105,66 @@ def await_all(queries) -> None:
         q.awaitTermination()
 
 
+def _late_rows(progress) -> int:
+    """Rows that one batch's stateful operators dropped as late."""
+    return sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
+
+
 def dropped_by_watermark(query) -> int:
     """Rows the query's stateful operators dropped as late, over the progress it has kept."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+    return sum(map(_late_rows, query.recentProgress))
+
+
+class ProgressRecorder(StreamingQueryListener):
+    """Stores every batch's input and late-row counts as soon as the batch has ended.
+
+    The rows lie in ``<path>/job=<job>/batch_id=<id>``, so a job that never ends can be watched
+    from outside, a restarted one goes on where it stopped, and a repeated batch counts once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.jobs: dict[str, str] = {}
+        self.ended: dict[str, Event] = {}
+
+    def query_name(self, job: str) -> str:
+        """A name to start ``job``'s query under, by which its batches are known."""
+        name = f"{job}_{uuid.uuid4().hex}"
+        self.jobs[name] = job
+        return name
 
+    def onQueryStarted(self, event) -> None:
+        if event.name in self.jobs:
+            self.ended[str(event.runId)] = Event()
 
-def record_progress(spark: SparkSession, query, path: str, job: str) -> None:
-    """Append the run's input and late-row counts to a small progress table."""
-    rows = [(job, str(query.id), dropped_by_watermark(query),
-             sum(int(p["numInputRows"] if isinstance(p, dict) else p.numInputRows) for p in query.recentProgress))]
-    (spark.createDataFrame(rows, "job string, query_id string, rows_dropped_by_watermark bigint, input_rows bigint")
-     .write.mode("append").parquet(path))
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name in self.jobs:
+            counts = {"query_id": str(progress.id), "rows_dropped_by_watermark": _late_rows(progress),
+                      "input_rows": int(progress.numInputRows)}
+            (self.spark.range(1).select(*(F.lit(n).cast("string" if c == "query_id" else "long").alias(c)
+                                          for c, n in counts.items()))
+             .write.mode("overwrite").parquet(f"{self.path}/job={self.jobs[progress.name]}/batch_id={progress.batchId}"))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) in self.ended:
+            self.ended[str(event.runId)].set()
+
+
+@contextmanager
+def recorded_progress(spark: SparkSession, path: str) -> Iterator[ProgressRecorder]:
+    """Record the queries started inside, which must have ended before the block does."""
+    recorder = ProgressRecorder(spark, path)
+    spark.streams.addListener(recorder)
+    try:
+        yield recorder
+        for ended in recorder.ended.values():  # the last batch is reported shortly after the end
+            ended.wait(60)
+    finally:
+        spark.streams.removeListener(recorder)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -132,11 +179,9 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None) ->
 
     ``state_partitions`` is the number of state partitions, which a checkpoint keeps for good;
     by default it is the session's ``spark.sql.shuffle.partitions``. Sessions of a busy key are
-    merged before their shuffle, and the progress of up to 100,000 batches is kept, so late rows
-    are counted over the whole run.
+    merged before their shuffle.
     """
-    wanted = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-              "spark.sql.streaming.numRecentProgressUpdates": "100000"}
+    wanted = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if state_partitions:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
     before = {key: spark.conf.get(key, None) for key in wanted}
