@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import time
 import zlib
 
 import numpy as np
@@ -99,6 +101,22 @@ def test_byte_bpe_equals_the_library_and_decodes(odd_docs):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_byte_bpe_merges_touch_only_their_neighbours():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
+    # Made-up words of 900 and 8,000 letters. Going through all letters for every merge takes over 15 s of CPU time.
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=k)) for k in (900, 8_000)]
+    coder = bpe.RecursiveBpe(path)
+    coder.open()
+    before = time.process_time()
+    found = [coder.encode([text])[0].tolist() for text in texts]
+    spent = time.process_time() - before
+    coder.close()
+    assert found == [library.encode_ordinary(text) for text in texts]
+    assert spent < 12
+
+
 def test_byte_bpe_keeps_large_and_missing_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([((1 << 60) + 1, "a"), (None, "b"), (2, None)], "doc_id long, text string").coalesce(1)

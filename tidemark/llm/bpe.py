@@ -1,9 +1,10 @@
 """Byte-level BPE as recursive queries over token positions.
 
 A text is cut by the split pattern; each distinct match is a word. Inside a task, DuckDB holds the
-merge table and the words as rows (word, position, token). A recursive query joins neighbouring
-tokens with the merge table and contracts the leftmost pair of least rank in every word, until no
-word has a pair left. Decoding is an ordered aggregation of the tokens' bytes. Spark partitions the
+merge table and the words as rows (word, position, token). These become one row for each word, with
+its tokens and the ranks of their pairs in order. A recursive query contracts the leftmost pair of
+least rank in every word and joins only its two new pairs with the merge table, until no word has a
+pair left. Decoding is an ordered aggregation of the tokens' bytes. Spark partitions the
 documents; a task keeps the words it has seen, which only saves time.
 """
 
@@ -30,25 +31,33 @@ BATCH_CHARS = 1 << 20
 WORDS_PER_QUERY = 50_000
 CACHED_WORDS = 500_000  # about 50 MB, which a worker keeps between tasks
 
+# Words longer than this are contracted without keeping what they were after each merge.
+LONG_WORD = 1_000
+
+# ``ranks[i]`` is the merge of ``tokens[i]`` and the token after it; a NULL closes the tokens at both ends.
 CONTRACT = """
-WITH RECURSIVE state(word, pos, token, round) AS (
-    SELECT word, pos, token, 0 FROM letters
-  UNION ALL
-    SELECT word, pos, CASE WHEN pair = least THEN least >> 32 ELSE token END, round + 1
+WITH RECURSIVE state(word, tokens, ranks) {latest} AS (
+    SELECT word, [NULL::BIGINT] || list(token ORDER BY pos) || [NULL::BIGINT], [NULL::BIGINT] || list(merged ORDER BY pos)
     FROM (
-        SELECT *, lag(pair) OVER (PARTITION BY word ORDER BY pos) AS pair_before,
-               min(pair) OVER (PARTITION BY word) AS least
-        FROM (
-            SELECT s.word, s.pos, s.token, s.round, (m.merged << 32) + s.pos AS pair
-            FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM state) s
-            LEFT JOIN merges m ON m.pair = (s.token << 32) + s.following
-        )
+        SELECT l.word, l.pos, l.token, m.merged
+        FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM letters) l
+        LEFT JOIN merges m ON m.pair = (l.token << 32) + l.following
     )
-    WHERE least IS NOT NULL AND pair_before IS DISTINCT FROM least
+    GROUP BY word
+  UNION ALL
+    SELECT s.word, s.tokens[1:spot - 1] || [s.least] || s.tokens[spot + 2:len(s.tokens)],
+           s.ranks[1:spot - 2] || [b.merged, a.merged] || s.ranks[spot + 2:len(s.ranks)]
+    FROM (
+        SELECT *, list_position(ranks, least) AS spot
+        FROM (SELECT *, list_min(ranks) AS least FROM state)
+        WHERE least IS NOT NULL
+    ) s
+    LEFT JOIN merges b ON b.pair = (s.tokens[spot - 1] << 32) + s.least
+    LEFT JOIN merges a ON a.pair = (s.least << 32) + s.tokens[spot + 2]
 )
-SELECT word, token FROM state
-QUALIFY round = max(round) OVER (PARTITION BY word)
-ORDER BY word, pos
+SELECT tokens[2:len(tokens) - 1] AS tokens FROM state
+WHERE list_min(ranks) IS NULL
+ORDER BY word
 """
 
 DECODE = """
@@ -104,9 +113,10 @@ class RecursiveBpe:
                                 "pos": np.arange(lengths.sum()) - np.repeat(first, lengths),
                                 "token": self.letters[np.frombuffer(b"".join(coded), np.uint8)]})
             assert letters.num_rows
-            result = self.con.execute(CONTRACT).fetchnumpy()
-            found.append(np.asarray(result["token"]).astype(np.uint32))
-            sizes.append(np.bincount(result["word"], minlength=len(coded)))
+            latest = "USING KEY (word)" if lengths.max() > LONG_WORD else ""
+            tokens = self.con.sql(CONTRACT.format(latest=latest)).to_arrow_table()["tokens"].combine_chunks()
+            found.append(tokens.flatten().to_numpy().astype(np.uint32))
+            sizes.append(tokens.value_lengths().to_numpy())
         return np.concatenate(found), np.concatenate(sizes)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
