@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,26 @@ def test_divergence_of_no_documents(spark):
 def test_shares_are_exact_beyond_64_bits():
     counts = np.array([1, 7 * 10 ** 14, 10 ** 15], np.int64)
     assert divergence.share(counts, np.int64(10 ** 15 + 1)).tolist() == [1 + 10 ** 9 * int(c) // (10 ** 15 + 1) for c in counts]
+
+
+def _runs(texts):
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "source": ["web"] * len(texts), "text": texts})
+    return [row for run in divergence._spill_runs(iter([batch])) for row in run.to_pylist()]
+
+
+def test_word_runs_join_the_documents_of_a_block():
+    text = " ".join("q" + str(i).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(600_000))  # made-up words
+    rows = _runs([text, text])
+    assert len(rows) == 600_000 and all(r["count"] == r["docs"] == 2 for r in rows)
+
+
+def test_word_runs_of_long_texts_equal_those_of_short_ones(monkeypatch):
+    texts = [" The cat, the hat ", "", "the É日本 the-cat"]
+    want = {"the": (4, 2), "cat": (2, 2), "hat": (1, 1), "É日本": (1, 1)}
+    assert {r["term"]: (r["count"], r["docs"]) for r in _runs(texts)} == want
+    monkeypatch.setattr(divergence, "BLOCK_BYTES", 5)
+    found = {}
+    for r in _runs(texts):
+        count, docs = found.get(r["term"], (0, 0))
+        found[r["term"]] = (count + r["count"], docs + r["docs"])
+    assert found == want

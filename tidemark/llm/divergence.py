@@ -1,6 +1,6 @@
 """Compare the sources of a corpus by their words: which sources of a language differ, and by what.
 
-The index is built in one pass over the text. A task counts words in memory, one block at a time; a
+The index is built in one pass over the text. A task counts words in memory, one block of texts at a time; a
 full block leaves as a run in term order. Shuffled by term, the runs are merged into the postings of
 each term: the sources it occurs in, and how often. A second pass streams the postings. Most terms
 are missing from most sources, so two sources start from the divergence that they would have
@@ -24,45 +24,79 @@ from tidemark.llm.words import split_words, word_table
 # A word is a run of letters and of all that is not ASCII; A to Z count as small letters.
 LETTERS = word_table("abcdefghijklmnopqrstuvwxyz")
 SCALE = 1_000_000_000
-# A block leaves when it has this many postings or has read this much text.
-BLOCK_POSTINGS = 500_000
-BLOCK_BYTES = 128 << 20
+# A block leaves when it has words for this many postings or has read this much text.
+BLOCK_POSTINGS = 3_000_000
+BLOCK_BYTES = 16 << 20
 CELLS = 2_000_000
 RUN_SCHEMA = "lang string, term string, source string, count long, docs long"
 POSTINGS_SCHEMA = "lang string, term string, sources array<string>, counts array<long>"
 PARTS_SCHEMA = "lang string, source string, part string, item string, value long"
 
 
-def _run(block: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    rows = sorted((lang, term, source) for (lang, source), (counts, _) in block.items() for term in counts)
-    for at in range(0, len(rows), 50_000):
-        langs, terms, sources = zip(*rows[at:at + 50_000])
-        held = [(block[lang, source], term) for lang, term, source in rows[at:at + 50_000]]
+def _run(terms: pa.Array, groups: list[tuple[str, str]], term: np.ndarray, group: np.ndarray,
+         counts: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Postings as rows, a part at a time; ``term`` and ``group`` are places in the lists before them."""
+    langs, sources = (pa.array(names, pa.string()) for names in zip(*groups))
+    for at in range(0, len(term), 50_000):
+        here = slice(at, at + 50_000)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(sources, pa.string()),
-             pa.array([counts[t] for (counts, _), t in held], pa.int64()),
-             pa.array([docs[t] for (_, docs), t in held], pa.int64())],
+            [langs.take(pa.array(group[here])), terms.take(pa.array(term[here])).cast(pa.string()),
+             sources.take(pa.array(group[here])), pa.array(counts[here], pa.int64()), pa.array(docs[here], pa.int64())],
             ["lang", "term", "source", "count", "docs"])
 
 
+def _block_run(texts: list[bytes], owners: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """The run of a block: how often each of its terms occurs in a source, and in how many documents."""
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    doc = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
+    coded = words.flatten().dictionary_encode()
+    terms, code = coded.dictionary, coded.indices.to_numpy()
+    order = pc.array_sort_indices(terms).to_numpy()
+    place = np.empty(len(terms), np.int64)
+    place[order] = np.arange(len(terms))
+    terms = terms.take(pa.array(order))
+    # Splitting leaves an empty word before a leading and after a trailing space.
+    named = np.flatnonzero(code != pc.index(coded.dictionary, "").as_py())
+    doc, code = doc[named], place[code[named]]
+    groups = sorted(set(owners))
+    number = {group: i for i, group in enumerate(groups)}
+    group = np.array([number[owner] for owner in owners])
+    postings, counts = np.unique(code * len(groups) + group[doc], return_counts=True)
+    code, doc = np.divmod(np.unique(code * len(texts) + doc), len(texts))
+    docs = np.unique(code * len(groups) + group[doc], return_counts=True)[1]
+    yield from _run(terms, groups, *np.divmod(postings, len(groups)), counts, docs)
+
+
+def _long_run(text: bytes, owner: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """The run of one text that is too long to hold all its words at once."""
+    counts: Counter = Counter()
+    for piece in split_words(text, LETTERS):
+        counts.update(piece)
+    terms = sorted(counts)
+    yield from _run(pa.array(terms, pa.large_binary()).cast(pa.large_string()), [owner], np.arange(len(terms)),
+                    np.zeros(len(terms), np.int64), np.array([counts[t] for t in terms]), np.ones(len(terms), np.int64))
+
+
 def _spill_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    texts: list[bytes] = []
+    owners: list[tuple[str, str]] = []
     postings = read = 0
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary())
-        for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
-            counts, docs = block.setdefault((lang, source), (Counter(), Counter()))
-            before, text, seen = len(counts), text.as_py(), set()
-            for piece in split_words(text, LETTERS):
-                counts.update(piece)
-                seen.update(piece)
-            docs.update(seen)
-            postings += len(counts) - before
+        names = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+        for owner, text in zip(names, batch.column("text").cast(pa.binary())):
+            text = text.as_py()
+            if len(text) > BLOCK_BYTES:
+                yield from _long_run(text, owner)
+                continue
+            texts.append(text.translate(LETTERS))
+            owners.append(owner)
+            postings += texts[-1].count(b" ") + 1
             read += len(text)
             if postings >= BLOCK_POSTINGS or read >= BLOCK_BYTES:
-                yield from _run(block)
-                block, postings, read = {}, 0, 0
-    yield from _run(block)
+                yield from _block_run(texts, owners)
+                texts, owners, postings, read = [], [], 0, 0
+    if texts:
+        yield from _block_run(texts, owners)
 
 
 def _starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
