@@ -3,6 +3,7 @@ each against a brute-force answer on small inputs."""
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import itertools
 import os
@@ -303,6 +304,14 @@ def test_z_order_of_a_small_grid(spark):
     assert [r.z for r in placed] == list(range(16))
 
 
+def test_zones_are_found_by_plain_comparisons(spark):
+    borders = [3, 3, 5, 8, 13]
+    zones = spark.range(15).union(spark.sql("SELECT NULL")).select("id", layout._zone(F.col("id"), borders).alias("zone"))
+    assert all(r.zone == (0 if r.id is None else bisect.bisect_right(borders, r.id)) for r in zones.collect())
+    # A function that walks through the borders is interpreted for every row.
+    assert "lambda" not in zones._jdf.queryExecution().analyzed().toString()
+
+
 def test_z_ordered_files_skip_for_each_column(spark, tmp_path):
     rows = spark.range(4096).selectExpr("id % 64 AS day", "concat('host ', char(97 + id div 64 % 16)) AS host",
                                         "IF(id % 50 = 0, null, hash(id)) AS user")

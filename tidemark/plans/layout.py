@@ -97,11 +97,13 @@ def _sort_number(column: str, kind: str) -> Column:
     return F.unix_date(column) if kind == "date" else F.col(column)
 
 
-def _zone(number: Column, borders: list) -> Column:
-    """How many borders a number has reached; NULL is in the first zone."""
-    reached = F.aggregate(F.array(*map(F.lit, borders)).cast("array<long>"), F.lit(0),
-                          lambda n, border: n + F.when(border <= number, 1).otherwise(0))
-    return reached if borders else F.lit(0)
+def _zone(number: Column, borders: list, below: int = 0) -> Column:
+    """How many of the sorted borders a number has reached, found by halving; NULL is in the first zone."""
+    if not borders:
+        return F.lit(below)
+    half = len(borders) // 2
+    return (F.when(number >= F.lit(borders[half]), _zone(number, borders[half + 1:], below + half + 1))
+            .otherwise(_zone(number, borders[:half], below)))
 
 
 def write_z_ordered(df: DataFrame, path: str, columns: list[str], num_partitions: int | None = None) -> None:
@@ -110,10 +112,12 @@ def write_z_ordered(df: DataFrame, path: str, columns: list[str], num_partitions
     numbers = {c: _sort_number(c, df.schema[c].dataType.simpleString()) for c in columns}
     cuts = [i / (1 << ZONE_BITS) for i in range(1, 1 << ZONE_BITS)]
     borders = df.agg(*[F.approx_percentile(n, F.lit(cuts), F.lit(10_000)).alias(c) for c, n in numbers.items()]).first()
-    zones = [_zone(n, borders[c] or []) for c, n in numbers.items()]
+    # Numbers and zones are columns of their own, so that each is worked out once for a row.
+    zoned = df.withColumns({f"_n_{c}": n for c, n in numbers.items()}).withColumns(
+        {f"_zone_{c}": _zone(F.col(f"_n_{c}"), borders[c] or []) for c in columns})
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The numbers themselves split a zone that many rows share.
-    rows = df.withColumn("_z", interleave_bits(zones, ZONE_BITS))
+    rows = zoned.select(*df.columns, interleave_bits([F.col(f"_zone_{c}") for c in columns], ZONE_BITS).alias("_z"))
     write_parquet(rows.repartitionByRange(n, "_z", *columns).sortWithinPartitions("_z", *columns).drop("_z"), path)
 
 
