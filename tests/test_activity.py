@@ -190,3 +190,15 @@ def test_daily_table_load_resumes_after_a_stop(spark, sf0001, tmp_path):
     resumed = jobs.users_cumulated_daily(spark, sf0001, table=table, resume=True)
     fresh = jobs.users_cumulated_daily(spark, sf0001)
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+
+
+def test_device_maps_join_the_devices_once(spark, sf0001, monkeypatch):
+    merge, plans = act.cumulate_device_map, []
+
+    def watched(prev, pairs, day):
+        plans.append(pairs._jdf.queryExecution().optimizedPlan().toString())
+        return merge(prev, pairs, day)
+
+    monkeypatch.setattr(act, "cumulate_device_map", watched)
+    jobs.user_devices_cumulated(spark, sf0001, as_of=jobs.START + dt.timedelta(days=1))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)

@@ -126,16 +126,21 @@ def device_activity_bits(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 def user_devices_cumulated(spark: SparkSession, data_dir: str, start: dt.date = START,
                            as_of: dt.date = AS_OF, table: str | None = None,
                            resume: bool = False) -> DataFrame:
-    """Cumulative browser -> active dates map per user, one state partition per day."""
-    staged = StagedEvents(spark, data_dir, days=(start, as_of))
+    """Cumulative browser -> active dates map per user, one state partition per day.
+
+    The devices are joined once, before the days are loaded, and not again for every day.
+    """
     browsers = unique_devices(load(spark, data_dir, "devices"), ("browser_type",)).select(
         "device_id", F.coalesce("browser_type", F.lit("unknown")).alias("browser_type"))
+    seen = (load(spark, data_dir, "web_events").where(utc_days("event_time", start, as_of) & F.col("user_id").isNotNull())
+            .select("user_id", "device_id", utc_date("event_time").alias("event_date")).distinct())
+    pairs = seen.join(browsers, "device_id", "inner").select("user_id", "browser_type", "event_date")
+    # Rows of a day are brought together, or each task would write a small file for every day.
+    facts = PeriodFacts(pairs.hint("rebalance", "event_date"), new_location(spark, "user_browsers_by_day"), "event_date")
     table = table or new_location(spark, "user_devices_cumulated")
 
     def step(prev, d):
-        pairs = (staged.day(d).where(F.col("user_id").isNotNull()).select("user_id", "device_id").distinct()
-                 .join(browsers, "device_id", "inner").select("user_id", "browser_type").distinct())
-        return act.cumulate_device_map(prev, pairs, d)
+        return act.cumulate_device_map(prev, facts.period(d).select("user_id", "browser_type").distinct(), d)
 
     fold_periods(spark, days_between(start, as_of), table, "date", DEVICE_MAP_SCHEMA, step, bucket_key="user_id",
                  buckets=state_buckets(spark), resume=resume)
