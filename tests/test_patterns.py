@@ -327,6 +327,18 @@ def test_z_ordered_files_skip_for_each_column(spark, tmp_path):
         assert 0 < found.files_needed < 0.6 * found.files_total
 
 
+def test_files_needed_keeps_no_texts_and_sorts_no_rows(spark, tmp_path):
+    files = [["a", "c"], ["c", "d"], ["b", None], [None, None], ["b", "b"]]
+    for texts in files:
+        spark.createDataFrame([(t,) for t in texts], "host string").coalesce(1).write.mode("append").parquet(str(tmp_path / "t"))
+    table = spark.read.schema("host string").parquet(str(tmp_path / "t"))
+    for value, needed, rows in (("b", 3, 3), ("c", 2, 2), ("z", 0, 0), (None, 0, 0)):
+        report = layout.files_needed(table, {"host": F.lit(value).cast("string")})
+        assert [tuple(r) for r in report.collect()] == [("host", rows, len(files), needed)]
+    # Sorting the rows by file held every row of a task in memory.
+    assert "Sort" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reconcile_lists_every_kind_of_difference(spark):
     schema = "k long, v double"
     left = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None), (4, None), (5, 1.0)], schema)

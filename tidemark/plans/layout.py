event_filter_layout: count needed files without sorting every row by file

Symptom: event_filter_layout spills to disk while it reports how many files each filter needs.
Evidence: the smallest and largest host of a file are texts, which Spark only aggregates after a sort, so each task held all its rows; on 12 million events in two tasks at a time the report spilled 36 MB and a task held up to 856 MB.
Fix: keep two flags for each file and filter (a value up to the filter's, a value from there on) instead of the smallest and largest value; they say the same and need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 659 s, shuffle 1.67 -> 1.67 GB, spill 0.07 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 906 -> 84 MB; at 6 GB of input CPU 2603 -> 2450 s, shuffle 9.87 -> 9.81 GB, spill 0.86 -> 0.00 GB, read 8.66 -> 8.67 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 759 -> 593 s, shuffle 1.65 -> 1.65 GB, spill 0.03 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 906 -> 84 MB.

@@ -123,13 +123,17 @@ def write_z_ordered(df: DataFrame, path: str, columns: list[str], num_partitions
 
 def files_needed(table: DataFrame, filters: dict[str, Column]) -> DataFrame:
     """Per filter column: rows that equal its value, files in all, and files whose smallest and largest
-    value leave room for it."""
+    value leave room for it.
+
+    A file leaves room if it has a value up to the filter's and one from there on. Two flags say so in
+    a fixed space per file, where the smallest text of a file would have its rows sorted first."""
     spans = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
-        *[f(c).alias(f"{name}_{c}") for c in filters for name, f in (("low", F.min), ("high", F.max))],
+        *[F.bool_or(reached).alias(f"{name}_{c}") for c, value in filters.items()
+          for name, reached in (("low", F.col(c) <= value), ("high", F.col(c) >= value))],
         *[F.count_if(F.col(c) == value).alias(f"rows_{c}") for c, value in filters.items()])
     report = [F.struct(F.lit(c).alias("filter_column"), F.col(f"rows_{c}").alias("rows"),
-                       F.coalesce(value.between(F.col(f"low_{c}"), F.col(f"high_{c}")), F.lit(False)).alias("needed"))
-              for c, value in filters.items()]
+                       F.coalesce(F.col(f"low_{c}") & F.col(f"high_{c}"), F.lit(False)).alias("needed"))
+              for c in filters]
     return spans.select(F.inline(F.array(*report))).groupBy("filter_column").agg(
         F.sum("rows").alias("matching_rows"), F.count(F.lit(1)).alias("files_total"), F.count_if("needed").alias("files_needed"))
 
