@@ -123,6 +123,22 @@ def test_cooccurrence_edges_brute_force(spark):
     assert got == expected
 
 
+def test_cooccurrence_edges_take_names_after_the_sums(spark):
+    # Made-up rosters: nobody knows the name of player 12, and a row without a player id meets no one.
+    df = spark.createDataFrame([(1, 10, "A", 5.0), (1, 11, "A", 2.0), (1, 12, None, None), (1, None, "A", 1.0),
+                                (2, 10, "A", 1.0), (2, 11, "B", 4.0)],
+                               "game_id long, player_id long, team_abbreviation string, pts double"
+                               ).withColumn("player_name", F.lit("as printed"))
+    names = spark.createDataFrame([(10, "Sam"), (11, "Lee"), (None, "X")], "player_id long, player_name string")
+    out = graph.cooccurrence_edges(df, "player_id", "game_id", "team_abbreviation", "pts", names=names)
+    got = {(r.subject_player_name, r.object_player_name, r.edge_type, r.num_games, r.left_points, r.right_points)
+           for r in out.collect()}
+    assert got == {("Lee", "Sam", "shares_team", 1, 2.0, 5.0), ("Lee", "Sam", "plays_against", 1, 4.0, 1.0),
+                   (None, "Sam", "plays_against", 1, None, 5.0), (None, "Lee", "plays_against", 1, None, 2.0)}
+    # Texts among the sums would be shuffled with every pair of every game, and sorted.
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def _funnel_brute_force(rows, goal, include_terminal):
     hits = {(u, tm, url) for u, tm, url, _ in rows}
     expected = {}

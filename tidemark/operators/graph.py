player_player_edges: add the names after the sums, not to every pair of a game

Symptom: player_player_edges shuffles many times what it reads.
Evidence: both names and the text of the edge type went along with every pair of players of every game; that one exchange wrote 131 of the 179 MB shuffled on 0.5 million box-score rows, and the texts forced a sort before each sum.
Fix: shuffle only ids, a flag and numbers for the pairs, and join the names to the finished edges; the names are stored first, so the planner sends them to all tasks only if their size is under its limit.
Effect: at 1 GB of input CPU 613 -> 424 s, shuffle 2.21 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 2294 -> 1758 s, shuffle 15.25 -> 6.13 GB, spill 9.08 -> 4.44 GB, read 0.20 -> 0.19 GB, longest task 44 -> 70 s, peak JVM execution memory of a task 1644 -> 2207 MB; with hot keys, at 1 GB of input CPU 598 -> 436 s, shuffle 1.86 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -47,29 +47,30 @@ def cooccurrence_edges(rows: DataFrame, member: str, group: str, side: str, metr
                        names: DataFrame | None = None, name_col: str = "player_name") -> DataFrame:
     """Pairs of members that share a group, once per pair (left id > right id), typed by
     whether their sides are equal ('shares_team') or not ('plays_against'; a NULL side is
-    never equal), with groups counted and each side's metric summed.
+    never equal), with groups counted and each side's metric summed. ``names`` has one row per member.
 
     This is an equi-join on the group with a residual inequality, so its size is the sum of
     squared group sizes: fine for rosters (tens of rows per game), and the reason rows are
-    deduplicated before it.
+    deduplicated before it. Only numbers and a flag are shuffled for every pair in a group; the
+    edge's text and the names are added to the finished edges.
     """
-    cols = [member, group, side, metric] + ([name_col] if names is not None else [])
-    base = rows.select(*cols)
-    if names is not None:
-        base = base.drop(name_col).join(names, member, "left")
+    base = rows.select(member, group, side, metric)
     left = base.select(*[F.col(c).alias(f"l_{c}") for c in base.columns])
     right = base.select(*[F.col(c).alias(f"r_{c}") for c in base.columns])
     pairs = left.join(right, (F.col(f"l_{group}") == F.col(f"r_{group}"))
                       & (F.col(f"l_{member}") > F.col(f"r_{member}")))
     same = F.coalesce(F.col(f"l_{side}") == F.col(f"r_{side}"), F.lit(False))
-    edge = F.when(same, "shares_team").otherwise("plays_against")
-    out = pairs.groupBy(F.col(f"l_{member}").alias("subject_player_id"),
-                        F.col(f"r_{member}").alias("object_player_id"), edge.alias("edge_type")).agg(
+    edges = pairs.groupBy(F.col(f"l_{member}").alias("subject_player_id"),
+                          F.col(f"r_{member}").alias("object_player_id"), same.alias("_same")).agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum(F.col(f"l_{metric}")).cast("double").alias("left_points"),
-        F.sum(F.col(f"r_{metric}")).cast("double").alias("right_points"),
-        *([F.max(f"l_{name_col}").alias("subject_player_name"), F.max(f"r_{name_col}").alias("object_player_name")]
-          if names is not None else []))
+        F.sum(F.col(f"r_{metric}")).cast("double").alias("right_points"))
+    out = edges.select("subject_player_id", "object_player_id",
+                       F.when(F.col("_same"), "shares_team").otherwise("plays_against").alias("edge_type"),
+                       "num_games", "left_points", "right_points")
+    for end in ("subject", "object") if names is not None else ():
+        named = names.select(F.col(member).alias(f"{end}_player_id"), F.col(name_col).alias(f"{end}_player_name"))
+        out = out.join(named, f"{end}_player_id", "left")
     return out
 
 

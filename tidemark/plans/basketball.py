@@ -173,9 +173,11 @@ def player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_player_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teammate and opponent edges between players who shared a game."""
-    details = facts.dedup_facts(load(spark, data_dir, "game_details"), BOX_KEY)
-    names = details.groupBy("player_id").agg(F.max("player_name").alias("player_name"))
+    """Teammate and opponent edges between players who shared a game. The names are stored first, so
+    the planner knows their size when it joins them to the edges."""
+    rows = load(spark, data_dir, "game_details")
+    details = facts.dedup_facts(rows, BOX_KEY)
+    names = stored(rows.groupBy("player_id").agg(F.max("player_name").alias("player_name")), "player_names")
     edges = graph.cooccurrence_edges(details, "player_id", "game_id", "team_abbreviation", "pts",
                                      names=names)
     return edges.select("subject_player_id", "subject_player_name", "object_player_id", "object_player_name",
