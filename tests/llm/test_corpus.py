@@ -176,6 +176,26 @@ def test_vector_links_and_top_products_equal_brute_force(spark, monkeypatch):
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in others]
 
 
+def test_best_in_block_answers_all_queries_and_leaves_out_far_vectors():
+    # Made-up vectors: two distant clusters with many equal scores, an id that comes twice, and a query asked twice.
+    rng = np.random.default_rng(4)
+    x = rng.integers(-3, 4, (700, 6)).astype(float)
+    x[:300, 0] += 900
+    x[300:, 1] += 900
+    ids = np.append(np.arange(699), 5)
+    asked = np.array([5, 5, 40, 650])
+    table = pivots._distances(x, x[[0, 400]])
+    places, found, scores = pivots.best_in_block(x[asked], ids[asked], table[asked], x, ids, table, 4)
+    expected = [(place, i, x[q] @ x[row]) for place, q in enumerate(asked)
+                for _, i, row in sorted((-(x[q] @ v), i, row) for row, (i, v) in enumerate(zip(ids, x)) if i != ids[q])[:4]]
+    assert list(zip(places, found, scores)) == expected
+    highest = pivots.highest_products(x[asked], table[asked], x, table)
+    products = x[asked] @ x.T
+    assert all((products[:, run * pivots.STEP_ROWS:(run + 1) * pivots.STEP_ROWS] <= highest[:, [run]]).all() for run in range(3))
+    # The last run holds only the second cluster, which the pivots rule out for the first three queries.
+    assert (highest[:3, 2] < [scores[places == place].min() for place in range(3)]).all()
+
+
 def test_main_text_of_odd_pages(spark):
     # Made-up pages of one host: menus vary, one page is broken off, one is null.
     page = ("<html><head><title>t</title></head><body><div class='menu'>m{0}</div><div id='c'><h1>H{0}</h1><p>a &amp; b{0}"

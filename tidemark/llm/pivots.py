op8_pivot_topk: bound whole runs of vectors by their pivot distances, for all queries of a block at once

Symptom: op8_pivot_topk spends most of its CPU time in Python, comparing each query with each block on its own.
Evidence: on 51,282 vectors the search took 20 of 28 seconds in tasks; working out and sorting a bound for every single vector cost more than the products that it can save.
Fix: keep vectors near the same pivot together, bound runs of 256 of them by their range of pivot distances, and multiply a run only with the queries that it can still improve; the results stay exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 237 -> 155 s, shuffle 0.12 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 38 -> 101 MB; at 6 GB of input CPU 5202 -> 627 s, shuffle 7.74 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.89 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 69 -> 151 MB; with hot keys, at 0.6 GB of input CPU 190 -> 157 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 101 MB.

@@ -3,8 +3,9 @@
 Distances from every vector to a set of pivots are computed once, with the blocks the vectors are
 packed into. For a query q, a vector x and a pivot p the triangle inequality gives
 ``|d(q, p) - d(x, p)| <= d(q, x)``, and a lower bound on the distance is an upper bound on the inner
-product. A query walks a block from the best bound down and stops when no remaining bound can beat
-its k-th score, so the result is exact whatever the pivots are.
+product. The rows of a block lie in the order of their nearest pivots, and each run of ``STEP_ROWS``
+rows has one bound for a query. Runs are taken from the best bound down, each only with the queries
+whose k-th score it can still beat, so the result is exact whatever the pivots are.
 
 Queries meet candidates block by block: tasks hold one block of each, and only ``k`` rows per query
 and block leave a task.
@@ -31,37 +32,54 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _pack(pivots: np.ndarray):
-    """Rows (block, id, vector) of a sorted partition to one row per block with its pivot table."""
+    """Rows (block, id, vector) of a sorted partition to one row per block with its pivot table,
+    neighbours of the same pivot together."""
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
         x = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-        return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [rows["id"].to_numpy("<i8").tobytes()],
-                             "vectors": [x.tobytes()], "table": [_distances(x, pivots).tobytes()]})
+        table = _distances(x, pivots)
+        order = np.lexsort((rows["id"], table.min(axis=1), table.argmin(axis=1)))
+        return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [rows["id"].to_numpy("<i8")[order].tobytes()],
+                             "vectors": [x[order].tobytes()], "table": [table[order].tobytes()]})
 
     return pack
 
 
+def highest_products(queries: np.ndarray, query_table: np.ndarray, x: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each query and each run of ``STEP_ROWS`` vectors, a score that no vector of the run exceeds."""
+    starts = np.arange(0, len(x), STEP_ROWS)
+    low, high = np.minimum.reduceat(table, starts), np.maximum.reduceat(table, starts)
+    gap = np.zeros((len(queries), len(starts)))
+    for to_pivot, nearest, farthest in zip(query_table.T, low.T, high.T):
+        gap = np.maximum(gap, np.maximum(nearest - to_pivot[:, None], to_pivot[:, None] - farthest))
+    norms = np.maximum.reduceat((x * x).sum(axis=1), starts)
+    # Scores are whole numbers; half a unit covers the rounding of the bound.
+    return (norms + (queries * queries).sum(axis=1)[:, None] - gap * gap) / 2 + 0.5
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, query_table: np.ndarray, x: np.ndarray,
-                  ids: np.ndarray, table: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its id, and the ids and scores of its ``k`` best vectors of a block, never itself."""
-    norms = (x * x).sum(1)
-    for q, query_id, row in zip(queries, query_ids, query_table):
-        gap = np.abs(table - row).max(axis=1)
-        # Scores are whole numbers; half a unit covers the rounding of the bound.
-        bound = (norms + q @ q - gap * gap) / 2 + 0.5
-        bound[ids == query_id] = -np.inf
-        order = np.argsort(-bound, kind="stable")
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, len(order), STEP_ROWS):
-            some = order[start:start + STEP_ROWS]
-            some = some[bound[some] > -np.inf]
-            if not len(some) or len(best) == k and bound[some[0]] < best[-1]:
-                break
-            best_ids, best = np.concatenate((best_ids, ids[some])), np.concatenate((best, x[some] @ q))
-            first = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[first], best[first]
-        yield query_id, best_ids, best
+                  ids: np.ndarray, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best vectors of a block for every query, never itself: the query's place in ``queries``,
+    the vector's id and the score, by query and from the best score down."""
+    bound = highest_products(queries, query_table, x, table)
+    places, best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    to_beat = np.full(len(queries), -np.inf)
+    for run in np.argsort(-bound.max(axis=0), kind="stable"):
+        some = slice(run * STEP_ROWS, (run + 1) * STEP_ROWS)
+        asked = np.flatnonzero(bound[:, run] >= to_beat)
+        if not len(asked):
+            continue
+        scores = queries[asked] @ x[some].T
+        place, column = np.nonzero((scores >= to_beat[asked, None]) & (query_ids[asked, None] != ids[some]))
+        places = np.concatenate((places, asked[place]))
+        best_ids, best = np.concatenate((best_ids, ids[some][column])), np.concatenate((best, scores[place, column]))
+        order = np.lexsort((best_ids, -best, places))
+        rank = np.arange(len(order)) - np.searchsorted(places[order], places[order])
+        first = order[rank < k]
+        places, best_ids, best = places[first], best_ids[first], best[first]
+        full = rank[rank < k] == k - 1
+        to_beat[places[full]] = best[full]
+    return places, best_ids, best
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -100,8 +118,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
         for batch in batches:
             for row in batch.itertuples():
-                for query_id, ids, scores in best_in_block(*opened(row, "q_"), *opened(row, ""), k):
-                    yield pd.DataFrame({"query_id": query_id, "id": ids, "score": scores.astype(np.int64)})
+                queries = opened(row, "q_")
+                places, ids, scores = best_in_block(*queries, *opened(row, ""), k)
+                yield pd.DataFrame({"query_id": queries[1][places], "id": ids, "score": scores.astype(np.int64)})
 
     # Every query block goes to every candidate block: a stated query set against all rows.
     meetings = (candidates.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-asked.count() // QUERY_ROWS) - 1)))))
