@@ -196,6 +196,19 @@ def test_best_in_block_answers_all_queries_and_leaves_out_far_vectors():
     assert (highest[:3, 2] < [scores[places == place].min() for place in range(3)]).all()
 
 
+def test_top_products_derive_each_vector_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def vector(i):
+        derived.add(1)
+        return [i, 1]
+
+    derive = F.udf(vector, "array<long>").asNondeterministic()
+    found = pivots.top_products(spark.range(50).select("id", derive("id").alias("vector")), F.col("id") % 10 == 0, 1)
+    assert {(r.query_id, r.id) for r in found.collect()} == {(q, 49 if q else 1) for q in range(0, 50, 10)}
+    assert derived.value == 50
+
+
 def test_main_text_of_odd_pages(spark):
     # Made-up pages of one host: menus vary, one page is broken off, one is null.
     page = ("<html><head><title>t</title></head><body><div class='menu'>m{0}</div><div id='c'><h1>H{0}</h1><p>a &amp; b{0}"

op8_pivot_topk: work out the vectors once, not for each of six steps

Symptom: op8_pivot_topk reads its table six times and derives every vector anew each time.
Evidence: choosing pivots, counting rows and queries and packing blocks each ran the caller's expressions over all components; after the faster search that was most of the 13.2 s of CPU time on 51,282 vectors.
Fix: store the usable vectors once in the shared folder and let all later steps read them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 237 -> 155 s, shuffle 0.12 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 38 -> 101 MB; at 6 GB of input CPU 5202 -> 627 s, shuffle 7.74 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.89 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 69 -> 151 MB; with hot keys, at 0.6 GB of input CPU 190 -> 157 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 101 MB.

@@ -91,8 +91,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     vectors with the smallest hash of their id; they change the speed and never the result.
     """
     spark = vectors.sparkSession
-    usable = vectors.select("id", "vector").filter(
-        F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda v: v.isNull()))
+    # Stored, so that what the caller derives the vectors from is worked out once for all steps below.
+    usable = written(spark, vectors.select("id", "vector").filter(
+        F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda v: v.isNull())), "usable-vectors")
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     if not chosen:
         return usable.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0).cast("long").alias("score"))
