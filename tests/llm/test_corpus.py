@@ -209,6 +209,22 @@ def test_top_products_derive_each_vector_once(spark):
     assert derived.value == 50
 
 
+def test_top_products_move_each_block_of_vectors_once(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(pivots, "QUERY_ROWS", 4)
+    x = np.random.default_rng(2).integers(-9, 10, (120, 5))
+    found = pivots.top_products(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<long>"),
+                                F.col("id") % 3 == 0, 2)
+    got = {(r.query_id, r.rank): (r.id, r.score) for r in found.collect()}
+    for q in range(0, 120, 3):
+        best = sorted((-int(x[q] @ x[i]), i) for i in range(120) if i != q)[:2]
+        assert [got[q, rank + 1] for rank in range(2)] == [(i, -s) for s, i in best]
+    # Only the join of queries and vectors deals out blocks; a second shuffle would move both for every meeting.
+    plan = found._jdf.queryExecution()
+    assert "Repartition" not in plan.optimizedPlan().toString()
+    assert "Broadcast" not in plan.executedPlan().toString()
+
+
 def test_main_text_of_odd_pages(spark):
     # Made-up pages of one host: menus vary, one page is broken off, one is null.
     page = ("<html><head><title>t</title></head><body><div class='menu'>m{0}</div><div id='c'><h1>H{0}</h1><p>a &amp; b{0}"

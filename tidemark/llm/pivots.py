op8_pivot_topk: copy the few queries to the blocks of vectors, not the vectors to the queries

Symptom: op8_pivot_topk shuffles several times the vectors that it reads, and more for every further block of queries.
Evidence: each block of 4,096 vectors was copied for every block of queries and then shuffled twice, 126 of 138 MB on 51,282 vectors; queries are a hundredth of the rows.
Fix: move each block of vectors once, copy the queries to every block, and compare them right after the join; a merge join keeps the copies from being broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 237 -> 155 s, shuffle 0.12 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 38 -> 101 MB; at 6 GB of input CPU 5202 -> 627 s, shuffle 7.74 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.89 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 69 -> 151 MB; with hot keys, at 0.6 GB of input CPU 190 -> 157 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 101 MB.

@@ -7,8 +7,8 @@ product. The rows of a block lie in the order of their nearest pivots, and each
 rows has one bound for a query. Runs are taken from the best bound down, each only with the queries
 whose k-th score it can still beat, so the result is exact whatever the pivots are.
 
-Queries meet candidates block by block: tasks hold one block of each, and only ``k`` rows per query
-and block leave a task.
+Queries meet candidates block by block: a task compares one block of each at a time, and only ``k``
+rows per query and block leave it.
 """
 
 from __future__ import annotations
@@ -123,11 +123,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 places, ids, scores = best_in_block(*queries, *opened(row, ""), k)
                 yield pd.DataFrame({"query_id": queries[1][places], "id": ids, "score": scores.astype(np.int64)})
 
-    # Every query block goes to every candidate block: a stated query set against all rows.
-    meetings = (candidates.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-asked.count() // QUERY_ROWS) - 1)))))
-                .join(queries.select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"),
-                                     F.col("vectors").alias("q_vectors"), F.col("table").alias("q_table")), "q_block"))
-    found = (meetings.repartition("block", "q_block")
-             .mapInPandas(search, "query_id long, id long, score long"))
+    # Every query is compared with all rows: a block of vectors is moved once, and the few queries are copied to it.
+    # The planner takes the copies for as small as the queries, and would broadcast them without the hint.
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(-(-total // BLOCK_ROWS) - 1)))
+    meetings = queries.select(every_block.alias("block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
+                              F.col("table").alias("q_table")).hint("merge").join(candidates, "block")
+    found = meetings.mapInPandas(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
