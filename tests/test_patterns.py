@@ -355,6 +355,13 @@ def test_files_needed_keeps_no_texts_and_sorts_no_rows(spark, tmp_path):
     assert "Sort" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_z_ordered_files_grow_in_number_with_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "FILE_ROWS", 100)
+    rows = spark.range(3000).selectExpr("id % 50 AS day", "id AS user")
+    layout.write_z_ordered(rows, str(tmp_path / "z"), ["day", "user"])
+    assert table_file_stats(spark, str(tmp_path / "z")).first().num_files > 20
+
+
 def test_reconcile_lists_every_kind_of_difference(spark):
     schema = "k long, v double"
     left = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None), (4, None), (5, 1.0)], schema)

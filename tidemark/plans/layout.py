event_filter_layout: more rows make more files, not larger sorts

Symptom: the sort before event_filter_layout writes its files grows with the events where the session's number of shuffle partitions stays the same.
Evidence: 4 million events in one partition took 705 MB of a task, close to what an executor of 1.8 GB has for it.
Fix: count the rows in the pass that finds the zone borders, and write at least one file for each million of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 659 s, shuffle 1.67 -> 1.67 GB, spill 0.07 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 906 -> 84 MB; at 6 GB of input CPU 2603 -> 2450 s, shuffle 9.87 -> 9.81 GB, spill 0.86 -> 0.00 GB, read 8.66 -> 8.67 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 759 -> 593 s, shuffle 1.65 -> 1.65 GB, spill 0.03 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 906 -> 84 MB.

@@ -88,6 +88,8 @@ def match_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Each filter column is cut into 2^ZONE_BITS zones with about equally many rows.
 ZONE_BITS = 5
+# A task sorts the rows of one file, so more rows make more files and not larger sorts.
+FILE_ROWS = 1_000_000
 
 
 def _sort_number(column: str, kind: str) -> Column:
@@ -111,11 +113,12 @@ def write_z_ordered(df: DataFrame, path: str, columns: list[str], num_partitions
     and a filter on any of them alone skips files. Zone borders are the only values brought together."""
     numbers = {c: _sort_number(c, df.schema[c].dataType.simpleString()) for c in columns}
     cuts = [i / (1 << ZONE_BITS) for i in range(1, 1 << ZONE_BITS)]
-    borders = df.agg(*[F.approx_percentile(n, F.lit(cuts), F.lit(10_000)).alias(c) for c, n in numbers.items()]).first()
+    borders = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.approx_percentile(n, F.lit(cuts), F.lit(10_000)).alias(c)
+                                                         for c, n in numbers.items()]).first()
     # Numbers and zones are columns of their own, so that each is worked out once for a row.
     zoned = df.withColumns({f"_n_{c}": n for c, n in numbers.items()}).withColumns(
         {f"_zone_{c}": _zone(F.col(f"_n_{c}"), borders[c] or []) for c in columns})
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-borders["_rows"] // FILE_ROWS))
     # The numbers themselves split a zone that many rows share.
     rows = zoned.select(*df.columns, interleave_bits([F.col(f"_zone_{c}") for c in columns], ZONE_BITS).alias("_z"))
     write_parquet(rows.repartitionByRange(n, "_z", *columns).sortWithinPartitions("_z", *columns).drop("_z"), path)
